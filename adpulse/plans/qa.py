@@ -261,28 +261,33 @@ def run_qa_report(spark: SparkSession, facts: DataFrame, spec: QaSpec, as_of: dt
                   with_period_change: bool = True) -> dict[str, str]:
     """Run the whole QA report and write it as one timestamped run under ``out_root``.
 
-    The daily base is written first; every result is computed from the
-    stored base, never from the raw scan again.
+    The daily base and the bucket sums are written once; every result is
+    computed from those stored tables, never from the raw scan again, and the
+    outliers are read from the written variation table.
     """
-    base_path = f"{out_root.rstrip('/')}/_base"
+    root = out_root.rstrip("/")
+    base_path, buckets_path = f"{root}/_base", f"{root}/_buckets"
     daily_base(facts, spec, as_of).write.parquet(base_path)
     base = spark.read.parquet(base_path)
     ld = level_daily(base, spec)
-    buckets = bucket_sums(ld, spec)
-    var = variation(buckets, spec, as_of)
+    bucket_sums(ld, spec).write.parquet(buckets_path)
+    buckets = spark.read.parquet(buckets_path)
+    first = {"variation": variation(buckets, spec, as_of)}
+    paths = write_report(first, root, prefix="qa_report", run_ts=run_ts)
+    var = spark.read.parquet(paths["variation"])
     tables = {
         "freshness": freshness(base, spec, as_of),
-        "variation": var,
         "outliers": outliers(var),
         "invalid_rows": invalid_buckets(buckets, spec, as_of),
         "dimension_profile": profile(base, spec),
     }
     if with_period_change:
         tables["period_change"] = period_change(ld, spec)
-    order = {"variation": metric_order(spec), "outliers": metric_order(spec),
+    order = {"outliers": metric_order(spec),
              "dimension_profile": [F.col("row_count").asc(), F.col("dimension"), F.col("value")],
              "freshness": [F.col("last_date").asc(), *spec.freshness_dims]}
-    paths = write_report(tables, out_root, prefix="qa_report", run_ts=run_ts, order=order)
+    paths.update(write_report(tables, root, prefix="qa_report", run_ts=run_ts, order=order,
+                              stamp=paths["variation"].rsplit("/", 2)[-2]))
     paths["daily_base"] = base_path
     return paths
 

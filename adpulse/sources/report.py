@@ -13,17 +13,19 @@ FORMATS = ("parquet", "csv", "json")
 
 def write_report(tables: dict[str, DataFrame], root: str, prefix: str = "report",
                  run_ts: dt.datetime | None = None, fmt: str = "parquet",
-                 order: dict[str, list] | None = None) -> dict[str, str]:
+                 order: dict[str, list] | None = None, stamp: str | None = None) -> dict[str, str]:
     """Write each table as its own dataset below ``root/<prefix>_<run timestamp>/``.
 
     Returns the path of every written table. ``order`` optionally sorts a
     table before writing (a report is read by people). CSV output has a
     header and quotes text that holds separators, quotes or line breaks.
+    ``stamp`` names an existing run folder to add tables to.
     """
     if fmt not in FORMATS:
         raise ValueError(f"unknown format {fmt}; use one of {FORMATS}")
-    stamp = (run_ts or dt.datetime.now(dt.timezone.utc)).strftime("%Y%m%d_%H%M%S")
-    run = f"{root.rstrip('/')}/{prefix}_{stamp}"
+    if stamp is None:
+        stamp = f"{prefix}_{(run_ts or dt.datetime.now(dt.timezone.utc)).strftime('%Y%m%d_%H%M%S')}"
+    run = f"{root.rstrip('/')}/{stamp}"
     paths: dict[str, str] = {}
     for name, df in tables.items():
         if order and name in order:
