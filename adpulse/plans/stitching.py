@@ -201,9 +201,16 @@ def _stitched(spark: SparkSession, root: str) -> DataFrame:
 
 def run_campaign_stitch(spark: SparkSession, ad: DataFrame, web: DataFrame, rules: DataFrame,
                         out_root: str) -> dict[str, str]:
-    """Write the merged table and both cleaned feeds as one timestamped run."""
+    """Write the merged table and both cleaned feeds as one timestamped run.
+
+    Both prepared feeds are staged once in the run folder, so the three
+    outputs do not clean and sum the raw feeds three times.
+    """
     book = load_rule_book(rules, RULE_SETS)
-    ad_p, web_p = prepare_ad(ad, book), prepare_web(web, rules, book)
+    root = out_root.rstrip("/")
+    prepare_ad(ad, book).write.parquet(f"{root}/_ad")
+    prepare_web(web, rules, book).write.parquet(f"{root}/_web")
+    ad_p, web_p = spark.read.parquet(f"{root}/_ad"), spark.read.parquet(f"{root}/_web")
     tables = {"merged": stitch(ad_p, web_p, book), "performance": finish_ad(ad_p, book),
               "web_analytics": finish_web(web_p, book)}
     return write_report(tables, out_root, prefix="campaign_stitch")
