@@ -1,8 +1,9 @@
 """Ranking within groups without funnelling a hot group through one task.
 
-* :func:`top_k_per_group` is exact and two-staged: the top ``k`` of every
-  (group, salt) slice first, then the top ``k`` among those few candidates.
-  A group holding a third of all rows is cut into ``salt_buckets`` slices.
+* :func:`top_k_per_group` is a ranking window with a rank filter. Spark
+  plans it with a partial group limit before the shuffle, so every map task
+  sends at most ``k`` rows per group: a group holding a third of all rows
+  costs no more network than any other.
 * :func:`number_rows` gives a 1-based position inside each group. It first
   measures the largest group. When that fits one task comfortably, a plain
   window does the numbering. Otherwise the rows are range-partitioned on
@@ -26,21 +27,10 @@ def _sort_col(c) -> Column:
 
 
 def top_k_per_group(df: DataFrame, group_cols: list[str], order_cols: list, k: int,
-                    rank_col: str = "rank", salt_cols: list[str] | None = None,
-                    salt_buckets: int = 64) -> DataFrame:
-    """Rows ranked 1..k within each group by ``order_cols`` (a total order is the caller's job).
-
-    ``salt_cols`` (default: every column outside the group) choose the slice
-    of a row in the first stage; the result does not depend on them.
-    """
+                    rank_col: str = "rank") -> DataFrame:
+    """Rows ranked 1..k within each group by ``order_cols`` (a total order is the caller's job)."""
     order = [_sort_col(c) for c in order_cols]
-    salt_src = salt_cols or [c for c in df.columns if c not in group_cols]
-    salted = df.withColumn("_salt", F.pmod(F.xxhash64(*salt_src), F.lit(salt_buckets)))
-    first = (salted.withColumn("_r", F.row_number().over(
-        Window.partitionBy(*group_cols, "_salt").orderBy(*order)))
-        .filter(F.col("_r") <= k).drop("_r", "_salt"))
-    ranked = first.withColumn(rank_col, F.row_number().over(
-        Window.partitionBy(*group_cols).orderBy(*order)))
+    ranked = df.withColumn(rank_col, F.row_number().over(Window.partitionBy(*group_cols).orderBy(*order)))
     return ranked.filter(F.col(rank_col) <= k)
 
 

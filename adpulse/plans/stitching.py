@@ -95,8 +95,9 @@ def prepare_ad(ad: DataFrame, book: RuleBook) -> DataFrame:
         phase_clean(F.col("phase"), book).alias("phase"),
         first_contained(F.col("platform"), book.ordered("platform"), "").alias("platform"),
         *[finite(d).alias(d) for d in doubles],
-    ).distinct()
-    rows = drop_incomplete(rows, AD_KEYS)
+    )
+    # One shuffle on the grain keys serves both the dedup (all columns) and the sum.
+    rows = drop_incomplete(rows, AD_KEYS).repartition(*AD_KEYS).distinct()
     summed = rows.groupBy(*AD_KEYS).agg(
         *[F.coalesce(F.sum(m), F.lit(0).cast(dict(ad.dtypes)[m])).alias(m) for m in AD_MEASURES])
     name_lower = F.lower("ad_name")
