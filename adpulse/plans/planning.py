@@ -16,6 +16,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from adpulse.functions.numeric import finite
 from adpulse.functions.random import factor
 from adpulse.session import new_run_dir
 from adpulse.sources.report import write_report
@@ -211,6 +212,30 @@ def media_plan(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(paths["media_plan"])
 
 
+def channel_mix(facts: DataFrame, inputs: DataFrame) -> DataFrame:
+    """Actual spend share per country and channel against the planned channel mix.
+
+    Country codes are conformed (trimmed, upper-case); NaN, infinite and null
+    spend are skipped. The planned share is the channel's plan weight over
+    all plan channels; a channel the plan lacks has a null planned share.
+    """
+    country = F.upper(F.trim(F.col("country")))
+    actual = (facts.filter(F.col("country").isNotNull())
+              .groupBy(country.alias("country"), "channel")
+              .agg(F.coalesce(F.sum(finite("net_spend")), F.lit(0.0)).alias("actual_spend")))
+    share = F.try_divide(F.col("actual_spend"), F.sum("actual_spend").over(Window.partitionBy("country")))
+    planned = normalize_weights(inputs.filter(F.col("dimension") == "channel"))
+    # The plan lists each channel once, so the planned shares are as small as the channel list.
+    planned = F.broadcast(planned.select(F.col("member").alias("channel"), F.col("share").alias("planned_share")))
+    return (actual.withColumn("actual_share", share).join(planned, on="channel", how="left")
+            .select("country", "channel", "actual_spend", "actual_share", "planned_share",
+                    (F.col("actual_share") - F.col("planned_share")).alias("share_gap")))
+
+
+def channel_mix_vs_plan(spark: SparkSession, root: str) -> DataFrame:
+    return channel_mix(read_table(spark, root, "campaign_daily"), _inputs(spark, root))
+
+
 def score_panel(spark: SparkSession, root: str) -> DataFrame:
     return score_panel_table(_inputs(spark, root), PLAN_START, PLAN_WEEKS, PLAN_SEED)
 
@@ -283,3 +308,19 @@ SELECT metric, country, week, DATE '2023-01-01' + 7 * (week - 1) AS week_start,
        ELSE base_score * (0.5 + {_draw_sql(PLAN_SEED, 'score', 'metric', 'country', 'week')}) END AS score
 FROM r
 """
+
+CHANNEL_MIX_VS_PLAN_SQL = """
+WITH a AS (
+  SELECT upper(trim(country)) AS country, channel,
+    coalesce(sum(CASE WHEN isfinite(net_spend) THEN net_spend END), 0.0) AS actual_spend
+  FROM campaign_daily WHERE country IS NOT NULL GROUP BY 1, 2),
+p AS (SELECT member AS channel, weight / sum(weight) OVER () AS planned_share
+      FROM plan_inputs WHERE dimension = 'channel')
+SELECT a.country, a.channel, actual_spend,
+  CASE WHEN sum(actual_spend) OVER (PARTITION BY a.country) = 0 THEN NULL
+       ELSE actual_spend / sum(actual_spend) OVER (PARTITION BY a.country) END AS actual_share,
+  planned_share,
+  CASE WHEN sum(actual_spend) OVER (PARTITION BY a.country) = 0 THEN NULL
+       ELSE actual_spend / sum(actual_spend) OVER (PARTITION BY a.country) END - planned_share AS share_gap
+FROM a LEFT JOIN p USING (channel)
+"""
