@@ -44,3 +44,9 @@ def parse_utc_timestamp(c) -> Column:
 
 def format_date(c, fmt: str = "yyyy-MM-dd") -> Column:
     return F.date_format(col_of(c), fmt)
+
+
+def parse_two_digit_year(c, fmt: str = "d/M/yy") -> Column:
+    """Day-first dates with two-digit years; 69 to 99 mean 1969 to 1999, 00 to 68 mean 2000 to 2068."""
+    d = F.to_date(col_of(c), fmt)
+    return F.when(F.year(d) >= 2069, F.add_months(d, -1200)).otherwise(d)

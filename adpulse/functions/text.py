@@ -83,3 +83,18 @@ def lookup_exact(c, mapping: dict[str, str], default: str | None = None) -> Colu
         items.extend([F.lit(k), F.lit(v)])
     found = F.try_element_at(F.create_map(*items), s)
     return found if default is None else F.coalesce(found, F.lit(default))
+
+
+def normalize_text(c, steps: tuple[str, ...] = ("strip_trailing_underscore",)) -> Column:
+    """Apply cleaning steps in order: ``strip_trailing_underscore``, ``title`` and ``lower``."""
+    out = col_of(c)
+    for step in steps:
+        if step == "strip_trailing_underscore":
+            out = strip_trailing(out, "_")
+        elif step == "title":
+            out = title_case(out)
+        elif step == "lower":
+            out = F.lower(out)
+        else:
+            raise ValueError(f"unknown text step {step}")
+    return out

@@ -142,6 +142,61 @@ class PageScanner(HTMLParser):
                 card.title = "".join(card.title_node.texts).strip()
 
 
+class ElementScanner(HTMLParser):
+    """One pass over a page collecting every element of one tag that passes attribute tests."""
+
+    def __init__(self, tag: str, tests: dict):
+        super().__init__(convert_charrefs=True)
+        self.tag, self.tests = tag.lower(), {k.lower(): v for k, v in tests.items()}
+        self.stack: list[_Node] = []
+        self.collecting: list[_Node] = []
+        self.found: list[_Node] = []
+
+    def _matches(self, attrs: dict) -> bool:
+        for name, want in self.tests.items():
+            if name not in attrs:
+                return False
+            if want is not True and attrs[name] != want:
+                return False
+        return True
+
+    def handle_starttag(self, tag, attrs):
+        self._start(tag, PageScanner._attrs(attrs), tag in VOID_TAGS)
+
+    def handle_startendtag(self, tag, attrs):
+        self._start(tag, PageScanner._attrs(attrs), True)
+
+    def _start(self, tag, attrs, void):
+        node = _Node(tag, attrs)
+        if tag == self.tag and self._matches(attrs):
+            node.texts, node.collect = [], True
+            self.found.append(node)
+            self.collecting.append(node)
+        if void:
+            self._close(node)
+        else:
+            self.stack.append(node)
+
+    def _close(self, node):
+        if node.collect:
+            self.collecting.remove(node)
+            node.collect = False
+
+    def handle_endtag(self, tag):
+        for i in range(len(self.stack) - 1, -1, -1):
+            if self.stack[i].tag == tag:
+                for node in self.stack[i:]:
+                    self._close(node)
+                del self.stack[i:]
+                return
+
+    def handle_data(self, data):
+        if self.stack and self.stack[-1].tag in RAW_TEXT_TAGS:
+            return
+        for node in self.collecting:
+            node.texts.append(data)
+
+
 def _scan(html: str | None) -> PageScanner:
     scanner = PageScanner()
     if html:
@@ -191,6 +246,48 @@ def _cards_batches(batches):
             ("link", pa.string()), ("image_src", pa.string())]))
 
 
+ELEMENT_SCHEMA = T.StructType([
+    T.StructField("page_id", T.LongType()), T.StructField("position", T.IntegerType()),
+    T.StructField("tag", T.StringType()), T.StructField("text", T.StringType()),
+    T.StructField("attributes", T.MapType(T.StringType(), T.StringType()))])
+
+
+def _element_batches(tag: str, tests: dict):
+    def run(batches):
+        import pyarrow as pa
+
+        for batch in batches:
+            ids, pages = batch.column(0).to_pylist(), batch.column(1).to_pylist()
+            out = {"page_id": [], "position": [], "tag": [], "text": [], "attributes": []}
+            for pid, html in zip(ids, pages):
+                scanner = ElementScanner(tag, tests)
+                if html:
+                    scanner.feed(html)
+                scanner.close()
+                for pos, node in enumerate(scanner.found, start=1):
+                    out["page_id"].append(pid)
+                    out["position"].append(pos)
+                    out["tag"].append(node.tag)
+                    out["text"].append("".join(node.texts).strip())
+                    out["attributes"].append(list(node.attrs.items()))
+            yield pa.RecordBatch.from_pydict(out, schema=pa.schema([
+                ("page_id", pa.int64()), ("position", pa.int32()), ("tag", pa.string()), ("text", pa.string()),
+                ("attributes", pa.map_(pa.string(), pa.string()))]))
+    return run
+
+
+def html_elements(pages: DataFrame, tag: str, attrs: dict | None = None, id_col: str = "page_id",
+                  html_col: str = "html") -> DataFrame:
+    """One row per ``tag`` element passing the attribute tests, in document order per page.
+
+    ``attrs`` maps an attribute name to ``True`` (must be present) or to the
+    value it must equal. Rows carry the position, trimmed text and all
+    attributes of the element.
+    """
+    src = pages.select(F.col(id_col).cast("long"), F.col(html_col))
+    return src.mapInArrow(_element_batches(tag, dict(attrs or {})), ELEMENT_SCHEMA)
+
+
 def html_links(pages: DataFrame, id_col: str = "page_id", html_col: str = "html") -> DataFrame:
     """One row per ``a`` element with an ``href``: page, position, decoded href and trimmed text."""
     src = pages.select(F.col(id_col).cast("long"), F.col(html_col))

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from adpulse.functions.numeric import finite
 from adpulse.functions.random import factor
+from adpulse.operators.reshape import derive_funnel
 from adpulse.session import new_run_dir
 from adpulse.sources.report import write_report
 from adpulse.sources.tables import read_table
@@ -130,17 +131,9 @@ def media_plan_table(inputs: DataFrame, budget: float, start: dt.date, weeks: in
         "roas": F.lit(roas) * factor(seed, "roas", 0.5, 1.5, *keys),
     }
     conv_rate = factor(seed, "conversion_rate", 0.01, 0.05)
-    plan = plan.withColumns(rates)
-    clicks = F.try_divide(F.col("spend"), F.col("cpc"))
-    plan = plan.withColumn("clicks", clicks)
-    impressions = F.try_divide(F.col("clicks"), F.col("ctr_pct") / 100.0)
-    plan = plan.withColumn("impressions", impressions)
-    return plan.select(
-        *_names(dims), "week", "week_start", "spend", "clicks", "impressions",
-        (F.col("clicks") * F.col("engagement_pct") / 100.0).alias("engagements"),
-        (F.col("clicks") * conv_rate).alias("conversions"),
-        (F.col("impressions") * F.col("vcr")).alias("completed_views"),
-        (F.col("spend") * F.col("roas")).alias("revenue"))
+    plan = derive_funnel(plan.withColumns(rates), conversion_rate=conv_rate)
+    return plan.select(*_names(dims), "week", "week_start", "spend", "clicks", "impressions",
+                       "engagements", "conversions", "completed_views", "revenue")
 
 
 def score_panel_table(inputs: DataFrame, start: dt.date, weeks: int, seed: int,
