@@ -261,15 +261,16 @@ def run_qa_report(spark: SparkSession, facts: DataFrame, spec: QaSpec, as_of: dt
                   with_period_change: bool = True) -> dict[str, str]:
     """Run the whole QA report and write it as one timestamped run under ``out_root``.
 
-    The daily base and the bucket sums are written once; every result is
-    computed from those stored tables, never from the raw scan again, and the
+    The daily base, the level rollup and the bucket sums are written once;
+    every result is computed from those stored tables, never from the raw scan again, and the
     outliers are read from the written variation table.
     """
     root = out_root.rstrip("/")
-    base_path, buckets_path = f"{root}/_base", f"{root}/_buckets"
+    base_path, levels_path, buckets_path = f"{root}/_base", f"{root}/_levels", f"{root}/_buckets"
     daily_base(facts, spec, as_of).write.parquet(base_path)
     base = spark.read.parquet(base_path)
-    ld = level_daily(base, spec)
+    level_daily(base, spec).write.parquet(levels_path)
+    ld = spark.read.parquet(levels_path)
     bucket_sums(ld, spec).write.parquet(buckets_path)
     buckets = spark.read.parquet(buckets_path)
     first = {"variation": variation(buckets, spec, as_of)}
