@@ -34,12 +34,27 @@ def parse_day_first(c, sep: str = "/") -> Column:
     return F.to_date(col_of(c), f"d{sep}M{sep}yyyy")
 
 
+_ISO_UTC = r"^(\d{4}-\d{2}-\d{2})T(\d{2}:\d{2}:\d{2}(\.\d{1,6})?)Z$"
+
+
 def parse_utc_timestamp(c) -> Column:
     """ISO 8601 text with a ``Z`` suffix (``2024-01-03T18:22:27Z``) to a timestamp without zone.
 
-    Text that does not parse gives null.
+    The wall-clock text is cast straight to ``timestamp_ntz``, so the session
+    time zone (and its daylight-saving gaps) never shifts it. Text that does
+    not parse gives null.
     """
-    return F.try_to_timestamp(col_of(c), F.lit("yyyy-MM-dd'T'HH:mm:ss'Z'")).cast("timestamp_ntz")
+    s = col_of(c)
+    text = F.concat(F.regexp_extract(s, _ISO_UTC, 1), F.lit(" "), F.regexp_extract(s, _ISO_UTC, 2))
+    return F.when(s.rlike(_ISO_UTC), text.try_cast("timestamp_ntz"))
+
+
+def format_ntz(c, fraction_digits: int = 6) -> Column:
+    """``yyyy-MM-dd HH:mm:ss.SSSSSS`` text of a timestamp without zone, independent of the session zone."""
+    s = col_of(c).cast("string")
+    frac = F.coalesce(F.regexp_extract(s, r"\.(\d+)$", 1), F.lit(""))
+    return F.when(s.isNull(), F.lit(None)).otherwise(
+        F.concat(F.substring(s, 1, 19), F.lit("."), F.rpad(frac, fraction_digits, "0")))
 
 
 def format_date(c, fmt: str = "yyyy-MM-dd") -> Column:

@@ -21,6 +21,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from adpulse.session import ensure_checkpoint_dir
+
 
 def _sort_col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -51,6 +53,7 @@ def number_rows(df: DataFrame, group_cols: list[str], order_cols: list,
 
 
 def _number_rows_chunked(df: DataFrame, group_cols: list[str], order: list, out: str) -> DataFrame:
+    ensure_checkpoint_dir(df.sparkSession)
     group_sort = [F.col(c).asc_nulls_first() for c in group_cols]
     frozen = (df.orderBy(*group_sort, *order)
               .withColumn("_pid", F.spark_partition_id())

@@ -46,8 +46,10 @@ INBOX = "Inbox"
 ARCHIVE = "Archive"
 
 
-def _as_ts(v) -> dt.datetime:
-    return v if isinstance(v, dt.datetime) else dt.datetime.combine(v, dt.time())
+def _as_ts(v) -> Column:
+    """A timestamp-without-zone literal; a date-only bound means midnight."""
+    ts = v if isinstance(v, dt.datetime) else dt.datetime.combine(v, dt.time())
+    return F.lit(ts.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
 
 
 def _all_contain(field_col: Column, words) -> Column:
@@ -66,9 +68,9 @@ def search_predicate(q: MessageQuery) -> Column:
         cond = cond & (F.col("has_attachments") == F.lit(True))
     ts = parse_utc_timestamp("received_at")
     if q.min_ts is not None:
-        cond = cond & (ts >= F.lit(_as_ts(q.min_ts)).cast("timestamp_ntz"))
+        cond = cond & (ts >= _as_ts(q.min_ts))
     if q.max_ts is not None:
-        cond = cond & (ts <= F.lit(_as_ts(q.max_ts)).cast("timestamp_ntz"))
+        cond = cond & (ts <= _as_ts(q.max_ts))
     return F.coalesce(cond, F.lit(False))
 
 

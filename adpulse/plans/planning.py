@@ -74,9 +74,9 @@ def dimension_grid(inputs: DataFrame, dims=GRID_DIMENSIONS, weeks: int | None =
     if weeks is not None:
         grid = grid.withColumn("week", F.explode(F.sequence(F.lit(1), F.lit(weeks))))
         grid = grid.withColumn("week_start", F.date_add(F.lit(start), (F.col("week") - 1) * 7))
-    n = parallelism or int(inputs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     key = [F.col(f"_{dims[0]}.member")] + ([F.col("week")] if weeks is not None else [])
-    grid = grid.repartition(n, *key)
+    # Without a fixed count, adaptive execution sizes this shuffle to the grid.
+    grid = grid.repartition(parallelism, *key) if parallelism else grid.repartition(*key)
     for d in dims[1:]:
         grid = _explode_dim(grid, d)
     return grid

@@ -8,10 +8,16 @@ idempotent, so a retried task rewrites the same files.
 
 from __future__ import annotations
 
+import sys
+
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# The writer runs on executors; ship this module's code with the tasks.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 _RESULT = T.StructType([T.StructField("file_name", T.StringType()), T.StructField("path", T.StringType()),
                         T.StructField("n_bytes", T.LongType())])
 

@@ -76,16 +76,28 @@ def _merge_into(table: str, keys: list[str]):
     return merge
 
 
+# State partitions of a new query: the state holds one row per day and feed, so a
+# few partitions suffice; the number is fixed in the checkpoint at first start.
+STATE_PARTITIONS = 16
+
+
 def run_to_table(agg: DataFrame, keys: list[str], table: str, checkpoint: str,
-                 available_now: bool = True, query_name: str | None = None):
+                 available_now: bool = True, query_name: str | None = None,
+                 state_partitions: int = STATE_PARTITIONS):
     """Start the aggregate as a query that merges each batch's updated groups into ``table``."""
+    spark = agg.sparkSession
     writer = (agg.writeStream.outputMode("update").foreachBatch(_merge_into(table, keys))
               .option("checkpointLocation", checkpoint))
     if query_name:
         writer = writer.queryName(query_name)
     if available_now:
         writer = writer.trigger(availableNow=True)
-    return writer.start()
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
 
 
 def _run(spark: SparkSession, build, keys: list[str], source: str, table: str, checkpoint: str,

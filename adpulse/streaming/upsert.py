@@ -84,7 +84,7 @@ def upsert_latest(spark: SparkSession, updates: DataFrame, target: str, incremen
     watermark = commit.get("watermark") if commit else None
     new = updates
     if incremental and watermark is not None:
-        new = new.filter(F.col(loaded_col) > F.lit(dt.datetime.fromisoformat(watermark)).cast("timestamp_ntz"))
+        new = new.filter(F.col(loaded_col) > F.lit(watermark).cast("timestamp_ntz"))
     top = new.agg(F.max(loaded_col).alias("m"), F.count(F.lit(1)).alias("n")).collect()[0]
     if top["n"] == 0:
         return commit or {"seq": -1, "watermark": None}
