@@ -150,24 +150,32 @@ def country_audit(web: DataFrame, rules: DataFrame) -> DataFrame:
 def stitch(ad_prepared: DataFrame, web_prepared: DataFrame, book: RuleBook) -> DataFrame:
     """Full outer join of both feeds on the five keys, nulls matching nulls.
 
-    Presence markers set the source label: ``Combined``, ``GA Only`` (web
-    only) or ``Performance Only`` (ad only).
+    Matched rows are ``Combined``, ad rows without a web match ``Performance
+    Only`` and web rows without an ad match ``GA Only``. The outer join is
+    written as a left outer join plus the web rows of an anti join: adaptive
+    execution can split a hot key on the ad side of the first and on the web
+    side of the second (it splits neither side of a full outer join), and the
+    union is exactly the outer join's rows.
     """
-    left = ad_prepared.withColumn("_in_ad", F.lit(True))
     right = web_prepared.select(*[F.col(c).alias(f"_w_{c}") for c in web_prepared.columns],
                                 F.lit(True).alias("_in_web"))
     cond = reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(f"_w_{k}")) for k in STITCH_KEYS])
-    joined = left.join(right, cond, "full")
-    both = F.col("_in_ad").isNotNull() & F.col("_in_web").isNotNull()
-    source = (F.when(both, F.lit("Combined")).when(F.col("_in_web").isNotNull(), F.lit("GA Only"))
-              .otherwise(F.lit("Performance Only")))
-    merged = joined.withColumns({k: F.coalesce(F.col(k), F.col(f"_w_{k}")) for k in STITCH_KEYS})
-    merged = merged.withColumns({
-        "source": source,
-        "final_country": region_of(F.col("market"), book),
-        **{c: F.col(f"_w_{c}") for c in ["keyword", "ad_content", *WEB_MEASURES]},
-    })
-    return merged.select(*STITCH_COLUMNS).distinct()
+    web_cols = ["keyword", "ad_content", *WEB_MEASURES]
+    ad_side = (ad_prepared.join(right, cond, "left")
+               .withColumns({c: F.col(f"_w_{c}") for c in web_cols})
+               .withColumn("source", F.when(F.col("_in_web"), F.lit("Combined"))
+                           .otherwise(F.lit("Performance Only"))))
+    ad_types = dict(ad_prepared.dtypes)
+    ad_keys = ad_prepared.select(*[F.col(k).alias(f"_a_{k}") for k in STITCH_KEYS])
+    back = reduce(lambda a, b: a & b, [F.col(f"_w_{k}").eqNullSafe(F.col(f"_a_{k}")) for k in STITCH_KEYS])
+    web_only = right.join(ad_keys, back, "left_anti").select(
+        *[F.col(f"_w_{k}").alias(k) for k in STITCH_KEYS],
+        *[F.col(f"_w_{c}").alias(c) for c in web_cols],
+        *[F.lit(None).cast(ad_types[c]).alias(c) for c in ad_prepared.columns if c not in STITCH_KEYS],
+        F.lit("GA Only").alias("source"))
+    parts = [d.withColumn("final_country", region_of(F.col("market"), book)).select(*STITCH_COLUMNS)
+             for d in (ad_side, web_only)]
+    return parts[0].unionByName(parts[1]).distinct()
 
 
 # --------------------------------------------------------------------------
