@@ -54,3 +54,32 @@ def test_report_writes_every_table(spark, sf0001, scratch):
     assert all("qa_report_20240401_060000" in p for k, p in paths.items() if k != "daily_base")
     var = spark.read.parquet(paths["variation"])
     assert var.filter(F.col("outlier")).count() == spark.read.parquet(paths["outliers"]).count()
+
+
+def test_unbound_roles_disable_kpis_and_rules(spark):
+    from adpulse.spec import FactSpec, MeasureRoles, QaSpec
+    from adpulse.functions.metrics import kpi_columns, funnel_breaks
+    roles = MeasureRoles(spend="cost", impressions="imps", clicks="clicks", conversions="conv")
+    assert list(kpi_columns(roles)) == ["ctr", "cvr", "cpm", "cpc", "cpa"]
+    assert [n for n, _ in funnel_breaks(roles)] == ["CLICKS>IMPRESSIONS", "CONVERSIONS>CLICKS"]
+    facts = FactSpec("day", ("market",), ("cost", "imps", "clicks", "conv"), roles)
+    spec = QaSpec(facts=facts, levels={"market": ("market",)}, intervals=(1,))
+    rows = [(dt.date(2024, 3, d), "m", float(d), 100, 10 if d != 5 else 200, 1) for d in range(1, 15)]
+    df = spark.createDataFrame(rows, "day date, market string, cost double, imps long, clicks long, conv long")
+    buckets = qa.bucket_sums(qa.level_daily(df, spec), spec)
+    invalid = qa.invalid_buckets(buckets, spec, dt.date(2024, 3, 15)).collect()
+    assert [(r.day, r.broken_rules) for r in invalid] == [(dt.date(2024, 3, 5), "CLICKS>IMPRESSIONS")]
+    metrics = {r.metric for r in qa.variation(buckets, spec, dt.date(2024, 3, 15)).select("metric").distinct().collect()}
+    assert metrics == {"cost", "imps", "clicks", "conv", "ctr", "cvr", "cpm", "cpc", "cpa"}
+
+
+def test_buckets_partition_valid_invalid_and_negative(spark, sf001):
+    from adpulse.sources.tables import read_table
+    rows = qa.windowed_facts(read_table(spark, sf001, "campaign_daily"), CAMPAIGN_QA, CAMPAIGN_AS_OF)
+    b = qa.bucket_sums(qa.level_daily(rows, CAMPAIGN_QA), CAMPAIGN_QA).cache()
+    total = b.count()
+    negative = b.filter("_total < 0").count()
+    broken = b.filter("_total >= 0 and broken_rules != ''").count()
+    valid = b.filter("_total >= 0 and broken_rules = ''").count()
+    assert negative + broken + valid == total and valid > 0
+    b.unpersist()

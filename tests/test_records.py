@@ -81,3 +81,16 @@ def test_search_bounds_inclusive(spark):
     q = mail.MessageQuery(sender=("AGENCY",), subject=("report",), has_attachment=True,
                           min_ts=dt.date(2024, 1, 1), max_ts=dt.datetime(2024, 3, 15))
     assert [r.message_id for r in mail.search_messages(df, q).collect()] == [1]
+
+
+def test_timestamps_ignore_session_zone(spark):
+    from adpulse.functions.dates import parse_utc_timestamp
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        # 02:30 on 2024-03-10 does not exist on New York clocks; the UTC text must survive.
+        df = spark.createDataFrame([("2024-03-10T02:30:00Z",), ("bad",), (None,)], "s string")
+        got = [r.t for r in df.select(parse_utc_timestamp("s").alias("t")).collect()]
+        assert got == [dt.datetime(2024, 3, 10, 2, 30), None, None]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
