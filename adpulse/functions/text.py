@@ -98,3 +98,11 @@ def normalize_text(c, steps: tuple[str, ...] = ("strip_trailing_underscore",)) -
         else:
             raise ValueError(f"unknown text step {step}")
     return out
+
+
+def tag_keywords(c, rules: list[tuple[str, str]], default: str = "") -> Column:
+    """Label of the earliest dictionary entry found in the lower-cased text, else ``default``.
+
+    Dictionary order wins over position in the text.
+    """
+    return first_contained(F.lower(col_of(c)), rules, default)

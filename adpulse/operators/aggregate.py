@@ -124,6 +124,14 @@ def repeated_rows(df: DataFrame, out: str = "copies") -> DataFrame:
             .filter(F.col(out) > 1))
 
 
+def drop_net_negative(df: DataFrame, measures: list[str]) -> DataFrame:
+    """Keep rows whose measures add up to 0 or more, counting null as 0."""
+    total = F.lit(0.0)
+    for m in measures:
+        total = total + F.coalesce(F.col(m).cast("double"), F.lit(0.0))
+    return df.filter(total >= 0)
+
+
 def drop_incomplete(df: DataFrame, cols: list[str] | None = None) -> DataFrame:
     """Rows with a null in any listed column (all by default) are dropped."""
     return df.dropna(how="any", subset=cols)

@@ -54,3 +54,22 @@ def test_html_elements(spark):
     assert [(r.position, r.text) for r in rows] == [(1, "onetwo"), (2, "three")]
     assert rows[0].attributes == {"class": "a", "data-x": "1"}
     assert html_elements(df, "li", {"data-x": True}).count() == 1
+
+
+def test_net_negative_split_and_tags(spark):
+    from adpulse.functions.text import tag_keywords
+    from adpulse.operators.aggregate import drop_net_negative
+    df = spark.createDataFrame([(1, -5.0, 2), (2, 1.0, None), (3, None, None)], "id long, a double, b long")
+    assert sorted(r.id for r in drop_net_negative(df, ["a", "b"]).collect()) == [2, 3]
+    t = spark.createDataFrame([("SUN_Optical",)], "n string").select(
+        tag_keywords("n", [("optical", "Optical"), ("sun", "Sunglasses")]).alias("t")).collect()[0].t
+    assert t == "Optical"
+
+
+def test_split_files_folders(spark, sf001):
+    from adpulse.plans.drive import split_files_folders
+    from adpulse.sources.tables import read_table
+    items = read_table(spark, sf001, "drive_items")
+    files, folders = split_files_folders(items)
+    assert files.count() + folders.count() == items.count()
+    assert folders.filter("download_url is not null").count() == 0
