@@ -3,7 +3,7 @@
 Pages are parsed where they are stored: a batched Arrow stage
 (``mapInArrow``) runs Python's standard ``html.parser`` over each page of a
 partition and emits rows, so pages are spread over tasks and no page passes
-through the driver. Parsing is tolerant the way browsers' lenient parsers
+through the Spark driver. Parsing is tolerant the way browsers' lenient parsers
 are: tag and attribute names are case-insensitive, attribute values may be
 quoted either way or unquoted, script and style bodies are raw text, entities
 are decoded, void elements never take children, an end tag closes the

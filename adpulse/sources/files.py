@@ -1,7 +1,7 @@
 """Writing one file per row (attachments, images) from inside the tasks.
 
 Each task writes its own rows through ``pyarrow.fs``, which reaches local,
-HDFS and object-store paths alike, so no bytes pass through the driver. Names
+HDFS and object-store paths alike, so no bytes pass through the Spark driver. Names
 must be unique within the folder (see the numbering operators); a write is
 idempotent, so a retried task rewrites the same files.
 """

@@ -2,7 +2,7 @@
 
 Workbooks are listed with the ``binaryFile`` source and parsed in a batched
 Arrow stage, one file per row, so many workbooks are read in parallel and
-none passes through the driver. The parser needs only the standard library:
+none passes through the Spark driver. The parser needs only the standard library:
 a workbook is a zip of XML parts (workbook, relationships, shared strings and
 one part per sheet). Cells may be sparse; missing cells are null. Values come
 back as text (numbers in their stored form); cast them with a schema.
