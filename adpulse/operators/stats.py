@@ -1,15 +1,24 @@
 """Summary statistics and correlations of numeric columns.
 
-Quantiles are exact by default: the values are unpivoted, numbered within
-their column by :func:`number_rows` (which splits a column over many tasks),
-and the two order statistics around ``1 + p(n - 1)`` are interpolated.
-``exact=False`` uses ``percentile_approx`` instead, which needs one pass and
-a fixed-size sketch per column.
+Quantiles are exact by default, found by selection rather than by sorting:
+
+1. one aggregation pass gives each group's count and approximate quantiles
+   just below and above every wanted rank (the sketch's rank error is at most
+   ``n / accuracy``), bracketing the two order statistics around
+   ``1 + p(n - 1)``;
+2. one pass counts the values below each bracket and keeps only the values
+   inside it (a few per ten thousand);
+3. a small window ranks the kept values, and the two order statistics are
+   interpolated.
+
+The brackets are checked; if one ever misses, the values are numbered in
+full with :func:`number_rows` instead. ``exact=False`` returns the sketch's
+values directly.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from adpulse.functions.numeric import finite
@@ -24,9 +33,7 @@ def _long_values(df: DataFrame, cols: list[str]) -> DataFrame:
             .filter(F.col("value").isNotNull()))
 
 
-def exact_quantiles(long: DataFrame, probs=QUARTILES, group: str = "column_name",
-                    value: str = "value") -> DataFrame:
-    """One row per group with a column ``q<i>`` per probability ``probs[i]`` (linear interpolation)."""
+def _quantiles_by_rank(long: DataFrame, probs, group: str, value: str) -> DataFrame:
     numbered = number_rows(long, [group], [F.col(value).asc()], out="_rn")
     n = long.groupBy(group).agg(F.count(F.lit(1)).alias("_cnt"))
     picks = []
@@ -36,11 +43,56 @@ def exact_quantiles(long: DataFrame, probs=QUARTILES, group: str = "column_name"
         frac = pos - F.floor(pos)
         picks.append(F.struct(F.lit(p).alias("p"), lo.alias("_rn"), (F.lit(1.0) - frac).alias("w")))
         picks.append(F.struct(F.lit(p).alias("p"), (lo + 1).alias("_rn"), frac.alias("w")))
-    # Positions: two per probability and group, so the table is as small as the group count.
     positions = (n.select(group, F.explode(F.array(*picks)).alias("_x"))
                  .select(group, "_x.p", "_x._rn", "_x.w").filter(F.col("w") > 0))
     chosen = numbered.join(positions, on=[group, "_rn"])
-    weighted = chosen.groupBy(group, "p").agg(F.sum(F.col(value) * F.col("w")).alias("_q"))
+    return chosen.groupBy(group, "p").agg(F.sum(F.col(value) * F.col("w")).alias("_q"))
+
+
+def _quantiles_by_selection(long: DataFrame, probs, group: str, value: str, accuracy: int):
+    margin = 3.0 / accuracy
+    lows = [max(0.0, p - margin) for p in probs]
+    highs = [min(1.0, p + margin) for p in probs]
+    sketch = long.groupBy(group).agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.percentile_approx(value, [*lows, *highs], accuracy).alias("_b"))
+    k = len(probs)
+    brackets = sketch.select(group, "_n", F.explode(F.array(*[
+        F.struct(F.lit(p).alias("p"), F.col("_b")[i].alias("_a"), F.col("_b")[k + i].alias("_z"))
+        for i, p in enumerate(probs)])).alias("_x")).select(group, "_n", "_x.*")
+    pos = F.lit(1.0) + F.col("p") * (F.col("_n") - 1)
+    brackets = brackets.withColumns({"_lo": F.floor(pos).cast("long"), "_frac": pos - F.floor(pos)})
+    # One row per group and probability: small next to the values it brackets.
+    tagged = long.join(F.broadcast(brackets), on=group)
+    inside = (F.col(value) >= F.col("_a")) & (F.col(value) <= F.col("_z"))
+    counts = tagged.groupBy(group, "p").agg(
+        F.sum(F.when(F.col(value) < F.col("_a"), 1).otherwise(0)).cast("long").alias("_below"),
+        F.sum(F.when(inside, 1).otherwise(0)).cast("long").alias("_inside"))
+    kept = tagged.filter(inside).select(group, "p", value)
+    ranked = kept.withColumn("_r", F.row_number().over(
+        Window.partitionBy(group, "p").orderBy(F.col(value).asc())))
+    plan = brackets.join(counts, on=[group, "p"])
+    need_hi = F.when(F.col("_frac") > 0, F.col("_lo") + 1).otherwise(F.col("_lo"))
+    ok = (F.col("_below") < F.col("_lo")) & (F.col("_below") + F.col("_inside") >= need_hi)
+    return ranked, plan, ok
+
+
+def exact_quantiles(long: DataFrame, probs=QUARTILES, group: str = "column_name",
+                    value: str = "value", accuracy: int = 10000) -> DataFrame:
+    """One row per group with a column ``q<i>`` per probability ``probs[i]`` (linear interpolation)."""
+    ranked, plan, ok = _quantiles_by_selection(long, probs, group, value, accuracy)
+    plan = plan.cache()
+    missed = plan.filter(~ok).limit(1).count()
+    if missed:
+        plan.unpersist()
+        weighted = _quantiles_by_rank(long, probs, group, value)
+    else:
+        picks = plan.select(group, "p", F.explode(F.array(
+            F.struct((F.col("_lo") - F.col("_below")).alias("_r"), (F.lit(1.0) - F.col("_frac")).alias("w")),
+            F.struct((F.col("_lo") + 1 - F.col("_below")).alias("_r"), F.col("_frac").alias("w")))).alias("_x"))
+        picks = picks.select(group, "p", "_x._r", "_x.w").filter(F.col("w") > 0)
+        weighted = (ranked.join(picks, on=[group, "p", "_r"])
+                    .groupBy(group, "p").agg(F.sum(F.col(value) * F.col("w")).alias("_q")))
     return weighted.groupBy(group).agg(
         *[F.max(F.when(F.col("p") == F.lit(p), F.col("_q"))).alias(f"q{i}")
           for i, p in enumerate(probs)])

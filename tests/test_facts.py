@@ -6,6 +6,8 @@ import datetime as dt
 import math
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from adpulse.operators.ranking import number_rows, top_k_per_group
@@ -133,3 +135,24 @@ def test_date_ranges_complete_and_tile(spark):
         covered = sorted(d for r in sl for d in range(r.slice_start.toordinal(), r.slice_end.toordinal() + 1))
         assert covered == list(range(dt.date(2024, 1, 1).toordinal(), dt.date(2024, 1, 16).toordinal() + 1))
         assert sum(r.days for r in sl) == 16
+
+
+@settings(max_examples=8, deadline=None)
+@given(st.lists(st.integers(min_value=-50, max_value=50), min_size=1, max_size=300))
+def test_quantile_paths_agree_with_interpolation(spark, values):
+    from adpulse.operators.stats import _quantiles_by_rank, exact_quantiles
+    df = spark.createDataFrame([("c", float(v)) for v in values], "column_name string, value double")
+    xs = sorted(float(v) for v in values)
+
+    def interp(p):
+        pos = 1 + p * (len(xs) - 1)
+        lo = int(math.floor(pos))
+        frac = pos - lo
+        return xs[lo - 1] + (frac * (xs[lo] - xs[lo - 1]) if frac > 0 else 0.0)
+
+    probs = (0.1, 0.25, 0.5, 0.9)
+    got = exact_quantiles(df, probs, accuracy=20).collect()[0]
+    by_rank = {r.p: r._q for r in _quantiles_by_rank(df, probs, "column_name", "value").collect()}
+    for i, p in enumerate(probs):
+        assert math.isclose(got[f"q{i}"], interp(p), abs_tol=1e-9)
+        assert math.isclose(by_rank[p], interp(p), abs_tol=1e-9)
