@@ -72,12 +72,16 @@ def read_target(spark: SparkSession, target: str) -> DataFrame | None:
 
 
 def upsert_latest(spark: SparkSession, updates: DataFrame, target: str, incremental: bool = True,
-                  loaded_col: str = "loaded_at", date_col: str = CAMPAIGN_FACTS.date_col) -> dict:
+                  loaded_col: str = "loaded_at", date_col: str = CAMPAIGN_FACTS.date_col,
+                  rows_per_file: int = 1_000_000) -> dict:
     """Merge ``updates`` into the target, keeping the latest version per natural key.
 
     With ``incremental`` only rows loaded after the last committed load are
     read; otherwise every given row is merged (any order, any batching gives
-    the same table). Returns the commit record.
+    the same table). Returns the commit record. Each date is written by as
+    many tasks as its share of the new rows needs at about ``rows_per_file``
+    rows per file (rows spread by a hash of their key), so one busy day does
+    not fall to a single task and small loads do not scatter tiny files.
     """
     commit = last_commit(spark, target)
     seq = (commit["seq"] + 1) if commit else 0
@@ -85,19 +89,24 @@ def upsert_latest(spark: SparkSession, updates: DataFrame, target: str, incremen
     new = updates
     if incremental and watermark is not None:
         new = new.filter(F.col(loaded_col) > F.lit(watermark).cast("timestamp_ntz"))
-    top = new.agg(F.max(loaded_col).alias("m"), F.count(F.lit(1)).alias("n")).collect()[0]
+    top = new.agg(F.max(loaded_col).alias("m"), F.count(F.lit(1)).alias("n"),
+                  F.approx_count_distinct(date_col).alias("d")).collect()[0]
     if top["n"] == 0:
         return commit or {"seq": -1, "watermark": None}
     data = f"{target.rstrip('/')}/data"
-    merged_input = new
     if commit is not None and path_exists(spark, data):
         existing = spark.read.parquet(data).select(*updates.columns)
         touched = new.select(date_col).distinct()
         existing = existing.join(touched, on=date_col, how="left_semi")
-        merged_input = existing.unionByName(new)
-    staged = f"{target.rstrip('/')}/_staging/{seq:012d}"
-    latest_versions(merged_input).write.mode("overwrite").parquet(staged)
-    (spark.read.parquet(staged).repartition(date_col).write.mode("overwrite")
+        staged = f"{target.rstrip('/')}/_staging/{seq:012d}"
+        latest_versions(existing.unionByName(new)).write.mode("overwrite").parquet(staged)
+        winners = spark.read.parquet(staged)
+    else:
+        # First load: nothing to read back from the target, so no staging copy is needed.
+        winners = latest_versions(new)
+    files_per_date = max(1, min(10_000, -(-top["n"] // (max(1, top["d"]) * rows_per_file))))
+    spread = F.pmod(F.xxhash64(*NATURAL_KEY), F.lit(files_per_date))
+    (winners.repartition(date_col, spread).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy(date_col).parquet(data))
     new_wm = top["m"]
     if watermark is not None and new_wm is not None:
