@@ -219,3 +219,13 @@ FROM (
   FROM ({CONFORM_PLATFORM_A_SQL} UNION ALL {CONFORM_PLATFORM_B_SQL})
   GROUP BY 1, 2, 3, 4)
 """
+
+
+# Jobs of this module that take (spark, folder), for the command line.
+JOBS = (
+    "conform_platform_a",
+    "conform_platform_b",
+    "cross_channel_report",
+    "cross_channel_spend",
+    "cross_channel_weekly",
+)

@@ -289,3 +289,22 @@ REPEATED_FACT_ROWS_SQL = """
 SELECT report_date, source, campaign_name, placement_name, net_spend, loaded_at, copies FROM (
   SELECT *, count(*)::BIGINT AS copies FROM campaign_daily GROUP BY ALL HAVING count(*) > 1)
 """
+
+
+# Jobs of this module that take (spark, folder), for the command line.
+JOBS = (
+    "funnel_checks",
+    "date_buckets",
+    "net_negative_rows",
+    "daily_kpis",
+    "top_campaigns_by_spend",
+    "campaign_weekly_kpis",
+    "campaign_flight_slices",
+    "report_windows",
+    "platform_value_counts",
+    "measure_summary",
+    "measure_correlations",
+    "approx_placement_counts",
+    "approx_cpm_quantiles",
+    "repeated_fact_rows",
+)

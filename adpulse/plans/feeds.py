@@ -89,3 +89,10 @@ SELECT source, count(*)::BIGINT AS rows, quantile_cont(lag, 0.5) AS median_lag_d
   sum(CASE WHEN lag > 7 THEN 1 ELSE 0 END)::BIGINT AS late_rows
 FROM r GROUP BY source
 """
+
+
+# Jobs of this module that take (spark, folder), for the command line.
+JOBS = (
+    "restated_fact_rows",
+    "feed_load_lag",
+)

@@ -313,3 +313,17 @@ FROM mail_messages
 """
 
 PURGE_MATCHING_MESSAGES_SQL = f"SELECT * FROM mail_messages WHERE NOT {_PRED}"
+
+
+# Jobs of this module that take (spark, folder), for the command line.
+JOBS = (
+    "mail_folder_walk",
+    "message_search",
+    "latest_messages",
+    "attachment_matches",
+    "attachment_unique_names",
+    "attachment_decode",
+    "harvest_attachments",
+    "move_matching_messages",
+    "purge_matching_messages",
+)

@@ -62,3 +62,12 @@ def run_image_manifest(spark: SparkSession, pages: DataFrame, out_root: str) ->
 def image_manifest(spark: SparkSession, root: str) -> DataFrame:
     paths = run_image_manifest(spark, _pages(spark, root), new_run_dir(spark, "image_manifest"))
     return spark.read.parquet(paths["cards"])
+
+
+# Jobs of this module that take (spark, folder), for the command line.
+JOBS = (
+    "page_links",
+    "page_cards",
+    "title_slugs",
+    "image_manifest",
+)

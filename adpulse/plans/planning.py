@@ -317,3 +317,15 @@ SELECT a.country, a.channel, actual_spend,
        ELSE actual_spend / sum(actual_spend) OVER (PARTITION BY a.country) END - planned_share AS share_gap
 FROM a LEFT JOIN p USING (channel)
 """
+
+
+# Jobs of this module that take (spark, folder), for the command line.
+JOBS = (
+    "normalized_weights",
+    "plan_weeks",
+    "budget_allocation",
+    "perturbed_weights",
+    "media_plan",
+    "score_panel",
+    "channel_mix_vs_plan",
+)

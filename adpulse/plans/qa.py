@@ -485,3 +485,17 @@ SELECT level, CAST(days AS INTEGER) AS days,
        ELSE current_value / prior_value - 1 END AS change
 FROM long WHERE NOT (current_value = 0 AND prior_value = 0)
 """
+
+
+# Jobs of this module that take (spark, folder), for the command line.
+JOBS = (
+    "qa_daily_base",
+    "qa_freshness",
+    "qa_level_rollups",
+    "qa_variation",
+    "qa_outliers",
+    "qa_invalid_buckets",
+    "qa_dimension_profile",
+    "qa_period_change",
+    "qa_report",
+)

@@ -488,3 +488,21 @@ FROM (SELECT DISTINCT coalesce({_rule('market_recode', 'm.match_text = a.market'
 """
 
 FEED_SNAPSHOT_SQL = f"SELECT {', '.join(SNAPSHOT_COLUMNS)} FROM ad_performance"
+
+
+# Jobs of this module that take (spark, folder), for the command line.
+JOBS = (
+    "clean_ad_performance",
+    "clean_web_sessions",
+    "country_code_audit",
+    "campaign_stitch",
+    "stitch_source_summary",
+    "market_week_performance",
+    "creative_attributes",
+    "ad_name_tags",
+    "audience_tags",
+    "week_labels",
+    "phase_labels",
+    "region_groups",
+    "feed_snapshot",
+)
