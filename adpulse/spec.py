@@ -9,7 +9,7 @@ being built, so no row is read for them.
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import types as T
 
@@ -60,6 +60,15 @@ class FactSpec:
     def measure_type(self, name: str) -> T.DataType:
         return T.LongType() if name in self.integer_measures else T.DoubleType()
 
+    @classmethod
+    def from_dict(cls, conf: dict) -> "FactSpec":
+        """Build from plain configuration: ``date``, ``dimensions``, ``measures``
+        (name -> ``"long"`` or ``"double"``) and ``roles`` (role -> measure)."""
+        measures = conf["measures"]
+        return cls(date_col=conf["date"], dimensions=tuple(conf["dimensions"]), measures=tuple(measures),
+                   roles=MeasureRoles(**conf.get("roles", {})),
+                   integer_measures=tuple(m for m, t in measures.items() if t in ("long", "bigint", "int")))
+
     def validate(self, schema: T.StructType) -> None:
         names = set(schema.fieldNames())
         wanted = [self.date_col, *self.dimensions, *self.measures]
@@ -85,7 +94,15 @@ class QaSpec:
     freshness_dims: tuple[str, ...] = ("source",)
     profile_dims: tuple[str, ...] = ("audience", "objective")
     period_days: tuple[int, ...] = (1, 7, 30)
-    level_dims: tuple[str, ...] = field(default=())
+
+    @classmethod
+    def from_dict(cls, conf: dict) -> "QaSpec":
+        """Build from plain configuration: ``facts`` (see :meth:`FactSpec.from_dict`),
+        ``levels`` (name -> dimensions) and any of the tuning fields."""
+        extra = {k: (tuple(v) if isinstance(v, list) else v) for k, v in conf.items()
+                 if k not in ("facts", "levels")}
+        return cls(facts=FactSpec.from_dict(conf["facts"]),
+                   levels={k: tuple(v) for k, v in conf["levels"].items()}, **extra)
 
     def all_level_dims(self) -> list[str]:
         """Union of the level dimensions, in first-seen order."""

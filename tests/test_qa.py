@@ -83,3 +83,31 @@ def test_buckets_partition_valid_invalid_and_negative(spark, sf001):
     valid = b.filter("_total >= 0 and broken_rules = ''").count()
     assert negative + broken + valid == total and valid > 0
     b.unpersist()
+
+
+def test_spec_from_config_matches_built_in(spark, sf0001):
+    import json
+    from adpulse.sources.tables import read_table
+    from adpulse.spec import QaSpec
+    conf = json.loads(json.dumps({
+        "facts": {
+            "date": "report_date",
+            "dimensions": ["source", "country", "channel", "platform", "campaign_name", "placement_name",
+                           "audience", "objective"],
+            "measures": {"net_spend": "double", "impressions": "long", "clicks": "long", "conversions": "long",
+                         "revenue": "double", "video_views": "long", "video_starts": "long", "video_25": "long",
+                         "video_50": "long", "video_75": "long", "video_100": "long", "gross_spend": "double",
+                         "engagements": "long"},
+            "roles": {"spend": "net_spend", "impressions": "impressions", "clicks": "clicks",
+                      "conversions": "conversions", "revenue": "revenue", "video_views": "video_views",
+                      "video_starts": "video_starts", "video_25": "video_25", "video_50": "video_50",
+                      "video_75": "video_75", "video_100": "video_100"}},
+        "levels": {"channel": ["country", "channel"], "platform": ["country", "channel", "platform"],
+                   "campaign": ["country", "channel", "platform", "campaign_name"]},
+        "intervals": [1, 7]}))
+    spec = QaSpec.from_dict(conf)
+    assert spec == CAMPAIGN_QA
+    facts = read_table(spark, sf0001, "campaign_daily")
+    a = qa.variation(qa.bucket_sums(qa.level_daily(qa.windowed_facts(facts, spec, CAMPAIGN_AS_OF), spec), spec),
+                     spec, CAMPAIGN_AS_OF)
+    assert a.count() == qa.qa_variation(spark, sf0001).count()
