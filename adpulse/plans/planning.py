@@ -140,13 +140,12 @@ def score_panel_table(inputs: DataFrame, start: dt.date, weeks: int, seed: int,
                       cap_at: float = 1.0, capped_value: float = 0.99) -> DataFrame:
     """Per metric, country and week: base score times a factor in [0.5, 1.5); scores of 1 or more become 0.99."""
     _check_size(inputs)
-    metrics = (inputs.filter(F.col("dimension") == "score_metric")
-               .select(F.col("member").alias("metric"), "base_score"))
-    countries = inputs.filter(F.col("dimension") == "country").select(F.col("member").alias("country"))
-    arrays = (metrics.select(F.struct("metric", "base_score").alias("m"))
-              .agg(F.sort_array(F.collect_list("m")).alias("metrics")))
-    c_arr = countries.agg(F.sort_array(F.collect_list("country")).alias("countries"))
-    both = arrays.withColumn("_k", F.lit(0)).join(c_arr.withColumn("_k", F.lit(0)), on="_k")
+    is_metric, is_country = F.col("dimension") == "score_metric", F.col("dimension") == "country"
+    # One row holding the sorted metric and country lists (the plan table's size is checked).
+    both = inputs.agg(
+        F.sort_array(F.collect_list(F.when(is_metric, F.struct(F.col("member").alias("metric"),
+                                                                "base_score")))).alias("metrics"),
+        F.sort_array(F.collect_list(F.when(is_country, F.col("member")))).alias("countries"))
     rows = (both.select(F.explode("metrics").alias("m"), "countries")
             .select("m.*", F.explode("countries").alias("country"))
             .withColumn("week", F.explode(F.sequence(F.lit(1), F.lit(weeks)))))
