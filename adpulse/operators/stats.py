@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from adpulse.functions.numeric import finite
+from adpulse.operators.lookup import sized_broadcast
 from adpulse.operators.ranking import number_rows
 
 QUARTILES = (0.25, 0.5, 0.75)
@@ -62,8 +63,9 @@ def _quantiles_by_selection(long: DataFrame, probs, group: str, value: str, accu
         for i, p in enumerate(probs)])).alias("_x")).select(group, "_n", "_x.*")
     pos = F.lit(1.0) + F.col("p") * (F.col("_n") - 1)
     brackets = brackets.withColumns({"_lo": F.floor(pos).cast("long"), "_frac": pos - F.floor(pos)})
-    # One row per group and probability: small next to the values it brackets.
-    tagged = long.join(F.broadcast(brackets), on=group)
+    # One row per group and probability: broadcast after a size check, so the
+    # values are never shuffled for this join.
+    tagged = long.join(sized_broadcast(brackets), on=group)
     inside = (F.col(value) >= F.col("_a")) & (F.col(value) <= F.col("_z"))
     counts = tagged.groupBy(group, "p").agg(
         F.sum(F.when(F.col(value) < F.col("_a"), 1).otherwise(0)).cast("long").alias("_below"),

@@ -211,6 +211,7 @@ def channel_mix(facts: DataFrame, inputs: DataFrame) -> DataFrame:
     spend are skipped. The planned share is the channel's plan weight over
     all plan channels; a channel the plan lacks has a null planned share.
     """
+    _check_size(inputs)
     country = F.upper(F.trim(F.col("country")))
     actual = (facts.filter(F.col("country").isNotNull())
               .groupBy(country.alias("country"), "channel")
