@@ -50,7 +50,8 @@ def _quantiles_by_rank(long: DataFrame, probs, group: str, value: str) -> DataFr
     return chosen.groupBy(group, "p").agg(F.sum(F.col(value) * F.col("w")).alias("_q"))
 
 
-def _quantiles_by_selection(long: DataFrame, probs, group: str, value: str, accuracy: int):
+def _quantiles_by_selection(long: DataFrame, probs, group: str, value: str, accuracy: int,
+                            max_groups: int | None):
     margin = 3.0 / accuracy
     lows = [max(0.0, p - margin) for p in probs]
     highs = [min(1.0, p + margin) for p in probs]
@@ -63,9 +64,14 @@ def _quantiles_by_selection(long: DataFrame, probs, group: str, value: str, accu
         for i, p in enumerate(probs)])).alias("_x")).select(group, "_n", "_x.*")
     pos = F.lit(1.0) + F.col("p") * (F.col("_n") - 1)
     brackets = brackets.withColumns({"_lo": F.floor(pos).cast("long"), "_frac": pos - F.floor(pos)})
-    # One row per group and probability: broadcast after a size check, so the
-    # values are never shuffled for this join.
-    tagged = long.join(sized_broadcast(brackets), on=group)
+    if max_groups is not None:
+        # The caller bounds the groups, so the table has at most max_groups x len(probs) rows.
+        small = F.broadcast(brackets)
+    else:
+        # Unknown group count: keep the table in memory and broadcast it only after a size check.
+        brackets = brackets.cache()
+        small = sized_broadcast(brackets)
+    tagged = long.join(small, on=group)
     inside = (F.col(value) >= F.col("_a")) & (F.col(value) <= F.col("_z"))
     counts = tagged.groupBy(group, "p").agg(
         F.sum(F.when(F.col(value) < F.col("_a"), 1).otherwise(0)).cast("long").alias("_below"),
@@ -80,9 +86,15 @@ def _quantiles_by_selection(long: DataFrame, probs, group: str, value: str, accu
 
 
 def exact_quantiles(long: DataFrame, probs=QUARTILES, group: str = "column_name",
-                    value: str = "value", accuracy: int = 10000) -> DataFrame:
-    """One row per group with a column ``q<i>`` per probability ``probs[i]`` (linear interpolation)."""
-    ranked, plan, ok = _quantiles_by_selection(long, probs, group, value, accuracy)
+                    value: str = "value", accuracy: int = 10000,
+                    max_groups: int | None = None) -> DataFrame:
+    """One row per group with a column ``q<i>`` per probability ``probs[i]`` (linear interpolation).
+
+    ``max_groups`` states a known bound on the number of groups (for example the
+    number of columns summarised), which lets the small bracket table be
+    broadcast without a size check.
+    """
+    ranked, plan, ok = _quantiles_by_selection(long, probs, group, value, accuracy, max_groups)
     plan = plan.cache()
     missed = plan.filter(~ok).limit(1).count()
     if missed:
@@ -108,7 +120,7 @@ def describe_numeric(df: DataFrame, cols: list[str], exact: bool = True) -> Data
         F.stddev_samp("value").alias("std"), F.min("value").alias("min"),
         F.max("value").alias("max"))
     if exact:
-        quart = exact_quantiles(long)
+        quart = exact_quantiles(long, max_groups=len(cols))
     else:
         quart = long.groupBy("column_name").agg(
             F.percentile_approx("value", list(QUARTILES), 10000).alias("_qs"))
