@@ -7,7 +7,6 @@ import math
 import os
 
 import pytest
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from adpulse.operators.records import records_to_table
