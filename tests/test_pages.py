@@ -12,6 +12,7 @@ from adpulse.plans import pages as pg
 
 PNG = base64.b64encode(b"\x89PNG-bytes").decode()
 
+# Pages made up for the test, with deliberately broken markup.
 PAGE_1 = (
     "<html><head><script>var t='</div><h3>x</h3><a href=\"/no\">';</script>"
     "<style>a{}</style></head><body>"

@@ -72,6 +72,7 @@ def test_flatten_rejects_collisions(spark):
 
 
 def test_search_bounds_inclusive(spark):
+    # Messages and sender address made up for the test.
     rows = [(1, "report", "2024-03-15T00:00:00Z"), (2, "Report", "2024-03-15T00:00:01Z"),
             (3, None, "2024-02-01T00:00:00Z")]
     df = (spark.createDataFrame(rows, "message_id long, subject string, received_at string")
