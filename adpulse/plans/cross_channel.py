@@ -114,18 +114,21 @@ def filter_rows(df: DataFrame, equals: dict | None = None, not_equals: dict | No
 
 
 def unified(a: DataFrame, b: DataFrame) -> DataFrame:
+    """Both platforms conformed, summed to the twelve-key grain and appended."""
     return union_sources([sum_to_grain(conform(a, PLATFORM_A_MAPPING)),
                           sum_to_grain(conform(b, PLATFORM_B_MAPPING))])
 
 
 def report(a: DataFrame, b: DataFrame, line_of_business: str = "CORE",
            excluded_country: str = "US") -> DataFrame:
+    """The unified table for one line of business outside one country, with CTR as a percentage."""
     rows = filter_rows(unified(a, b), {"line_of_business": line_of_business},
                        {"country": excluded_country})
     return rows.withColumn("ctr_pct", ctr_percent("clicks", "impressions"))
 
 
 def spend_by_campaign(report_rows: DataFrame) -> DataFrame:
+    """Spend per day, country and campaign of report rows (summed across currencies)."""
     return (report_rows.groupBy("report_date", "country", "campaign_name")
             .agg(F.sum("net_spend").alias("spend")))
 
@@ -139,10 +142,12 @@ def _platforms(spark: SparkSession, root: str):
 
 
 def conform_platform_a(spark: SparkSession, root: str) -> DataFrame:
+    """The first platform's export in the shared schema, summed to the twelve-key grain."""
     return sum_to_grain(conform(read_table(spark, root, "platform_a_stats"), PLATFORM_A_MAPPING))
 
 
 def conform_platform_b(spark: SparkSession, root: str) -> DataFrame:
+    """The second platform's export in the shared schema (text ids and spend cast), summed to the grain."""
     return sum_to_grain(conform(read_table(spark, root, "platform_b_stats"), PLATFORM_B_MAPPING))
 
 
@@ -154,10 +159,12 @@ def cross_channel_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def cross_channel_spend(spark: SparkSession, root: str) -> DataFrame:
+    """Spend per day, country and campaign for the CORE line of business outside the US."""
     return spend_by_campaign(report(*_platforms(spark, root)))
 
 
 def cross_channel_weekly(spark: SparkSession, root: str) -> DataFrame:
+    """Weekly impressions, clicks, spend, CTR and CPM per country, platform and currency."""
     rows = unified(*_platforms(spark, root)).withColumn("week_start", week_start("report_date"))
     sums = (rows.groupBy("week_start", "country", "platform", "currency")
             .agg(F.sum("impressions").alias("impressions"), F.sum("clicks").alias("clicks"),

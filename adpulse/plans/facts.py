@@ -39,6 +39,7 @@ def funnel_violations(df: DataFrame, roles: MeasureRoles, keep: list[str]) -> Da
 
 
 def funnel_checks(spark: SparkSession, root: str) -> DataFrame:
+    """Raw fact rows whose funnel counts are impossible, with the broken rules named."""
     keep = ["report_date", "source", "campaign_name", "placement_name", "impressions", "clicks",
             "conversions", "video_starts", "video_25", "video_50", "video_75", "video_100",
             "loaded_at"]
@@ -121,10 +122,12 @@ def platform_value_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def measure_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Count, mean, deviation, extremes and exact quartiles of every measure column."""
     return describe_numeric(_facts(spark, root), list(CAMPAIGN_MEASURES))
 
 
 def measure_correlations(spark: SparkSession, root: str) -> DataFrame:
+    """Pearson correlation of every pair of measure columns, to two decimals."""
     return correlation_matrix(_facts(spark, root), list(CAMPAIGN_MEASURES))
 
 

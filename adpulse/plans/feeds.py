@@ -56,10 +56,12 @@ def load_lag(facts: DataFrame, late_days: int = LATE_DAYS) -> DataFrame:
 
 
 def restated_fact_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Restated keys per day and feed of the fact table, with the spend change they made."""
     return restatements(read_table(spark, root, "campaign_daily"))
 
 
 def feed_load_lag(spark: SparkSession, root: str) -> DataFrame:
+    """Load lag per feed of the fact table: median, 90th percentile, largest and late rows."""
     return load_lag(read_table(spark, root, "campaign_daily"))
 
 

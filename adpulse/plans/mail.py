@@ -75,6 +75,7 @@ def search_predicate(q: MessageQuery) -> Column:
 
 
 def search_messages(messages: DataFrame, q: MessageQuery) -> DataFrame:
+    """Messages the query selects."""
     return messages.filter(search_predicate(q))
 
 
@@ -148,20 +149,24 @@ def _messages(spark, root):
 
 
 def mail_folder_walk(spark: SparkSession, root: str) -> DataFrame:
+    """Inbox roots and all their descendants that hold mail, with depth and path."""
     walk = folder_walk(read_table(spark, root, "mail_folders"))
     return walk.filter(F.col("total_item_count") > 0)
 
 
 def message_search(spark: SparkSession, root: str) -> DataFrame:
+    """Agency report messages with attachments received in the example time range."""
     return search_messages(_messages(spark, root), REPORT_QUERY)
 
 
 def latest_messages(spark: SparkSession, root: str) -> DataFrame:
+    """The five newest messages the example search selects, across all folders."""
     top = latest(search_messages(_messages(spark, root), REPORT_QUERY), NEWEST)
     return top.select("rank", "message_id", "folder_id", "subject", "received_at")
 
 
 def attachment_matches(spark: SparkSession, root: str) -> DataFrame:
+    """Report CSV attachments of the messages the example search selects."""
     selected = search_messages(_messages(spark, root), REPORT_QUERY)
     found = matching_attachments(read_table(spark, root, "mail_attachments"), selected,
                                  REPORT_QUERY.attachment_name)
@@ -169,6 +174,7 @@ def attachment_matches(spark: SparkSession, root: str) -> DataFrame:
 
 
 def attachment_unique_names(spark: SparkSession, root: str) -> DataFrame:
+    """Every attachment with a file name unique within its folder."""
     msgs = _messages(spark, root).select("message_id", "folder_id",
                                          parse_utc_timestamp("received_at").alias("_ts"))
     att = read_table(spark, root, "mail_attachments").join(msgs, on="message_id", how="inner")
@@ -177,6 +183,7 @@ def attachment_unique_names(spark: SparkSession, root: str) -> DataFrame:
 
 
 def attachment_decode(spark: SparkSession, root: str) -> DataFrame:
+    """Every attachment's decoded bytes, their length and whether it matches the declared size."""
     att = read_table(spark, root, "mail_attachments")
     content = decode_base64("content_bytes")
     n = F.length(content).cast("long")
@@ -218,10 +225,12 @@ def _archive(spark: SparkSession, root: str) -> DataFrame:
 
 
 def move_matching_messages(spark: SparkSession, root: str) -> DataFrame:
+    """The message table with the searched messages moved to the Archive folder."""
     return move_to_folder(_messages(spark, root), search_predicate(REPORT_QUERY), _archive(spark, root))
 
 
 def purge_matching_messages(spark: SparkSession, root: str) -> DataFrame:
+    """The message table without the searched messages."""
     msgs = _messages(spark, root)
     return msgs.filter(~search_predicate(REPORT_QUERY))
 

@@ -30,14 +30,17 @@ def _pages(spark: SparkSession, root: str) -> DataFrame:
 
 
 def page_links(spark: SparkSession, root: str) -> DataFrame:
+    """Every link with an href on the stored pages, with its position and text."""
     return html_links(_pages(spark, root))
 
 
 def page_cards(spark: SparkSession, root: str) -> DataFrame:
+    """Every result card on the stored pages: title, link and image source."""
     return html_cards(_pages(spark, root))
 
 
 def title_slugs(spark: SparkSession, root: str) -> DataFrame:
+    """File-safe slug of every distinct card title."""
     titles = page_cards(spark, root).select("title").filter(F.col("title").isNotNull()).distinct()
     return titles.select("title", slugify(F.col("title"), SLUG_LENGTH).alias("slug"))
 
@@ -60,6 +63,7 @@ def run_image_manifest(spark: SparkSession, pages: DataFrame, out_root: str) ->
 
 
 def image_manifest(spark: SparkSession, root: str) -> DataFrame:
+    """Write the card manifest and inline images, and return the manifest rows with image bytes."""
     paths = run_image_manifest(spark, _pages(spark, root), new_run_dir(spark, "image_manifest"))
     return spark.read.parquet(paths["cards"])
 

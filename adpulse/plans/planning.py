@@ -165,21 +165,25 @@ def _inputs(spark: SparkSession, root: str) -> DataFrame:
 
 
 def dimension_grid_job(spark: SparkSession, root: str) -> DataFrame:
+    """Every combination of plan members with each member's raw weight."""
     grid = dimension_grid(_inputs(spark, root))
     return grid.select(*_names(), *[F.col(f"_{d}.weight").alias(f"{d}_weight") for d in GRID_DIMENSIONS])
 
 
 def normalized_weights(spark: SparkSession, root: str) -> DataFrame:
+    """Each plan member's weight as a share of its dimension's total."""
     rows = _inputs(spark, root).filter(F.col("dimension") != "score_metric")
     return normalize_weights(rows).select("dimension", "member", "weight", "share")
 
 
 def plan_weeks(spark: SparkSession, root: str) -> DataFrame:
+    """The plan grid once per planning week, with each week's start date."""
     grid = dimension_grid(_inputs(spark, root), weeks=PLAN_WEEKS, start=PLAN_START)
     return grid.select(*_names(), F.col("week").cast("int").alias("week"), "week_start")
 
 
 def budget_allocation(spark: SparkSession, root: str) -> DataFrame:
+    """The example budget spread over the weighted grid and equal weeks."""
     grid = dimension_grid(_inputs(spark, root), weeks=PLAN_WEEKS, start=PLAN_START)
     out = allocate_budget(grid, PLAN_BUDGET, PLAN_WEEKS)
     return out.withColumn("week", F.col("week").cast("int"))
@@ -187,6 +191,7 @@ def budget_allocation(spark: SparkSession, root: str) -> DataFrame:
 
 def perturbed_weights(spark: SparkSession, root: str, low: float = 0.8, high: float = 1.2,
                       seed: int = PLAN_SEED) -> DataFrame:
+    """Each plan weight times its own repeatable factor in [low, high)."""
     rows = _inputs(spark, root).filter(F.col("weight").isNotNull())
     f = factor(seed, "weight", low, high, F.col("dimension"), F.col("member"))
     return rows.select("dimension", "member", "weight", f.alias("factor")).withColumn(
@@ -226,10 +231,12 @@ def channel_mix(facts: DataFrame, inputs: DataFrame) -> DataFrame:
 
 
 def channel_mix_vs_plan(spark: SparkSession, root: str) -> DataFrame:
+    """Actual channel shares per country against the plan's channel mix."""
     return channel_mix(read_table(spark, root, "campaign_daily"), _inputs(spark, root))
 
 
 def score_panel(spark: SparkSession, root: str) -> DataFrame:
+    """The weekly brand-score panel per metric and country for the example plan."""
     return score_panel_table(_inputs(spark, root), PLAN_START, PLAN_WEEKS, PLAN_SEED)
 
 

@@ -51,10 +51,12 @@ def level_daily(rows: DataFrame, spec: QaSpec) -> DataFrame:
 
 
 def kpi_names(spec: QaSpec) -> list[str]:
+    """Names of the KPIs whose roles the spec binds."""
     return list(kpi_columns(spec.facts.roles))
 
 
 def level_rollups_with_kpis(rows: DataFrame, spec: QaSpec) -> DataFrame:
+    """Daily level sums with KPIs computed from the sums."""
     return level_daily(rows, spec).withColumns(kpi_columns(spec.facts.roles))
 
 
@@ -194,6 +196,7 @@ def freshness(rows: DataFrame, spec: QaSpec, as_of: dt.date) -> DataFrame:
 
 
 def profile(base: DataFrame, spec: QaSpec) -> DataFrame:
+    """Rows, first and last date and day span per profiled dimension value of the base."""
     return dimension_profile(base, list(spec.profile_dims), spec.facts.date_col)
 
 
@@ -221,11 +224,13 @@ def qa_daily_base(spark: SparkSession, root: str) -> DataFrame:
 
 
 def qa_freshness(spark: SparkSession, root: str) -> DataFrame:
+    """Feeds of the QA window labelled against as-of and against the freshest feed."""
     rows = windowed_facts(_facts(spark, root), CAMPAIGN_QA, CAMPAIGN_AS_OF)
     return freshness(rows, CAMPAIGN_QA, CAMPAIGN_AS_OF)
 
 
 def qa_level_rollups(spark: SparkSession, root: str) -> DataFrame:
+    """Daily sums and KPIs per QA level over the window."""
     rows = windowed_facts(_facts(spark, root), CAMPAIGN_QA, CAMPAIGN_AS_OF)
     return level_rollups_with_kpis(rows, CAMPAIGN_QA)
 
@@ -236,22 +241,27 @@ def _buckets(spark: SparkSession, root: str) -> DataFrame:
 
 
 def qa_variation(spark: SparkSession, root: str) -> DataFrame:
+    """Z-scores of every measure and KPI per level, interval, series and bucket."""
     return variation(_buckets(spark, root), CAMPAIGN_QA, CAMPAIGN_AS_OF)
 
 
 def qa_outliers(spark: SparkSession, root: str) -> DataFrame:
+    """The variation points beyond the threshold."""
     return outliers(qa_variation(spark, root))
 
 
 def qa_invalid_buckets(spark: SparkSession, root: str) -> DataFrame:
+    """Campaign days of the window that break a funnel rule."""
     return invalid_buckets(_buckets(spark, root), CAMPAIGN_QA, CAMPAIGN_AS_OF)
 
 
 def qa_dimension_profile(spark: SparkSession, root: str) -> DataFrame:
+    """How often each audience and objective value occurs in the daily base, and when."""
     return profile(daily_base(_facts(spark, root), CAMPAIGN_QA, CAMPAIGN_AS_OF), CAMPAIGN_QA)
 
 
 def qa_period_change(spark: SparkSession, root: str) -> DataFrame:
+    """Latest 1, 7 and 30 days against the days before, per level, series and metric."""
     rows = windowed_facts(_facts(spark, root), CAMPAIGN_QA, CAMPAIGN_AS_OF)
     return period_change(level_daily(rows, CAMPAIGN_QA), CAMPAIGN_QA)
 

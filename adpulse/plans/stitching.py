@@ -82,6 +82,7 @@ def region_of(market: Column, book: RuleBook) -> Column:
 
 
 def phase_clean(phase: Column, book: RuleBook) -> Column:
+    """A phase recoded through the rule book, then title-cased."""
     return title_case(recode(phase, book.mapping("phase_recode")))
 
 
@@ -114,6 +115,7 @@ def prepare_ad(ad: DataFrame, book: RuleBook) -> DataFrame:
 
 
 def finish_ad(prepared: DataFrame, book: RuleBook) -> DataFrame:
+    """The prepared ad feed with its region group, in output order and deduplicated."""
     return (prepared.withColumn("final_country", region_of(F.col("market"), book))
             .select(*CLEAN_AD_COLUMNS).distinct())
 
@@ -134,6 +136,7 @@ def prepare_web(web: DataFrame, rules: DataFrame, book: RuleBook) -> DataFrame:
 
 
 def finish_web(prepared: DataFrame, book: RuleBook) -> DataFrame:
+    """The prepared web feed with its region group, in output order and deduplicated."""
     return (prepared.withColumn("final_country", region_of(F.col("market"), book))
             .select(*CLEAN_WEB_COLUMNS).distinct())
 
@@ -188,16 +191,19 @@ def _inputs(spark: SparkSession, root: str):
 
 
 def clean_ad_performance(spark: SparkSession, root: str) -> DataFrame:
+    """The ad feed cleaned, summed to its grain and decoded."""
     _, book = _inputs(spark, root)
     return finish_ad(prepare_ad(read_table(spark, root, "ad_performance"), book), book)
 
 
 def clean_web_sessions(spark: SparkSession, root: str) -> DataFrame:
+    """The web feed cleaned, with its join keys."""
     rules, book = _inputs(spark, root)
     return finish_web(prepare_web(read_table(spark, root, "web_sessions"), rules, book), book)
 
 
 def country_code_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Country names whose supplied code disagrees with the looked-up code."""
     return country_audit(read_table(spark, root, "web_sessions"), read_table(spark, root, "mapping_rules"))
 
 
@@ -235,12 +241,14 @@ def campaign_stitch(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stitch_source_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Rows, ad budget and web sessions of the stitched table per source label and region."""
     return (_stitched(spark, root).groupBy("source", "final_country")
             .agg(F.count(F.lit(1)).alias("rows"), F.sum("budget").alias("budget"),
                  F.sum("sessions").alias("sessions")))
 
 
 def market_week_performance(spark: SparkSession, root: str) -> DataFrame:
+    """Weekly budget, revenue, sessions, turnover and ROAS per region group."""
     sums = (_stitched(spark, root).withColumn("week_start", week_start("report_date"))
             .groupBy("final_country", "week_start")
             .agg(F.sum("budget").alias("budget"), F.sum("revenue").alias("revenue"),
@@ -254,6 +262,7 @@ def _ad_names(spark: SparkSession, root: str) -> DataFrame:
 
 
 def creative_attributes(spark: SparkSession, root: str) -> DataFrame:
+    """Format and creative attributes decoded from every distinct ad name."""
     names = _ad_names(spark, root)
     return names.withColumns(creative_columns(F.col("ad_name"))).select(
         "ad_name", "ad_format_new", "static_video", "gender_new", "ad_orientation", "ad_duration",
@@ -261,6 +270,7 @@ def creative_attributes(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ad_name_tags(spark: SparkSession, root: str) -> DataFrame:
+    """Model and product type of every distinct ad name."""
     _, book = _inputs(spark, root)
     low = F.lower("ad_name")
     return _ad_names(spark, root).select(
@@ -270,6 +280,7 @@ def ad_name_tags(spark: SparkSession, root: str) -> DataFrame:
 
 
 def audience_tags(spark: SparkSession, root: str) -> DataFrame:
+    """Audience label of every distinct target group."""
     _, book = _inputs(spark, root)
     groups = (read_table(spark, root, "ad_performance").select("target_group")
               .filter(F.col("target_group").isNotNull()).distinct())
@@ -279,12 +290,14 @@ def audience_tags(spark: SparkSession, root: str) -> DataFrame:
 
 
 def week_labels(spark: SparkSession, root: str) -> DataFrame:
+    """Calendar-year and ISO-year week labels of every reporting date."""
     dates = read_table(spark, root, "ad_performance").select("report_date").distinct()
     return dates.select("report_date", week_label("report_date").alias("final_week"),
                         week_label("report_date", iso_year=True).alias("iso_week_label"))
 
 
 def phase_labels(spark: SparkSession, root: str) -> DataFrame:
+    """Cleaned label of every raw phase value."""
     _, book = _inputs(spark, root)
     phases = (read_table(spark, root, "ad_performance").select("phase")
               .filter(F.col("phase").isNotNull()).distinct())
@@ -292,6 +305,7 @@ def phase_labels(spark: SparkSession, root: str) -> DataFrame:
 
 
 def region_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Region group of every (recoded) market code."""
     _, book = _inputs(spark, root)
     markets = (read_table(spark, root, "ad_performance")
                .select(recode(F.col("market"), book.mapping("market_recode")).alias("market")).distinct())
@@ -309,6 +323,7 @@ def snapshot_feed(spark: SparkSession, root: str, store: str, refresh: bool = Fa
 
 
 def feed_snapshot(spark: SparkSession, root: str) -> DataFrame:
+    """The raw ad feed from a stored copy, built on first use and reused after."""
     store = f"{new_run_dir(spark, 'feed_snapshot')}/ad_performance"
     snapshot_feed(spark, root, store)
     return snapshot_feed(spark, root, store).select(*SNAPSHOT_COLUMNS)

@@ -130,11 +130,13 @@ def _source_path(spark: SparkSession, root: str) -> str:
 
 
 def streaming_daily_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Rows, spend, impressions and clicks per day and feed, kept current by a stream."""
     run = new_run_dir(spark, "streaming_daily_totals")
     return run_daily_totals(spark, _source_path(spark, root), f"{run}/table", f"{run}/checkpoint")
 
 
 def streaming_feed_freshness(spark: SparkSession, root: str) -> DataFrame:
+    """Per feed: delivered days, latest load, rows and largest lag, kept current by a stream."""
     run = new_run_dir(spark, "streaming_feed_freshness")
     return run_feed_freshness(spark, _source_path(spark, root), f"{run}/table", f"{run}/checkpoint")
 

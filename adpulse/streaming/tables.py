@@ -19,16 +19,19 @@ def _fs(spark: SparkSession, path: str):
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether the path exists on its file system."""
     _, p, fs = _fs(spark, path)
     return bool(fs.exists(p))
 
 
 def is_directory(spark: SparkSession, path: str) -> bool:
+    """Whether the path is an existing folder."""
     _, p, fs = _fs(spark, path)
     return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
 
 
 def finished_versions(spark: SparkSession, table: str) -> list[int]:
+    """Numbers of the kept table's finished versions, ascending."""
     jvm, base, fs = _fs(spark, table)
     if not fs.exists(base):
         return []
@@ -41,10 +44,12 @@ def finished_versions(spark: SparkSession, table: str) -> list[int]:
 
 
 def version_path(table: str, version: int) -> str:
+    """Folder of one version of a kept table."""
     return f"{table.rstrip('/')}/v={version:012d}"
 
 
 def read_latest(spark: SparkSession, table: str) -> DataFrame | None:
+    """The newest finished version of a kept table, or None."""
     versions = finished_versions(spark, table)
     if not versions:
         return None
@@ -62,6 +67,7 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
 
 
 def read_text(spark: SparkSession, path: str) -> str | None:
+    """A small text file's content, or None when it does not exist."""
     jvm, p, fs = _fs(spark, path)
     if not fs.exists(p):
         return None
@@ -79,6 +85,7 @@ def read_text(spark: SparkSession, path: str) -> str | None:
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """Names in a folder, sorted; empty when it does not exist."""
     _, p, fs = _fs(spark, folder)
     if not fs.exists(p):
         return []

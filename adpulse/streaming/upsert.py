@@ -59,6 +59,7 @@ def _commits(target: str) -> str:
 
 
 def last_commit(spark: SparkSession, target: str) -> dict | None:
+    """The newest commit record of an upsert target, or None."""
     names = [n for n in list_names(spark, _commits(target)) if n.endswith(".json")]
     if not names:
         return None
@@ -66,6 +67,7 @@ def last_commit(spark: SparkSession, target: str) -> dict | None:
 
 
 def read_target(spark: SparkSession, target: str) -> DataFrame | None:
+    """The kept rows of an upsert target, or None before its first commit."""
     if last_commit(spark, target) is None:
         return None
     return spark.read.parquet(f"{target.rstrip('/')}/data")
