@@ -74,3 +74,18 @@ def lookup_codes(df: DataFrame, col: str, lookup: DataFrame, out: str, key: str
 
 def rules_table(rules: DataFrame, rule_set: str) -> DataFrame:
     return rules.filter(F.col("rule_set") == rule_set).select("match_text", "label", "priority")
+
+
+def per_distinct_value(df: DataFrame, col: str, fn, out: str,
+                       max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """Add ``out = fn(col)``, evaluating ``fn`` once per distinct value of ``col``.
+
+    For a costly expression over a low-cardinality column: the distinct values
+    are computed with a partial aggregation, mapped, and attached back with a
+    null-safe join (broadcast after a size check).
+    """
+    values = df.select(F.col(col).alias("_pdv_key")).distinct()
+    mapping = values.select("_pdv_key", fn(F.col("_pdv_key")).alias("_pdv_value"))
+    joined = df.join(sized_broadcast(mapping, max_broadcast_rows),
+                     F.col(col).eqNullSafe(F.col("_pdv_key")), "left")
+    return joined.withColumn(out, F.col("_pdv_value")).drop("_pdv_key", "_pdv_value")

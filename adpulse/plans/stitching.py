@@ -20,7 +20,8 @@ from adpulse.functions.numeric import finite
 from adpulse.functions.text import (after_first, before_first, first_contained, lookup_exact,
                                     recode, strip_trailing, title_case)
 from adpulse.operators.aggregate import drop_incomplete
-from adpulse.operators.lookup import RuleBook, load_rule_book, lookup_codes, rules_table
+from adpulse.operators.lookup import (RuleBook, load_rule_book, lookup_codes, per_distinct_value,
+                                      rules_table)
 from adpulse.operators.timeseries import week_start
 from adpulse.session import new_run_dir
 from adpulse.sources.report import materialize, write_report
@@ -89,11 +90,14 @@ def phase_clean(phase: Column, book: RuleBook) -> Column:
 def prepare_ad(ad: DataFrame, book: RuleBook) -> DataFrame:
     """The ad feed cleaned, summed to its 11-key grain and decoded (before region and final dedup)."""
     doubles = {m for m, t in ad.dtypes if t == "double"}
+    # Title-casing is a regex and array walk: do it once per distinct phase, not per row.
+    ad = per_distinct_value(ad, "phase", lambda c: phase_clean(c, book), "_phase_clean")
     rows = ad.select(
-        *[c for c in ad.columns if c not in {"campaign_name", "market", "phase", "platform", *doubles}],
+        *[c for c in ad.columns
+          if c not in {"campaign_name", "market", "phase", "_phase_clean", "platform", *doubles}],
         strip_trailing("campaign_name", "_").alias("campaign_name"),
         recode(F.col("market"), book.mapping("market_recode")).alias("market"),
-        phase_clean(F.col("phase"), book).alias("phase"),
+        F.col("_phase_clean").alias("phase"),
         first_contained(F.col("platform"), book.ordered("platform"), "").alias("platform"),
         *[finite(d).alias(d) for d in doubles],
     )

@@ -73,3 +73,11 @@ def test_split_files_folders(spark, sf001):
     files, folders = split_files_folders(items)
     assert files.count() + folders.count() == items.count()
     assert folders.filter("download_url is not null").count() == 0
+
+
+def test_per_distinct_value_keeps_rows_and_nulls(spark):
+    from adpulse.functions.text import title_case
+    from adpulse.operators.lookup import per_distinct_value
+    df = spark.createDataFrame([(1, "eye_wear"), (2, "eye_wear"), (3, None), (4, "x-y 2a")], "id long, p string")
+    out = {r.id: r.t for r in per_distinct_value(df, "p", title_case, "t").collect()}
+    assert out == {1: "Eye_Wear", 2: "Eye_Wear", 3: None, 4: "X-Y 2A"}
