@@ -11,6 +11,7 @@ temporary folder, which is what tests use.
 from __future__ import annotations
 
 import datetime as _dt
+import hashlib
 import tempfile
 import uuid
 
@@ -83,3 +84,8 @@ def new_run_dir(spark: SparkSession, job: str, run_ts: _dt.datetime | None = Non
 def job_dir(spark: SparkSession, job: str) -> str:
     """A stable folder for state that later runs of ``job`` must find again."""
     return f"{ensure_checkpoint_dir(spark).rstrip('/')}/adpulse/{job}"
+
+
+def source_dir(spark: SparkSession, job: str, source: str) -> str:
+    """The stable folder of ``job`` for one ``source`` folder of input tables."""
+    return f"{job_dir(spark, job)}/{hashlib.sha256(source.rstrip('/').encode()).hexdigest()[:16]}"

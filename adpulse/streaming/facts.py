@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from adpulse.functions.numeric import finite
-from adpulse.session import new_run_dir
+from adpulse.session import source_dir
 from adpulse.sources.tables import CAMPAIGN_DAILY, check_schema, table_path
 from adpulse.streaming.tables import is_directory, read_latest, version_path, finished_versions
 
@@ -131,13 +131,13 @@ def _source_path(spark: SparkSession, root: str) -> str:
 
 def streaming_daily_totals(spark: SparkSession, root: str) -> DataFrame:
     """Rows, spend, impressions and clicks per day and feed, kept current by a stream."""
-    run = new_run_dir(spark, "streaming_daily_totals")
+    run = source_dir(spark, "streaming_daily_totals", root)
     return run_daily_totals(spark, _source_path(spark, root), f"{run}/table", f"{run}/checkpoint")
 
 
 def streaming_feed_freshness(spark: SparkSession, root: str) -> DataFrame:
     """Per feed: delivered days, latest load, rows and largest lag, kept current by a stream."""
-    run = new_run_dir(spark, "streaming_feed_freshness")
+    run = source_dir(spark, "streaming_feed_freshness", root)
     return run_feed_freshness(spark, _source_path(spark, root), f"{run}/table", f"{run}/checkpoint")
 
 

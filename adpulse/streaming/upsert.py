@@ -1,46 +1,48 @@
 """Keeping the latest loaded version of every daily fact row (an upsert).
 
-The target is partitioned by date. A run reads only source rows loaded after
-the last committed load (the filter reaches the scan), reads only the target
-partitions of the dates those rows touch (dynamic partition pruning through
-a semi join), picks one winner per natural key with a partial-aggregating
-``max_by`` and overwrites just those partitions. The merged rows are staged
-first, because Spark may not overwrite a path it is reading.
-
-A run commits by writing a small marker holding the new high-water mark, after
-the data. A run stopped before its marker is simply repeated: merging the same
-rows into partitions that already hold their winners gives the same winners,
-so nothing is lost or doubled.
+The target keeps each date's rows in the version folder of the run that last
+touched the date. A run reads only source files that no earlier run has
+committed, merges their rows with the stored rows of the same dates, and picks
+one winner per natural key with a partial-aggregating ``max_by``. It writes
+these dates to a version folder of its own, so stored rows are never overwritten.
+
+A run commits by writing a small record, after the data, of which version holds
+each date and which files are in. A run stopped before that leaves the target as
+it was; the next one merges the same files again, so nothing is lost or doubled,
+also when rows arrive late or out of order.
 """
 
 from __future__ import annotations
 
-import datetime as dt
 import json
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adpulse.session import new_run_dir
+from adpulse.session import source_dir
 from adpulse.sources.tables import CAMPAIGN_DAILY, read_table
 from adpulse.spec import CAMPAIGN_FACTS
-from adpulse.streaming.tables import list_names, path_exists, read_text, write_text
+from adpulse.streaming.tables import list_names, read_text, write_text
 
 NATURAL_KEY = [CAMPAIGN_FACTS.date_col, *CAMPAIGN_FACTS.dimensions]
+COLUMNS = [*NATURAL_KEY, "net_spend", "impressions", "clicks", "conversions", "revenue", "video_views", "video_starts",
+           "video_25", "video_50", "video_75", "video_100", "gross_spend", "engagements", "loaded_at"]
+NULL_DATE = "__HIVE_DEFAULT_PARTITION__"  # Spark's folder name for a null partition value
 PRIORITY = ["loaded_at", "net_spend", "clicks", "impressions"]
 
 
 def _rank_value(df: DataFrame, c: str):
     col = F.col(c)
     if dict(df.dtypes)[c] in ("double", "float"):
-        col = F.when(F.isnan(col), F.lit(None)).otherwise(col)
+        kind = F.when(col.isNull(), 0).when(F.isnan(col), 1).otherwise(2)
+        return F.struct(kind, F.when(~F.isnan(col), col))
     return col
 
 
 def latest_versions(rows: DataFrame, key: list[str] = NATURAL_KEY, priority: list[str] = PRIORITY) -> DataFrame:
     """One row per key: the greatest by ``priority``, then by every other column in table order.
 
-    Null and NaN rank lowest everywhere, so the winner never depends on the
+    Null ranks lowest and NaN next everywhere, so the winner never depends on the
     order or batching of the input.
 
     ``max_by`` aggregates partially before the shuffle, so a key with many
@@ -66,67 +68,66 @@ def last_commit(spark: SparkSession, target: str) -> dict | None:
     return json.loads(read_text(spark, f"{_commits(target)}/{names[-1]}"))
 
 
-def read_target(spark: SparkSession, target: str) -> DataFrame | None:
+def _stored(spark: SparkSession, target: str, dates: dict[str, int], date_col: str) -> DataFrame:
+    """The rows of the given dates, each from the version that holds it."""
+    data = f"{target.rstrip('/')}/data"
+    paths = [f"{data}/version={version}/{date_col}={date}" for date, version in dates.items()]
+    rows = spark.read.option("basePath", data).parquet(*paths).drop("version")
+    return rows.withColumn(date_col, F.col(date_col).cast("date"))
+
+
+def read_target(spark: SparkSession, target: str, date_col: str = CAMPAIGN_FACTS.date_col) -> DataFrame | None:
     """The kept rows of an upsert target, or None before its first commit."""
-    if last_commit(spark, target) is None:
-        return None
-    return spark.read.parquet(f"{target.rstrip('/')}/data")
+    commit = last_commit(spark, target)
+    return _stored(spark, target, commit["dates"], date_col) if commit and commit["dates"] else None
 
 
 def upsert_latest(spark: SparkSession, updates: DataFrame, target: str, incremental: bool = True,
-                  loaded_col: str = "loaded_at", date_col: str = CAMPAIGN_FACTS.date_col,
-                  rows_per_file: int = 1_000_000) -> dict:
+                  date_col: str = CAMPAIGN_FACTS.date_col, rows_per_file: int = 1_000_000) -> dict:
     """Merge ``updates`` into the target, keeping the latest version per natural key.
 
-    With ``incremental`` only rows loaded after the last committed load are
-    read; otherwise every given row is merged (any order, any batching gives
-    the same table). Returns the commit record. Each date is written by as
-    many tasks as its share of the new rows needs at about ``rows_per_file``
-    rows per file (rows spread by a hash of their key), so one busy day does
-    not fall to a single task and small loads do not scatter tiny files.
+    With ``incremental`` only rows of files that no earlier run committed are
+    read, whenever they were loaded; files are taken never to change. Otherwise,
+    and for rows that come from no file, every given row is merged. Any order and
+    any batching gives the same table. Returns the commit record. Each date is
+    written by as many tasks as its share of the new rows needs at about
+    ``rows_per_file`` rows per file (rows spread by a hash of their key), so one
+    busy day does not fall to a single task and small loads do not scatter tiny files.
     """
-    commit = last_commit(spark, target)
-    seq = (commit["seq"] + 1) if commit else 0
-    watermark = commit.get("watermark") if commit else None
+    commit = last_commit(spark, target) or {"seq": -1, "dates": {}, "files": []}
+    files = updates.inputFiles()
     new = updates
-    if incremental and watermark is not None:
-        new = new.filter(F.col(loaded_col) > F.lit(watermark).cast("timestamp_ntz"))
-    top = new.agg(F.max(loaded_col).alias("m"), F.count(F.lit(1)).alias("n"),
-                  F.approx_count_distinct(date_col).alias("d")).collect()[0]
-    if top["n"] == 0:
-        return commit or {"seq": -1, "watermark": None}
-    data = f"{target.rstrip('/')}/data"
-    if commit is not None and path_exists(spark, data):
-        existing = spark.read.parquet(data).select(*updates.columns)
-        touched = new.select(date_col).distinct()
-        existing = existing.join(touched, on=date_col, how="left_semi")
-        staged = f"{target.rstrip('/')}/_staging/{seq:012d}"
-        latest_versions(existing.unionByName(new)).write.mode("overwrite").parquet(staged)
-        winners = spark.read.parquet(staged)
-    else:
-        # First load: nothing to read back from the target, so no staging copy is needed.
-        winners = latest_versions(new)
-    files_per_date = max(1, min(10_000, -(-top["n"] // (max(1, top["d"]) * rows_per_file))))
-    spread = F.pmod(F.xxhash64(*NATURAL_KEY), F.lit(files_per_date))
-    (winners.repartition(date_col, spread).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy(date_col).parquet(data))
-    new_wm = top["m"]
-    if watermark is not None and new_wm is not None:
-        new_wm = max(new_wm, dt.datetime.fromisoformat(watermark))
-    record = {"seq": seq, "watermark": new_wm.isoformat() if new_wm is not None else watermark,
-              "rows_read": int(top["n"])}
+    if incremental and files:
+        unread = sorted(set(files) - set(commit["files"]))
+        if not unread:
+            return commit
+        if len(unread) < len(files):
+            new = updates.filter(F.input_file_name().isin(unread))
+    dates = {str(r[0]) if r[0] is not None else NULL_DATE: r["n"]
+             for r in new.groupBy(date_col).agg(F.count(F.lit(1)).alias("n")).collect()}
+    seq = commit["seq"] + 1
+    version = f"{target.rstrip('/')}/data/version={seq}"
+    if dates:
+        held = {d: v for d, v in commit["dates"].items() if d in dates}
+        merged = new.unionByName(_stored(spark, target, held, date_col).select(*updates.columns)) if held else new
+        files_per_date = max(1, min(10_000, -(-sum(dates.values()) // (len(dates) * rows_per_file))))
+        spread = F.pmod(F.xxhash64(*NATURAL_KEY), F.lit(files_per_date))
+        # Overwrites only what a run stopped before its commit has left.
+        (latest_versions(merged).repartition(date_col, spread).write.mode("overwrite")
+         .partitionBy(date_col).parquet(version))
+    record = {"seq": seq, "dates": commit["dates"] | dict.fromkeys(dates, seq),
+              "files": sorted({*commit["files"], *files}), "rows_read": sum(dates.values())}
     write_text(spark, f"{_commits(target)}/{seq:012d}.json", json.dumps(record))
     return record
 
 
 def daily_facts_latest(spark: SparkSession, root: str) -> DataFrame:
-    """Upsert the whole fact table into a fresh target and return the kept rows."""
-    target = f"{new_run_dir(spark, 'daily_facts_latest')}/target"
-    upsert_latest(spark, read_table(spark, root, "campaign_daily"), target)
+    """Merge what is new in the fact table into its target, which later runs find again, and return the kept rows."""
+    facts = read_table(spark, root, "campaign_daily")
+    target = f"{source_dir(spark, 'daily_facts_latest', root)}/target"
+    upsert_latest(spark, facts, target)
     out = read_target(spark, target)
-    if out is None:
-        return spark.createDataFrame([], CAMPAIGN_DAILY).select(*[f.name for f in CAMPAIGN_DAILY.fields])
-    return out.select(*NATURAL_KEY, *[c for c in CAMPAIGN_DAILY.fieldNames() if c not in NATURAL_KEY])
+    return (spark.createDataFrame([], CAMPAIGN_DAILY) if out is None else out).select(*COLUMNS)
 
 
 # --------------------------------------------------------------------------
@@ -135,18 +136,18 @@ def daily_facts_latest(spark: SparkSession, root: str) -> DataFrame:
 
 DAILY_FACTS_LATEST_SQL = """
 SELECT report_date, source, country, channel, platform, campaign_name, placement_name, audience, objective,
-  net_spend, gross_spend, impressions, clicks, engagements, video_views, video_starts, video_25, video_50,
-  video_75, video_100, conversions, revenue, loaded_at
+  net_spend, impressions, clicks, conversions, revenue, video_views, video_starts, video_25, video_50,
+  video_75, video_100, gross_spend, engagements, loaded_at
 FROM (
   SELECT *, row_number() OVER (
     PARTITION BY report_date, source, country, channel, platform, campaign_name, placement_name, audience, objective
-    ORDER BY loaded_at DESC NULLS LAST, CASE WHEN isnan(net_spend) THEN NULL ELSE net_spend END DESC NULLS LAST,
+    ORDER BY loaded_at DESC NULLS LAST, CASE WHEN isnan(net_spend) THEN NULL ELSE net_spend END DESC NULLS LAST, net_spend IS NULL,
              clicks DESC NULLS LAST, impressions DESC NULLS LAST,
-             CASE WHEN isnan(gross_spend) THEN NULL ELSE gross_spend END DESC NULLS LAST,
+             CASE WHEN isnan(gross_spend) THEN NULL ELSE gross_spend END DESC NULLS LAST, gross_spend IS NULL,
              engagements DESC NULLS LAST, video_views DESC NULLS LAST, video_starts DESC NULLS LAST,
              video_25 DESC NULLS LAST, video_50 DESC NULLS LAST, video_75 DESC NULLS LAST,
              video_100 DESC NULLS LAST, conversions DESC NULLS LAST,
-             CASE WHEN isnan(revenue) THEN NULL ELSE revenue END DESC NULLS LAST) AS rn
+             CASE WHEN isnan(revenue) THEN NULL ELSE revenue END DESC NULLS LAST, revenue IS NULL) AS rn
   FROM campaign_daily)
 WHERE rn = 1
 """

@@ -71,27 +71,39 @@ def test_upsert_batches_order_and_crash(spark, sf0001, scratch, monkeypatch):
         up.upsert_latest(spark, part, t1, incremental=False)
     got = up.read_target(spark, t1).select(*facts.columns)
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
-    # Incremental runs over a growing table read only newer loads; a crash before
-    # the commit marker is repeated without loss or duplication.
+    # Incremental runs over a growing folder read only new files, also those whose rows were loaded earlier;
+    # a run stopped before its commit is repeated without loss or duplication.
     cut = facts.agg(F.expr("percentile_approx(loaded_at, 0.5)")).collect()[0][0]
-    t2 = f"{scratch}/t2"
-    up.upsert_latest(spark, facts.filter(F.col("loaded_at") <= F.lit(cut)), t2)
+    source, t2 = f"{scratch}/source", f"{scratch}/t2"
+    late = F.col("loaded_at") <= F.lit(cut)
+    facts.filter(~late).write.parquet(source)
+    up.upsert_latest(spark, spark.read.parquet(source), t2)
+    before = up.read_target(spark, t2).count()
+    facts.filter(late).write.mode("append").parquet(source)
     real_write = up.write_text
 
     def failing(*args, **kwargs):
         raise RuntimeError("stopped before commit")
     monkeypatch.setattr(up, "write_text", failing)
     with pytest.raises(RuntimeError):
-        up.upsert_latest(spark, facts, t2)
+        up.upsert_latest(spark, spark.read.parquet(source), t2)
     monkeypatch.setattr(up, "write_text", real_write)
-    rec = up.upsert_latest(spark, facts, t2)
-    assert rec["rows_read"] == facts.filter(F.col("loaded_at") > F.lit(cut)).count()
-    again = up.upsert_latest(spark, facts, t2)
+    assert up.read_target(spark, t2).count() == before
+    rec = up.upsert_latest(spark, spark.read.parquet(source), t2)
+    assert rec["rows_read"] == facts.filter(late).count()
+    again = up.upsert_latest(spark, spark.read.parquet(source), t2)
     assert again["seq"] == rec["seq"]
     got2 = up.read_target(spark, t2).select(*facts.columns)
     assert got2.exceptAll(want).count() == 0 and want.exceptAll(got2).count() == 0
 
 
+def test_jobs_with_stored_state_run_twice(spark, sf0001):
+    """A second run finds the first one's state and returns the same rows."""
+    for job in (up.daily_facts_latest, sf.streaming_daily_totals, sf.streaming_feed_freshness):
+        first, second = job(spark, sf0001), job(spark, sf0001)
+        assert first.count() > 0 and first.exceptAll(second).count() == 0 and second.exceptAll(first).count() == 0
+
+
 def test_older_row_changes_nothing(spark, scratch):
     schema = "report_date date, source string, country string, channel string, platform string, " \
              "campaign_name string, placement_name string, audience string, objective string, " \
