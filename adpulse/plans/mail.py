@@ -213,7 +213,9 @@ def harvest_attachments(spark: SparkSession, root: str) -> DataFrame:
     table = f"{run}/attachments"
     out.write.parquet(table)
     stored = spark.read.parquet(table)
-    write_binary_files(stored, f"{run}/files", "file_name", "content").write.format("noop").mode(
+    # A numbered name can equal another attachment's own name, so the id leads each stored name.
+    files = stored.select(F.concat_ws("_", F.col("attachment_id").cast("string"), "file_name").alias("stored_name"), "content")
+    write_binary_files(files, f"{run}/files", "stored_name", "content").write.format("noop").mode(
         "overwrite").save()
     return stored
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -48,7 +50,8 @@ def title_slugs(spark: SparkSession, root: str) -> DataFrame:
 def run_image_manifest(spark: SparkSession, pages: DataFrame, out_root: str) -> dict[str, str]:
     """Write the manifest (CSV with quoting) and every inline image as its own file."""
     table = manifest(html_cards(pages))
-    stored_path = f"{out_root.rstrip('/')}/_cards"
+    run = f"{out_root.rstrip('/')}/_cards/{uuid.uuid4().hex}"
+    stored_path = f"{run}/cards"
     table.write.parquet(stored_path)
     stored = spark.read.parquet(stored_path)
     paths = write_report({"manifest": stored.drop("image")}, out_root, prefix="image_manifest", fmt="csv")
@@ -56,7 +59,7 @@ def run_image_manifest(spark: SparkSession, pages: DataFrame, out_root: str) ->
     files = stored.filter(F.col("image").isNotNull()).select(
         F.concat_ws("_", F.col("page_id").cast("string"), F.col("card_index").cast("string"),
                     F.coalesce(F.col("file_name"), F.lit("untitled.png"))).alias("_name"), "image")
-    write_binary_files(files, f"{out_root.rstrip('/')}/images", "_name", "image").write.format(
+    write_binary_files(files, f"{run}/images", "_name", "image").write.format(
         "noop").mode("overwrite").save()
     paths["cards"] = stored_path
     return paths

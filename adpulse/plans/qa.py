@@ -10,6 +10,7 @@ and an executor lost late in the run only costs its own branch.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -276,7 +277,8 @@ def run_qa_report(spark: SparkSession, facts: DataFrame, spec: QaSpec, as_of: dt
     outliers are read from the written variation table.
     """
     root = out_root.rstrip("/")
-    base_path, levels_path, buckets_path = f"{root}/_base", f"{root}/_levels", f"{root}/_buckets"
+    steps = f"{root}/_steps/{uuid.uuid4().hex}"
+    base_path, levels_path, buckets_path = f"{steps}/base", f"{steps}/levels", f"{steps}/buckets"
     daily_base(facts, spec, as_of).write.parquet(base_path)
     base = spark.read.parquet(base_path)
     level_daily(base, spec).write.parquet(levels_path)

@@ -10,6 +10,8 @@ repeat across matching ad rows.
 
 from __future__ import annotations
 
+import uuid
+
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -23,7 +25,7 @@ from adpulse.operators.aggregate import drop_incomplete
 from adpulse.operators.lookup import (RuleBook, load_rule_book, lookup_codes, per_distinct_value,
                                       rules_table)
 from adpulse.operators.timeseries import week_start
-from adpulse.session import new_run_dir
+from adpulse.session import new_run_dir, source_dir
 from adpulse.sources.report import materialize, write_report
 from adpulse.sources.tables import read_table
 
@@ -226,7 +228,7 @@ def run_campaign_stitch(spark: SparkSession, ad: DataFrame, web: DataFrame, rule
     outputs do not clean and sum the raw feeds three times.
     """
     book = load_rule_book(rules, RULE_SETS)
-    root = out_root.rstrip("/")
+    root = f"{out_root.rstrip('/')}/_feeds/{uuid.uuid4().hex}"
     prepare_ad(ad, book).write.parquet(f"{root}/_ad")
     prepare_web(web, rules, book).write.parquet(f"{root}/_web")
     ad_p, web_p = spark.read.parquet(f"{root}/_ad"), spark.read.parquet(f"{root}/_web")
@@ -326,11 +328,10 @@ def snapshot_feed(spark: SparkSession, root: str, store: str, refresh: bool = Fa
     return materialize(spark, lambda: read_table(spark, root, "ad_performance"), store, refresh)
 
 
-def feed_snapshot(spark: SparkSession, root: str) -> DataFrame:
-    """The raw ad feed from a stored copy, built on first use and reused after."""
-    store = f"{new_run_dir(spark, 'feed_snapshot')}/ad_performance"
-    snapshot_feed(spark, root, store)
-    return snapshot_feed(spark, root, store).select(*SNAPSHOT_COLUMNS)
+def feed_snapshot(spark: SparkSession, root: str, refresh: bool = False) -> DataFrame:
+    """The raw ad feed from a stored copy, built on first use or on refresh and reused by later runs."""
+    store = f"{source_dir(spark, 'feed_snapshot', root)}/ad_performance"
+    return snapshot_feed(spark, root, store, refresh).select(*SNAPSHOT_COLUMNS)
 
 
 # --------------------------------------------------------------------------
