@@ -70,7 +70,7 @@ class Lattice:
                     key = hashes[:, end] - hashes[:, end - size] * powers[size - 1]
                     at = np.minimum(np.searchsorted(keys, key), len(keys) - 1)
                     ways.append(np.where(keys[at] == key, self.values[size][at] + reached[end - size], -np.inf))
-            best = np.max(ways, axis=0)
+            best = np.maximum(np.max(ways, axis=0), -1e300)  # finite where no way leads
             reached[end] = best + np.log10(np.sum(np.power(10.0, np.array(ways) - best), axis=0))
         return reached[-1]
 
