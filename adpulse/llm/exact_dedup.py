@@ -19,6 +19,7 @@ from adpulse.session import new_run_dir
 
 STATE_STORE = {
     "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",  # else each small store reserves megabytes
     "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
     "spark.sql.streaming.stateStore.rocksdb.maxMemoryUsageMB": "256",
 }
@@ -80,8 +81,9 @@ def exact_duplicates(docs: DataFrame, digest: Callable[[Column], Column] = sha25
     shared = groups.where("group_size > 1")
     first = (rows.join(shared, "digest").where("doc_id <=> first.doc_id and stored_in <=> first.stored_in")
              .groupBy("digest").agg(F.min("text").alias("first_text")))
-    compared = rows.join(first, "digest", "left").where("first_text is not null and text != first_text")
-    other = stage(compared.select("doc_id", "digest", "text"), "exact-dedup")
+    # With the same columns as above, this join reads the texts that are already shuffled.
+    compared = rows.join(first, "digest").where("text != first_text")
+    other = stage(compared.select("doc_id", "stored_in", "digest", "text"), "exact-dedup")
     members = spark.read.schema("doc_id long, stored_in string, digest string").parquet(f"{folder}/digests")
     result = members.join(groups, "digest").select(
         "doc_id", F.col("first.doc_id").alias("keep_id"), "group_size", F.col("digest").alias("text_sha256"))
