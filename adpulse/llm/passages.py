@@ -173,7 +173,8 @@ def remove_repeats(docs: DataFrame, size: int = 200, anchor: int = 100, replace:
     # Surroundings that occur twice repeat as a whole; the others are compared with those of the same anchor.
     whole = surroundings.where("n > 1").select("anchor", "around", F.lit(-reach).alias("start"), F.lit(size).alias("stop"))
     wanted = surroundings.where("kinds > 1").groupBy("at.row_key").agg(F.collect_list(F.struct("anchor", "around", "at.place")).alias("places"))
-    texts = keyed.select("row_key", "text").join(wanted, "row_key").select("text", "places").mapInArrow(fetch, AROUND)
+    # With all columns kept, this join and the last one read the same shuffled texts.
+    texts = keyed.join(wanted, "row_key").mapInArrow(fetch, AROUND)
     compared = texts.repartition("anchor").sortWithinPartitions("anchor", "after").mapInArrow(compare, COVERS)
     covers = whole.union(compared).groupBy("anchor", "around").agg(F.min("start").alias("start"), F.max("stop").alias("stop"))
     spans = places.join(covers, ["anchor", "around"]).groupBy("row_key").agg(
