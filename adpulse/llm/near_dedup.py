@@ -5,7 +5,8 @@ posted under its (coordinate, value) pairs. Two documents that agree in at least
 ``matches`` of the coordinates must share one of the first pairs of each, if
 pairs are ordered from rare to common; so the common pairs, whose lists are
 long, are skipped. Documents that share a remaining pair meet around the
-smallest of them, where their full sets are compared.
+smallest of them. There their agreements are counted, and the full sets of those
+with enough are compared.
 """
 
 from __future__ import annotations
@@ -98,6 +99,16 @@ def meeting_points(sets: DataFrame) -> DataFrame:
     return kept.join(centers, pair).select("center", "doc_id").distinct()
 
 
+def agreeing(table: pa.Table) -> pa.Table:
+    """The documents of a group that agree with another one in ``MATCHES`` coordinates."""
+    flat = table["signature"].combine_chunks().flatten().to_numpy().reshape(-1, COORDINATES)
+    partners = np.zeros(len(flat), np.int64)
+    for start in range(0, len(flat), 64):
+        same = (flat[start:start + 64, None] == flat).sum(axis=2)
+        partners[start:start + 64] = (same >= MATCHES).sum(axis=1)
+    return table.drop_columns("signature").filter(pa.array(partners > 1))  # each agrees with itself
+
+
 def similar(sets: list[np.ndarray], percent: int) -> np.ndarray:
     """Which of the sets have a Jaccard similarity of at least ``percent``, as a square matrix."""
     sizes = np.array([len(s) for s in sets])
@@ -137,7 +148,9 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")
     blocks = groups.join(sizes, "center").select("center", "doc_id", own.alias("own"), other)
     blocks = blocks.select("center", "doc_id", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
-    members = blocks.join(classes.select("doc_id", "set_key"), "doc_id")
+    keys = ["center", "low", "high"]
+    posted = blocks.join(classes, "doc_id").select(*keys, "doc_id", "set_key", "signature")
+    members = stage(posted.groupBy(keys).applyInArrow(agreeing, "center long, low int, high int, doc_id long, set_key binary"), "near-dedup")
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary").alias("text"))
 
     def link(table: pa.Table) -> pa.Table:
@@ -153,7 +166,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
             before, least = least, np.where(linked, least, np.iinfo(np.int64).max).min(axis=1)
         return pa.table({"a": ids[least < ids], "b": least[least < ids]})
 
-    links = members.join(texts, "doc_id").groupBy("center", "low", "high").applyInArrow(link, "a long, b long")
+    links = members.join(texts, "doc_id").groupBy(keys).applyInArrow(link, "a long, b long")
     components = connected_components(links)
     named = classes.join(components, classes["doc_id"] == components["node"], "left").select(
         "set_key", F.coalesce("component", "doc_id").alias("component_id"))
