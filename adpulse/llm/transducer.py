@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adpulse.llm.encoder import ByteBpe, encode_texts, shared_bpe
+from adpulse.llm.staging import stage
 from adpulse.session import new_run_dir
 
 ENCODED = "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string"
@@ -94,16 +95,23 @@ def look_up(arcs: np.ndarray, words: pa.Array) -> np.ndarray:
 
 
 def frequent_words(docs: DataFrame, limit: int) -> list[str]:
-    """The ``limit`` most frequent space-separated words of all texts, ties in text order."""
+    """The most frequent space-separated words of all texts: ``limit`` or, as ties stay together, fewer."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = pc.value_counts(pc.split_pattern(pc.drop_null(batch["text"]), " ").flatten())
             yield pa.RecordBatch.from_arrays([found.field("values"), found.field("counts")], names=["word", "n"])
 
-    words = docs.select("text").mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    top = words.where("word != ''").orderBy(F.desc("n"), "word").limit(limit)
-    return [r.word for r in top.select("word").collect()]
+    words = docs.select("text").mapInArrow(count, "word string, n long").where("word != ''").groupBy("word").agg(F.sum("n").alias("n"))
+    words = stage(words, "bpe-lexicon")
+    # How often words come takes few values, so only these and the chosen words reach the driver.
+    least, chosen = None, 0
+    for row in words.groupBy("n").agg(F.count("*").alias("words")).orderBy(F.desc("n")).toLocalIterator():
+        chosen += row.words
+        if chosen > limit:
+            break
+        least = row.n
+    return [] if least is None else [r.word for r in words.where(F.col("n") >= least).select("word").collect()]
 
 
 def compile_lexicon(bpe: ByteBpe, words: list[str]) -> dict[str, np.ndarray]:
