@@ -38,6 +38,19 @@ def grams(text: str) -> np.ndarray:
     return np.concatenate([points[points > 0], pairs[pairs > 0] | np.uint64(1 << 63), triples[points[1:-1] > 0]])
 
 
+def count_grams(texts: list[str], letters: int = 1_000_000) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct n-grams of all texts and their counts, taking about ``letters`` characters at a time."""
+    parts, waiting, size = [], [], 0
+    for i, text in enumerate(texts):
+        waiting.append(text)
+        size += len(text)
+        if size >= letters or i == len(texts) - 1:
+            parts.append(np.unique(grams(" ".join(waiting)), return_counts=True))
+            waiting, size = [], 0
+    found, where = np.unique(np.concatenate([p[0] for p in parts]), return_inverse=True)
+    return found, np.bincount(where, np.concatenate([p[1] for p in parts])).astype(np.int64)
+
+
 def profiles(labelled: DataFrame, size: int = PROFILE) -> dict[str, np.ndarray]:
     """The ``size`` most frequent n-grams of each language in ``labelled`` (text, lang), by rank."""
 
@@ -47,7 +60,7 @@ def profiles(labelled: DataFrame, size: int = PROFILE) -> dict[str, np.ndarray]:
             for text, lang in zip(batch["text"].to_pylist(), batch["lang"].to_pylist(), strict=True):
                 by_lang.setdefault(lang, []).append(text)
             for lang, texts in by_lang.items():
-                found, n = np.unique(grams(" ".join(texts)), return_counts=True)
+                found, n = count_grams(texts)
                 yield pa.RecordBatch.from_arrays([pa.array([lang] * len(found), pa.string()), pa.array(found.view(np.int64)), pa.array(n)],
                                                  names=["lang", "gram", "n"])
 
