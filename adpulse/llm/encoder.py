@@ -24,7 +24,7 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 # Unicode's White_Space characters, which \s stands for in the pattern.
 SPACES = "".join(map(chr, [*range(9, 14), 32, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]))
 PART = re.compile(f"[{SPACES}]*[^{SPACES}]+|[{SPACES}]+")
-SLICE_BYTES = 32 << 20
+SLICE_BYTES = 16 << 20
 
 
 def byte_alphabet() -> dict[str, int]:
