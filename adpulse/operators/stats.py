@@ -2,18 +2,17 @@
 
 Quantiles are exact by default, found by selection rather than by sorting:
 
-1. one aggregation pass gives each group's count and approximate quantiles
-   just below and above every wanted rank (the sketch's rank error is at most
-   ``n / accuracy``), bracketing the two order statistics around
-   ``1 + p(n - 1)``;
-2. one pass counts the values below each bracket and keeps only the values
-   inside it (a few per ten thousand);
-3. a small window ranks the kept values, and the two order statistics are
-   interpolated.
-
-The brackets are checked; if one ever misses, the values are numbered in
-full with :func:`number_rows` instead. ``exact=False`` returns the sketch's
-values directly.
+1. one aggregation gives each group's count and approximate quantiles just
+   below and above every wanted rank (the sketch's rank error is at most
+   ``n / accuracy``);
+2. one aggregation counts the rows per distinct value between those bounds,
+   and all rows below them as one, so tied values are a single row;
+3. running counts over the value-ordered partitions give the ranks, and the
+   order statistics around ``1 + p(n - 1)`` are interpolated.
+
+A group's values may span many partitions, so no task holds all of them. If
+the bounds ever miss a rank, every distinct value is counted instead.
+``exact=False`` returns the sketch's values directly.
 """
 
 from __future__ import annotations
@@ -23,7 +22,7 @@ from pyspark.sql import functions as F
 
 from adpulse.functions.numeric import finite
 from adpulse.operators.lookup import sized_broadcast
-from adpulse.operators.ranking import number_rows
+from adpulse.session import ensure_checkpoint_dir
 
 QUARTILES = (0.25, 0.5, 0.75)
 
@@ -34,79 +33,64 @@ def _long_values(df: DataFrame, cols: list[str]) -> DataFrame:
             .filter(F.col("value").isNotNull()))
 
 
-def _quantiles_by_rank(long: DataFrame, probs, group: str, value: str) -> DataFrame:
-    numbered = number_rows(long, [group], [F.col(value).asc()], out="_rn")
-    n = long.groupBy(group).agg(F.count(F.lit(1)).alias("_cnt"))
+def _positions(counts: DataFrame, probs, group: str) -> DataFrame:
+    """Ranks (``_r``) to read and their weights (``_w``) per group and probability; ``_n`` is the group's size."""
     picks = []
     for p in probs:
-        pos = F.lit(1.0) + F.lit(p) * (F.col("_cnt") - 1)
-        lo = F.floor(pos).cast("long")
+        pos = F.lit(1.0) + F.lit(p) * (F.col("_n") - 1)
         frac = pos - F.floor(pos)
-        picks.append(F.struct(F.lit(p).alias("p"), lo.alias("_rn"), (F.lit(1.0) - frac).alias("w")))
-        picks.append(F.struct(F.lit(p).alias("p"), (lo + 1).alias("_rn"), frac.alias("w")))
-    positions = (n.select(group, F.explode(F.array(*picks)).alias("_x"))
-                 .select(group, "_x.p", "_x._rn", "_x.w").filter(F.col("w") > 0))
-    chosen = numbered.join(positions, on=[group, "_rn"])
-    return chosen.groupBy(group, "p").agg(F.sum(F.col(value) * F.col("w")).alias("_q"))
+        picks.append(F.struct(F.lit(p).alias("p"), F.floor(pos).alias("_r"), (F.lit(1.0) - frac).alias("_w")))
+        picks.append(F.struct(F.lit(p).alias("p"), (F.floor(pos) + 1).alias("_r"), frac.alias("_w")))
+    return counts.select(group, F.inline(F.array(*picks))).filter(F.col("_w") > 0)
 
 
-def _quantiles_by_selection(long: DataFrame, probs, group: str, value: str, accuracy: int,
-                            max_groups: int | None):
-    margin = 3.0 / accuracy
-    lows = [max(0.0, p - margin) for p in probs]
-    highs = [min(1.0, p + margin) for p in probs]
-    sketch = long.groupBy(group).agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.percentile_approx(value, [*lows, *highs], accuracy).alias("_b"))
-    k = len(probs)
-    brackets = sketch.select(group, "_n", F.explode(F.array(*[
-        F.struct(F.lit(p).alias("p"), F.col("_b")[i].alias("_a"), F.col("_b")[k + i].alias("_z"))
-        for i, p in enumerate(probs)])).alias("_x")).select(group, "_n", "_x.*")
-    pos = F.lit(1.0) + F.col("p") * (F.col("_n") - 1)
-    brackets = brackets.withColumns({"_lo": F.floor(pos).cast("long"), "_frac": pos - F.floor(pos)})
-    if max_groups is not None:
-        # The caller bounds the groups, so the table has at most max_groups x len(probs) rows.
-        small = F.broadcast(brackets)
-    else:
-        # Unknown group count: keep the table in memory and broadcast it only after a size check.
-        brackets = brackets.cache()
-        small = sized_broadcast(brackets)
-    tagged = long.join(small, on=group)
-    inside = (F.col(value) >= F.col("_a")) & (F.col(value) <= F.col("_z"))
-    counts = tagged.groupBy(group, "p").agg(
-        F.sum(F.when(F.col(value) < F.col("_a"), 1).otherwise(0)).cast("long").alias("_below"),
-        F.sum(F.when(inside, 1).otherwise(0)).cast("long").alias("_inside"))
-    kept = tagged.filter(inside).select(group, "p", value)
-    ranked = kept.withColumn("_r", F.row_number().over(
-        Window.partitionBy(group, "p").orderBy(F.col(value).asc())))
-    plan = brackets.join(counts, on=[group, "p"])
-    need_hi = F.when(F.col("_frac") > 0, F.col("_lo") + 1).otherwise(F.col("_lo"))
-    ok = (F.col("_below") < F.col("_lo")) & (F.col("_below") + F.col("_inside") >= need_hi)
-    return ranked, plan, ok
+def _at_ranks(counted: DataFrame, positions: DataFrame, keys: list[str]) -> DataFrame:
+    """The values (``_v``) at the wanted ranks, from the number of rows (``_c``) of each distinct value."""
+    ordered = (counted.repartitionByRange(*keys, "_v").withColumn("_part", F.spark_partition_id())
+               .checkpoint())
+    earlier = Window.partitionBy(*keys).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (ordered.groupBy("_part", *keys).agg(F.sum("_c").alias("_t"))
+               .select("_part", *keys, F.coalesce(F.sum("_t").over(earlier), F.lit(0)).alias("_before")))
+    running = F.sum("_c").over(Window.partitionBy("_part", *keys).orderBy("_v"))
+    ranked = ordered.join(offsets, ["_part", *keys]).withColumn("_last", F.col("_before") + running)
+    here = (F.col("_r") <= F.col("_last")) & (F.col("_r") > F.col("_last") - F.col("_c"))
+    return ranked.join(positions, keys).filter(here)
+
+
+def _weighted(found: DataFrame, group: str) -> DataFrame:
+    return found.groupBy(group, "p").agg(F.sum(F.col("_v") * F.col("_w")).alias("_q"))
+
+
+def _quantiles_by_rank(long: DataFrame, probs, group: str, value: str) -> DataFrame:
+    """Quantiles from the counts of all distinct values."""
+    ensure_checkpoint_dir(long.sparkSession)
+    counted = long.groupBy(group, F.col(value).alias("_v")).agg(F.count(F.lit(1)).alias("_c"))
+    sizes = counted.groupBy(group).agg(F.sum("_c").alias("_n"))
+    return _weighted(_at_ranks(counted, _positions(sizes, probs, group), [group]), group)
 
 
 def exact_quantiles(long: DataFrame, probs=QUARTILES, group: str = "column_name",
-                    value: str = "value", accuracy: int = 10000,
-                    max_groups: int | None = None) -> DataFrame:
+                    value: str = "value", accuracy: int = 10000) -> DataFrame:
     """One row per group with a column ``q<i>`` per probability ``probs[i]`` (linear interpolation).
 
-    ``max_groups`` states a known bound on the number of groups (for example the
-    number of columns summarised), which lets the small bracket table be
-    broadcast without a size check.
+    Values must not be null.
     """
-    ranked, plan, ok = _quantiles_by_selection(long, probs, group, value, accuracy, max_groups)
-    plan = plan.cache()
-    missed = plan.filter(~ok).limit(1).count()
-    if missed:
-        plan.unpersist()
-        weighted = _quantiles_by_rank(long, probs, group, value)
-    else:
-        picks = plan.select(group, "p", F.explode(F.array(
-            F.struct((F.col("_lo") - F.col("_below")).alias("_r"), (F.lit(1.0) - F.col("_frac")).alias("w")),
-            F.struct((F.col("_lo") + 1 - F.col("_below")).alias("_r"), F.col("_frac").alias("w")))).alias("_x"))
-        picks = picks.select(group, "p", "_x._r", "_x.w").filter(F.col("w") > 0)
-        weighted = (ranked.join(picks, on=[group, "p", "_r"])
-                    .groupBy(group, "p").agg(F.sum(F.col(value) * F.col("w")).alias("_q")))
+    ensure_checkpoint_dir(long.sparkSession)
+    margin = 3.0 / accuracy
+    bounds = [*(max(0.0, p - margin) for p in probs), *(min(1.0, p + margin) for p in probs)]
+    sketch = long.groupBy(group).agg(F.count(F.lit(1)).alias("_n"),
+                                     F.percentile_approx(value, bounds, accuracy).alias("_b")).checkpoint()
+    brackets = sketch.select(group, F.inline(F.array(*[
+        F.struct(F.lit(p).alias("p"), F.col("_b")[i].alias("_low"), F.col("_b")[len(probs) + i].alias("_high"))
+        for i, p in enumerate(probs)])))
+    upto = long.join(sized_broadcast(brackets), on=group).filter(F.col(value) <= F.col("_high"))
+    # Rows below the bracket count as one null value, which comes first in the order.
+    inside = F.when(F.col(value) >= F.col("_low"), F.col(value))
+    counted = upto.groupBy(group, "p", inside.alias("_v")).agg(F.count(F.lit(1)).alias("_c"))
+    positions = _positions(sketch, probs, group)
+    found = _at_ranks(counted, positions, [group, "p"]).filter(F.col("_v").isNotNull()).checkpoint()
+    complete = found.count() == positions.filter(F.col(group).isNotNull()).count()
+    weighted = _weighted(found, group) if complete else _quantiles_by_rank(long, probs, group, value)
     return weighted.groupBy(group).agg(
         *[F.max(F.when(F.col("p") == F.lit(p), F.col("_q"))).alias(f"q{i}")
           for i, p in enumerate(probs)])
@@ -120,7 +104,7 @@ def describe_numeric(df: DataFrame, cols: list[str], exact: bool = True) -> Data
         F.stddev_samp("value").alias("std"), F.min("value").alias("min"),
         F.max("value").alias("max"))
     if exact:
-        quart = exact_quantiles(long, max_groups=len(cols))
+        quart = exact_quantiles(long)
     else:
         quart = long.groupBy("column_name").agg(
             F.percentile_approx("value", list(QUARTILES), 10000).alias("_qs"))
