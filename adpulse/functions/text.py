@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 
 from adpulse.functions.numeric import col_of
 
+# More branches than this are too much for generated code; longer rule lists are searched as arrays.
+MAX_BRANCHES = 500
+
 
 def title_case(c) -> Column:
     """Upper-case a letter at the start or after a non-letter, lower-case the other letters.
@@ -53,6 +56,10 @@ def first_contained(c, rules: list[tuple[str, str]], default: str | None = "") -
     entry wins, whatever its position in the text.
     """
     s = col_of(c)
+    if len(rules) > MAX_BRANCHES:
+        texts, labels = (F.array(*map(F.lit, column)) for column in zip(*rules, strict=True))
+        hits = F.filter(labels, lambda _, i: s.contains(F.get(texts, i)))
+        return F.when(F.size(hits) > 0, F.get(hits, F.lit(0))).otherwise(F.lit(default))
     out = None
     for match, label in rules:
         test = s.contains(match)

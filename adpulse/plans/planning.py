@@ -3,8 +3,7 @@ weeks, vary it with repeatable randomness, derive funnel metrics from channel
 rates, and build a weekly brand-score panel.
 
 Plan inputs are a small configuration table (dimension, member, weight and
-channel rates). Its members are gathered into one array per dimension (the
-table's size is checked first) and the grid is generated by exploding those
+channel rates). Its members are gathered into one array per dimension and the grid is generated by exploding those
 arrays, so no join is needed; after the country and week expansions the rows
 are hash-partitioned so the wider expansions run in parallel.
 """
@@ -25,7 +24,6 @@ from adpulse.sources.tables import read_table
 
 GRID_DIMENSIONS = ("country", "channel", "category", "market", "product")
 RATE_COLUMNS = ("cpc", "ctr_pct", "engagement_pct", "vcr")
-MAX_PLAN_INPUT_ROWS = 100_000
 
 # Example plan settings used by the registered jobs.
 PLAN_BUDGET = 10_000_000.0
@@ -35,12 +33,6 @@ PLAN_ROAS = 1.6
 PLAN_SEED = 42
 
 
-def _check_size(inputs: DataFrame) -> None:
-    n = inputs.limit(MAX_PLAN_INPUT_ROWS + 1).count()
-    if n > MAX_PLAN_INPUT_ROWS:
-        raise ValueError(f"plan inputs hold more than {MAX_PLAN_INPUT_ROWS} rows")
-
-
 def normalize_weights(inputs: DataFrame, keys=("dimension",), weight: str = "weight",
                       out: str = "share") -> DataFrame:
     """Each weight as a share of its group's total of non-null weights; null on a zero total."""
@@ -50,7 +42,6 @@ def normalize_weights(inputs: DataFrame, keys=("dimension",), weight: str = "wei
 
 def _member_arrays(inputs: DataFrame, dims=GRID_DIMENSIONS) -> DataFrame:
     """One row holding, per dimension, the array of (member, weight, share, rates)."""
-    _check_size(inputs)
     shares = normalize_weights(inputs.filter(F.col("dimension").isin(list(dims))))
     entry = F.struct(F.col("member").alias("member"), F.col("weight").alias("weight"),
                      F.col("share").alias("share"), *[F.col(r).alias(r) for r in RATE_COLUMNS],
@@ -111,12 +102,11 @@ def media_plan_table(inputs: DataFrame, budget: float, start: dt.date, weeks: in
     mix = F.col("_channel.mix") * factor(seed, "mix", 0.8, 1.2, *keys)
     plan = grid.withColumn("_mix", mix)
     # Country week shares: a perturbed weight per (country, week), normalised per country.
-    # One row per country and week, so the table is as small as the plan calendar.
     weeks_df = (dimension_grid(inputs, ("country",), weeks, start)
                 .select(F.col("_country.member").alias("_c"), F.col("week").alias("_w"),
                         wk_factor.alias("_wf")))
     weeks_df = weeks_df.withColumn("_ws", F.col("_wf") / F.sum("_wf").over(Window.partitionBy("_c")))
-    plan = plan.join(F.broadcast(weeks_df.select("_c", "_w", "_ws")),
+    plan = plan.join(weeks_df.select("_c", "_w", "_ws"),
                      (country == F.col("_c")) & (F.col("week") == F.col("_w")))
     share_keys = [F.col(f"_{d}.member") for d in dims if d != "channel"] + [F.col("week")]
     chs = F.col("_mix") / F.sum("_mix").over(Window.partitionBy(*share_keys))
@@ -139,9 +129,8 @@ def media_plan_table(inputs: DataFrame, budget: float, start: dt.date, weeks: in
 def score_panel_table(inputs: DataFrame, start: dt.date, weeks: int, seed: int,
                       cap_at: float = 1.0, capped_value: float = 0.99) -> DataFrame:
     """Per metric, country and week: base score times a factor in [0.5, 1.5); scores of 1 or more become 0.99."""
-    _check_size(inputs)
     is_metric, is_country = F.col("dimension") == "score_metric", F.col("dimension") == "country"
-    # One row holding the sorted metric and country lists (the plan table's size is checked).
+    # One row holding the sorted metric and country lists.
     both = inputs.agg(
         F.sort_array(F.collect_list(F.when(is_metric, F.struct(F.col("member").alias("metric"),
                                                                 "base_score")))).alias("metrics"),
@@ -216,15 +205,13 @@ def channel_mix(facts: DataFrame, inputs: DataFrame) -> DataFrame:
     spend are skipped. The planned share is the channel's plan weight over
     all plan channels; a channel the plan lacks has a null planned share.
     """
-    _check_size(inputs)
     country = F.upper(F.trim(F.col("country")))
     actual = (facts.filter(F.col("country").isNotNull())
               .groupBy(country.alias("country"), "channel")
               .agg(F.coalesce(F.sum(finite("net_spend")), F.lit(0.0)).alias("actual_spend")))
     share = F.try_divide(F.col("actual_spend"), F.sum("actual_spend").over(Window.partitionBy("country")))
     planned = normalize_weights(inputs.filter(F.col("dimension") == "channel"))
-    # The plan lists each channel once, so the planned shares are as small as the channel list.
-    planned = F.broadcast(planned.select(F.col("member").alias("channel"), F.col("share").alias("planned_share")))
+    planned = planned.select(F.col("member").alias("channel"), F.col("share").alias("planned_share"))
     return (actual.withColumn("actual_share", share).join(planned, on="channel", how="left")
             .select("country", "channel", "actual_spend", "actual_share", "planned_share",
                     (F.col("actual_share") - F.col("planned_share")).alias("share_gap")))

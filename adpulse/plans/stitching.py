@@ -22,8 +22,7 @@ from adpulse.functions.numeric import finite
 from adpulse.functions.text import (after_first, before_first, first_contained, lookup_exact,
                                     recode, strip_trailing, title_case)
 from adpulse.operators.aggregate import drop_incomplete
-from adpulse.operators.lookup import (RuleBook, load_rule_book, lookup_codes, per_distinct_value,
-                                      rules_table)
+from adpulse.operators.lookup import (RuleBook, load_rule_book, lookup_codes, rules_table)
 from adpulse.operators.timeseries import week_start
 from adpulse.session import new_run_dir, source_dir
 from adpulse.sources.report import materialize, write_report
@@ -62,7 +61,7 @@ CLEAN_WEB_COLUMNS = ["report_date", "market", "final_country", "platform", "ad_c
 STITCH_COLUMNS = ["source", *CLEAN_AD_COLUMNS, "keyword", "ad_content", *WEB_MEASURES]
 STITCH_KEYS = ["report_date", "platform", "market", "ad_name", "target_group_new"]
 
-RULE_SETS = ["country", "market_recode", "phase_recode", "platform", "web_platform", "model",
+RULE_SETS = ["market_recode", "phase_recode", "platform", "web_platform", "model",
              "type", "audience", "region"]
 
 
@@ -92,19 +91,17 @@ def phase_clean(phase: Column, book: RuleBook) -> Column:
 def prepare_ad(ad: DataFrame, book: RuleBook) -> DataFrame:
     """The ad feed cleaned, summed to its 11-key grain and decoded (before region and final dedup)."""
     doubles = {m for m, t in ad.dtypes if t == "double"}
-    # Title-casing is a regex and array walk: do it once per distinct phase, not per row.
-    ad = per_distinct_value(ad, "phase", lambda c: phase_clean(c, book), "_phase_clean")
     rows = ad.select(
         *[c for c in ad.columns
-          if c not in {"campaign_name", "market", "phase", "_phase_clean", "platform", *doubles}],
+          if c not in {"campaign_name", "market", "phase", "platform", *doubles}],
         strip_trailing("campaign_name", "_").alias("campaign_name"),
         recode(F.col("market"), book.mapping("market_recode")).alias("market"),
-        F.col("_phase_clean").alias("phase"),
+        phase_clean(F.col("phase"), book).alias("phase"),
         first_contained(F.col("platform"), book.ordered("platform"), "").alias("platform"),
         *[finite(d).alias(d) for d in doubles],
     )
-    # One shuffle on the grain keys serves both the dedup (all columns) and the sum.
-    rows = drop_incomplete(rows, AD_KEYS).repartition(*AD_KEYS).distinct()
+    # Both the dedup and the sum combine rows before their shuffle, so a large grain never meets in one task.
+    rows = drop_incomplete(rows, AD_KEYS).distinct()
     summed = rows.groupBy(*AD_KEYS).agg(
         *[F.coalesce(F.sum(m), F.lit(0).cast(dict(ad.dtypes)[m])).alias(m) for m in AD_MEASURES])
     name_lower = F.lower("ad_name")
@@ -213,11 +210,18 @@ def country_code_audit(spark: SparkSession, root: str) -> DataFrame:
     return country_audit(read_table(spark, root, "web_sessions"), read_table(spark, root, "mapping_rules"))
 
 
+def _stored(spark: SparkSession, ad: DataFrame, web: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
+    """Both prepared feeds written below ``folder`` and read back, so later branches don't clean them again."""
+    ad.write.parquet(f"{folder}/_ad")
+    web.write.parquet(f"{folder}/_web")
+    return spark.read.parquet(f"{folder}/_ad"), spark.read.parquet(f"{folder}/_web")
+
+
 def _stitched(spark: SparkSession, root: str) -> DataFrame:
     rules, book = _inputs(spark, root)
     ad = prepare_ad(read_table(spark, root, "ad_performance"), book)
     web = prepare_web(read_table(spark, root, "web_sessions"), rules, book)
-    return stitch(ad, web, book)
+    return stitch(*_stored(spark, ad, web, new_run_dir(spark, "prepared_feeds")), book)
 
 
 def run_campaign_stitch(spark: SparkSession, ad: DataFrame, web: DataFrame, rules: DataFrame,
@@ -229,9 +233,7 @@ def run_campaign_stitch(spark: SparkSession, ad: DataFrame, web: DataFrame, rule
     """
     book = load_rule_book(rules, RULE_SETS)
     root = f"{out_root.rstrip('/')}/_feeds/{uuid.uuid4().hex}"
-    prepare_ad(ad, book).write.parquet(f"{root}/_ad")
-    prepare_web(web, rules, book).write.parquet(f"{root}/_web")
-    ad_p, web_p = spark.read.parquet(f"{root}/_ad"), spark.read.parquet(f"{root}/_web")
+    ad_p, web_p = _stored(spark, prepare_ad(ad, book), prepare_web(web, rules, book), root)
     tables = {"merged": stitch(ad_p, web_p, book), "performance": finish_ad(ad_p, book),
               "web_analytics": finish_web(web_p, book)}
     return write_report(tables, out_root, prefix="campaign_stitch")
