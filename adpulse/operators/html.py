@@ -197,6 +197,48 @@ class ElementScanner(HTMLParser):
             node.texts.append(data)
 
 
+class RecordScanner(ElementScanner):
+    """One pass over a page collecting containers and the first match of every field inside each."""
+
+    def __init__(self, container: tuple[str, str], fields: dict):
+        super().__init__(container[0], {})
+        self.container_class, self.fields = container[1], fields
+        self.records: list[dict] = []
+        self.open_records: list[int] = []
+
+    def _start(self, tag, attrs, void):
+        node = _Node(tag, attrs)
+        classes = attrs.get("class", "").split()
+        for name, (want, css, attribute) in self.fields.items():
+            if tag != want or (css and css not in classes) or (attribute and attribute not in attrs):
+                continue
+            for record in (self.records[i] for i in self.open_records):
+                if name not in record:
+                    record[name] = attrs[attribute] if attribute else node
+                    node.collect = node.collect or not attribute
+        if node.collect:
+            node.texts = []
+            self.collecting.append(node)
+        if tag == self.tag and self.container_class in classes:
+            node.card = len(self.records)
+            self.records.append({})
+            self.open_records.append(node.card)
+        if void:
+            self._close(node)
+        else:
+            self.stack.append(node)
+
+    def _close(self, node):
+        super()._close(node)
+        if node.card is not None:
+            self.open_records.remove(node.card)
+
+    def values(self) -> list[list[str | None]]:
+        """The fields of every record, in order."""
+        found = [[record.get(name) for name in self.fields] for record in self.records]
+        return [["".join(v.texts).strip() if isinstance(v, _Node) else v for v in row] for row in found]
+
+
 def _scan(html: str | None) -> PageScanner:
     scanner = PageScanner()
     if html:
@@ -298,3 +340,30 @@ def html_cards(pages: DataFrame, id_col: str = "page_id", html_col: str = "html"
     """One row per result card: first title text, first link ``href`` and first image ``src``."""
     src = pages.select(F.col(id_col).cast("long"), F.col(html_col))
     return src.mapInArrow(_cards_batches, CARD_SCHEMA)
+
+
+def html_records(pages: DataFrame, container: tuple[str, str], fields: dict[str, tuple[str, str | None, str | None]],
+                 id_col: str = "page_id", html_col: str = "html") -> DataFrame:
+    """One row per container element, numbered per page, with a text column per field.
+
+    ``container`` is a tag and a class. A field is a tag, a class or None, and
+    an attribute or None: its first match inside the container gives that
+    attribute, or the trimmed text without one. Missing fields are null.
+    """
+    def run(batches):
+        import pyarrow as pa
+
+        schema = pa.schema([("page_id", pa.int64()), ("record_index", pa.int32()), *((f, pa.string()) for f in fields)])
+        for batch in batches:
+            rows = []
+            for page, html in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
+                scanner = RecordScanner(container, fields)
+                scanner.feed(html or "")
+                scanner.close()
+                rows += [(page, i, *values) for i, values in enumerate(scanner.values(), start=1)]
+            columns = list(zip(*rows, strict=True)) or [()] * len(schema)
+            yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, schema, strict=True)], schema=schema)
+
+    out = T.StructType([T.StructField("page_id", T.LongType()), T.StructField("record_index", T.IntegerType()),
+                        *[T.StructField(f, T.StringType()) for f in fields]])
+    return pages.select(F.col(id_col).cast("long"), F.col(html_col)).mapInArrow(run, out)

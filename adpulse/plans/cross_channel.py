@@ -8,6 +8,8 @@ aggregates into the two Parquet scans.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +17,7 @@ from adpulse.functions.metrics import ctr_percent
 from adpulse.functions.numeric import ratio
 from adpulse.operators.timeseries import week_start
 from adpulse.session import new_run_dir
-from adpulse.sources.tables import read_table
+from adpulse.sources.tables import SCHEMAS, read_table, register_view, scan
 
 GRAIN = ["report_date", "country", "campaign_name", "campaign_id", "placement_name", "placement_id",
          "ad_id", "ad_name", "currency", "channel", "platform", "line_of_business"]
@@ -133,6 +135,9 @@ def spend_by_campaign(report_rows: DataFrame) -> DataFrame:
             .agg(F.sum("net_spend").alias("spend")))
 
 
+CORE_OUTSIDE_US = "SELECT * FROM platform_a_stats WHERE line_of_business = 'CORE' AND country <> 'US'"
+
+
 # --------------------------------------------------------------------------
 # Jobs over a folder of raw tables
 # --------------------------------------------------------------------------
@@ -173,6 +178,21 @@ def cross_channel_weekly(spark: SparkSession, root: str) -> DataFrame:
                              "cpm": ratio("net_spend", "impressions", 1000.0)})
 
 
+def selected_rows(spark: SparkSession, root: str, name_or_sql: str = CORE_OUTSIDE_US) -> DataFrame:
+    """A raw table by name, or the result of one SELECT over the raw tables, published as views of their names."""
+    for name in SCHEMAS:
+        if re.search(rf"\b{name}\b", name_or_sql):
+            register_view(read_table(spark, root, name), name)
+    return scan(spark, name_or_sql)
+
+
+def delivery_feeds_appended(spark: SparkSession, root: str) -> DataFrame:
+    """Daily facts and the ad-platform export in one table, aligned by column name; ``feed`` names the origin."""
+    feeds = [read_table(spark, root, name).select(F.lit(name).alias("feed"), "*")
+             for name in ("campaign_daily", "ad_performance")]
+    return union_aligned(feeds)
+
+
 # --------------------------------------------------------------------------
 # Reference SQL (DuckDB dialect)
 # --------------------------------------------------------------------------
@@ -227,9 +247,16 @@ FROM (
   GROUP BY 1, 2, 3, 4)
 """
 
+DELIVERY_FEEDS_APPENDED_SQL = """
+SELECT 'campaign_daily' AS feed, * FROM campaign_daily
+UNION ALL BY NAME SELECT 'ad_performance' AS feed, * FROM ad_performance
+"""
+
 
 # Jobs of this module that take (spark, folder), for the command line.
 JOBS = (
+    "selected_rows",
+    "delivery_feeds_appended",
     "conform_platform_a",
     "conform_platform_b",
     "cross_channel_report",

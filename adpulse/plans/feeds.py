@@ -8,7 +8,7 @@ deliver, before the QA window is trusted.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from adpulse.functions.numeric import finite
@@ -55,6 +55,17 @@ def load_lag(facts: DataFrame, late_days: int = LATE_DAYS) -> DataFrame:
                     F.col("q1").alias("p90_lag_days"), "max_lag_days", "late_rows"))
 
 
+def delivery_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Runs of days without any fact row between two delivery days of a feed's campaign."""
+    days = (read_table(spark, root, "campaign_daily").select("source", "campaign_name", "report_date")
+            .filter(F.col("report_date").isNotNull()).distinct())
+    following = F.lead("report_date").over(Window.partitionBy("source", "campaign_name").orderBy("report_date"))
+    return (days.withColumn("_next", following).withColumn("gap_days", F.datediff("_next", "report_date") - 1)
+            .filter(F.col("gap_days") > 0)
+            .select("source", "campaign_name", F.date_add("report_date", 1).alias("gap_start"),
+                    F.date_sub("_next", 1).alias("gap_end"), "gap_days"))
+
+
 def restated_fact_rows(spark: SparkSession, root: str) -> DataFrame:
     """Restated keys per day and feed of the fact table, with the spend change they made."""
     return restatements(read_table(spark, root, "campaign_daily"))
@@ -69,6 +80,14 @@ def feed_load_lag(spark: SparkSession, root: str) -> DataFrame:
 # Reference SQL (DuckDB dialect)
 # --------------------------------------------------------------------------
 
+DELIVERY_GAPS_SQL = """
+WITH d AS (SELECT DISTINCT source, campaign_name, report_date FROM campaign_daily WHERE report_date IS NOT NULL),
+n AS (SELECT *, lead(report_date) OVER (PARTITION BY source, campaign_name ORDER BY report_date) AS following FROM d)
+SELECT source, campaign_name, report_date + 1 AS gap_start, following - 1 AS gap_end,
+  CAST(following - report_date - 1 AS INTEGER) AS gap_days
+FROM n WHERE following - report_date > 1
+"""
+
 RESTATED_FACT_ROWS_SQL = """
 WITH v AS (SELECT DISTINCT * FROM campaign_daily),
 s AS (SELECT *, coalesce(CASE WHEN isfinite(net_spend) THEN net_spend END, 0.0) AS sp FROM v),
@@ -95,6 +114,7 @@ FROM r GROUP BY source
 
 # Jobs of this module that take (spark, folder), for the command line.
 JOBS = (
+    "delivery_gaps",
     "restated_fact_rows",
     "feed_load_lag",
 )

@@ -86,9 +86,9 @@ def latest(selected: DataFrame, n: int | None = NEWEST) -> DataFrame:
     those candidates meet in the final ranking.
     """
     order = [parse_utc_timestamp("received_at").desc_nulls_last(), F.col("message_id").asc()]
-    top = selected.orderBy(*order)
-    if n is not None:
-        top = top.limit(n)
+    if n is None:
+        return number_rows(selected, [], order, out="rank").withColumn("rank", F.col("rank").cast("int"))
+    top = selected.orderBy(*order).limit(n)
     # The window runs over at most n rows.
     return top.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
 

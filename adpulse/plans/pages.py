@@ -9,13 +9,16 @@ from pyspark.sql import functions as F
 
 from adpulse.functions.codec import decode_data_uri, is_remote_url
 from adpulse.functions.text import slugify
-from adpulse.operators.html import html_cards, html_links
+from adpulse.operators.html import html_cards, html_links, html_records
 from adpulse.session import new_run_dir
 from adpulse.sources.files import write_binary_files
 from adpulse.sources.report import write_report
 from adpulse.sources.tables import read_table
 
 SLUG_LENGTH = 100
+OFFER = ("div", "card")
+OFFER_FIELDS = {"title": ("h3", "title", None), "price": ("span", "price", None),
+                "link": ("a", None, "href"), "image_alt": ("img", None, "alt")}
 
 
 def manifest(cards: DataFrame) -> DataFrame:
@@ -41,6 +44,11 @@ def page_cards(spark: SparkSession, root: str) -> DataFrame:
     return html_cards(_pages(spark, root))
 
 
+def page_offers(spark: SparkSession, root: str) -> DataFrame:
+    """Every offer on the stored pages: title, price, link and image description."""
+    return html_records(_pages(spark, root), OFFER, OFFER_FIELDS)
+
+
 def title_slugs(spark: SparkSession, root: str) -> DataFrame:
     """File-safe slug of every distinct card title."""
     titles = page_cards(spark, root).select("title").filter(F.col("title").isNotNull()).distinct()
@@ -75,6 +83,7 @@ def image_manifest(spark: SparkSession, root: str) -> DataFrame:
 JOBS = (
     "page_links",
     "page_cards",
+    "page_offers",
     "title_slugs",
     "image_manifest",
 )

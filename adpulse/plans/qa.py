@@ -9,6 +9,7 @@ and an executor lost late in the run only costs its own branch.
 
 from __future__ import annotations
 
+import dataclasses
 import datetime as dt
 import uuid
 
@@ -236,9 +237,15 @@ def qa_level_rollups(spark: SparkSession, root: str) -> DataFrame:
     return level_rollups_with_kpis(rows, CAMPAIGN_QA)
 
 
+def _levels(spark: SparkSession, root: str, spec: QaSpec = CAMPAIGN_QA) -> DataFrame:
+    """Daily level sums, stored because the level's date range and the sums both come from them."""
+    path = f"{new_run_dir(spark, 'qa_levels')}/levels"
+    level_daily(windowed_facts(_facts(spark, root), spec, CAMPAIGN_AS_OF), spec).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def _buckets(spark: SparkSession, root: str) -> DataFrame:
-    rows = windowed_facts(_facts(spark, root), CAMPAIGN_QA, CAMPAIGN_AS_OF)
-    return bucket_sums(level_daily(rows, CAMPAIGN_QA), CAMPAIGN_QA)
+    return bucket_sums(_levels(spark, root), CAMPAIGN_QA)
 
 
 def qa_variation(spark: SparkSession, root: str) -> DataFrame:
@@ -263,8 +270,13 @@ def qa_dimension_profile(spark: SparkSession, root: str) -> DataFrame:
 
 def qa_period_change(spark: SparkSession, root: str) -> DataFrame:
     """Latest 1, 7 and 30 days against the days before, per level, series and metric."""
-    rows = windowed_facts(_facts(spark, root), CAMPAIGN_QA, CAMPAIGN_AS_OF)
-    return period_change(level_daily(rows, CAMPAIGN_QA), CAMPAIGN_QA)
+    return period_change(_levels(spark, root), CAMPAIGN_QA)
+
+
+def qa_weekly_long_window(spark: SparkSession, root: str) -> DataFrame:
+    """Weekly z-scores over 13 weeks, enough buckets for a score above 3."""
+    spec = dataclasses.replace(CAMPAIGN_QA, intervals=(7,), window_days=91)
+    return variation(bucket_sums(_levels(spark, root, spec), spec), spec, CAMPAIGN_AS_OF)
 
 
 def run_qa_report(spark: SparkSession, facts: DataFrame, spec: QaSpec, as_of: dt.date,
@@ -505,6 +517,7 @@ JOBS = (
     "qa_freshness",
     "qa_level_rollups",
     "qa_variation",
+    "qa_weekly_long_window",
     "qa_outliers",
     "qa_invalid_buckets",
     "qa_dimension_profile",

@@ -9,6 +9,8 @@ the Parquet scan.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -104,6 +106,8 @@ DRIVE_ITEMS = _fields(
 
 SCRAPED_PAGES = _fields(("page_id", _L), ("url", _S), ("fetched_at", _TS), ("html", _S))
 
+SHARED_LINKS = _fields(("link_id", _L), ("url", _S), ("shared_by", _S), ("shared_at", _TS))
+
 SCHEMAS: dict[str, T.StructType] = {
     "campaign_daily": CAMPAIGN_DAILY,
     "ad_performance": AD_PERFORMANCE,
@@ -117,6 +121,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "mail_attachments": MAIL_ATTACHMENTS,
     "drive_items": DRIVE_ITEMS,
     "scraped_pages": SCRAPED_PAGES,
+    "shared_links": SHARED_LINKS,
 }
 
 
@@ -159,11 +164,13 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def scan(spark: SparkSession, name_or_sql: str) -> DataFrame:
-    """Read a catalog table by name, or the result of a SELECT statement."""
-    text = name_or_sql.lstrip().lower()
-    if text.startswith("select") or text.startswith("with"):
-        return spark.sql(name_or_sql)
-    return spark.table(name_or_sql)
+    """Read a catalog table or view by name, or the result of one SELECT; other statements are refused."""
+    text = name_or_sql.strip()
+    if re.match(r"(select|with)\b", text, re.IGNORECASE):
+        return spark.sql(f"SELECT * FROM (\n{text}\n)")  # only a query can stand in brackets
+    if not re.fullmatch(r"[\w.`]+", text):
+        raise ValueError("expected a table name or one SELECT statement")
+    return spark.table(text)
 
 
 def register_view(df: DataFrame, name: str) -> DataFrame:
