@@ -13,14 +13,14 @@ _NULL_MARK = "\u0000"
 
 
 def read_csv_typed(spark: SparkSession, path: str, schema: T.StructType, date_format: str = DAY_FIRST,
-                   timestamp_format: str = MICROS, multiline: bool = True) -> DataFrame:
+                   timestamp_format: str = MICROS, multiline: bool = False) -> DataFrame:
     """Header CSV files read with an explicit schema; any unparseable value fails the read.
 
     Dates are day-first without padding by default (``1/2/2024`` is 1
     February 2024). ``NaN``, ``Infinity`` and ``-Infinity`` read as doubles;
     an empty field is null and a quoted empty field an empty string.
     ``multiline`` allows quoted line breaks; Spark then reads each file in
-    one task, so large deliveries should come as many files.
+    one task instead of splitting large ones.
     """
     return (spark.read.schema(schema)
             .option("header", True)

@@ -31,7 +31,7 @@ def test_csv_day_first_and_odd_values(spark, scratch):
                     '31/12/2023,"line\nbreak",Infinity,2024-01-02 03:04:05.000001\n'
                     '9/10/2024,,-Infinity,\n'
                     '9/10/2024,"",1.5,2024-01-02 03:04:05.000000\n')
-    rows = read_csv_typed(spark, folder, SCHEMA).collect()
+    rows = read_csv_typed(spark, folder, SCHEMA, multiline=True).collect()
     assert [r.d for r in rows] == [dt.date(2024, 2, 1), dt.date(2023, 12, 31), dt.date(2024, 10, 9),
                                    dt.date(2024, 10, 9)]
     assert [r.name for r in rows] == ["a, b", "line\nbreak", None, ""]
@@ -42,7 +42,7 @@ def test_csv_day_first_and_odd_values(spark, scratch):
 def test_csv_bad_date_fails(spark, scratch):
     folder = _write(f"{scratch}/bad", "d,name,x,ts\n2024-02-01,a,1.0,\n")
     with pytest.raises(Exception):
-        read_csv_typed(spark, folder, SCHEMA).collect()
+        read_csv_typed(spark, folder, SCHEMA, multiline=True).collect()
 
 
 def test_typed_scan_rejects_missing_columns(spark, scratch):
