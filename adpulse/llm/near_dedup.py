@@ -25,6 +25,7 @@ from adpulse.llm.staging import stage, text_bytes
 COORDINATES = 64
 MATCHES = 36  # of documents with a similarity of 0.8, one pair in about 300,000 agrees in fewer
 BLOCK = 512
+MARKS = 2**25
 SETS = "doc_id long, text_key long, n_shingles long, set_key binary, signature array<int>"
 
 
@@ -99,6 +100,19 @@ def meeting_points(sets: DataFrame) -> DataFrame:
     return kept.join(centers, pair).select("center", "doc_id").distinct()
 
 
+def possible(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``rows`` without most of those whose doc_id is not in ``wanted``, told before any shuffle.
+
+    Each wanted id marks one of ``MARKS`` bits, kept in words of 64, so that at
+    most 8 MB are broadcast for any number of ids. An exact join must follow.
+    """
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(MARKS))
+    marked = [F.shiftright(place, 6).alias("word"), F.call_function("shiftleft", F.lit(1).cast("long"), (place % 64).cast("int")).alias("mark")]
+    words = wanted.select(*marked).groupBy("word").agg(F.bit_or("mark").alias("marks"))
+    hit = (marked[0] == words["word"]) & (marked[1].bitwiseAND(words["marks"]) != 0)
+    return rows.join(F.broadcast(words), hit, "left_semi")
+
+
 def agreeing(table: pa.Table) -> pa.Table:
     """The documents of a group that agree with another one in ``MATCHES`` coordinates."""
     flat = table["signature"].combine_chunks().flatten().to_numpy().reshape(-1, COORDINATES)
@@ -166,7 +180,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
             before, least = least, np.where(linked, least, np.iinfo(np.int64).max).min(axis=1)
         return pa.table({"a": ids[least < ids], "b": least[least < ids]})
 
-    links = members.join(texts, "doc_id").groupBy(keys).applyInArrow(link, "a long, b long")
+    links = members.join(possible(texts, members), "doc_id").groupBy(keys).applyInArrow(link, "a long, b long")
     components = connected_components(links)
     named = classes.join(components, classes["doc_id"] == components["node"], "left").select(
         "set_key", F.coalesce("component", "doc_id").alias("component_id"))
