@@ -2,9 +2,9 @@
 
 Every tree turns a vector into a string of bits, one per random hyperplane. Near
 vectors tend to share long prefixes. A tree is the sorted array of its strings;
-a query descends to the longest prefix that it shares with others and ascends
-to shorter ones, in all trees alike, until it has enough candidates. Those are
-scored exactly. Trees are cut by their first bits into parts of bounded size, so
+a query descends to the longest prefix that it shares with others. From there it
+ascends to shorter ones, in all trees at once, until they offer enough candidates
+together. Those are scored exactly. Trees are cut by their first bits into parts of bounded size, so
 that each task sorts and searches one part.
 """
 
@@ -16,6 +16,9 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, LongType, StructField, StructType
+
+from adpulse.llm.staging import stage
 
 BITS = 32
 NEIGHBOURS = "query_id long, vec_id long, score double"
@@ -27,36 +30,56 @@ def hash_strings(vectors: np.ndarray, tree: int) -> np.ndarray:
     return (vectors @ planes.T > 0) @ (np.int64(1) << np.arange(BITS - 1, -1, -1))
 
 
-def ascend(strings: np.ndarray, query: np.ndarray, wanted: int) -> tuple[np.ndarray, np.ndarray]:
-    """For each query the range of sorted ``strings`` that share its longest prefix with ``wanted`` rows or more."""
-    low, high = np.zeros(len(query), np.int64), np.full(len(query), len(strings))
-    open_ = np.ones(len(query), bool)
+def alike(strings: np.ndarray, query: np.ndarray, dropped: np.ndarray | int) -> tuple[np.ndarray, np.ndarray]:
+    """For each query the range of sorted ``strings`` that equal it but for the last ``dropped`` bits."""
+    prefix = query >> dropped
+    return np.searchsorted(strings, prefix << dropped), np.searchsorted(strings, (prefix + 1) << dropped)
+
+
+def offered(frame: pd.DataFrame) -> pd.DataFrame:
+    """How many rows one share of a tree offers each query after every step of the ascent."""
+    strings = np.sort(frame.loc[frame["listed"], "string"].to_numpy())
+    asked = frame[frame["is_query"]].drop_duplicates(["vec_id", "string"])
+    steps = []
     for dropped in range(BITS + 1):
-        prefix = query[open_] >> dropped
-        a = np.searchsorted(strings, prefix << dropped)
-        b = np.searchsorted(strings, (prefix + 1) << dropped)
-        enough = b - a >= wanted
-        at = np.flatnonzero(open_)[enough]
-        low[at], high[at] = a[enough], b[enough]
-        open_[at] = False
-        if not open_.any():
-            break
-    return low, high
-
-
-def nearest(vectors: DataFrame, is_query: Column, k: int = 5, trees: int = 8, candidates: int = 8192,
+        low, high = alike(strings, asked["string"].to_numpy(), dropped)
+        steps.append(pd.DataFrame({"vec_id": asked["vec_id"], "dropped": dropped, "n": high - low}))
+    return pd.concat(steps)
+
+
+def score_alike(frame: pd.DataFrame, k: int) -> pd.DataFrame:
+    """The ``k`` nearest of the rows that one share of a tree offers each query at the end of its ascent."""
+    frame = frame.sort_values(["string", "vec_id"])
+    listed, asked = frame[frame["listed"]], frame[frame["is_query"]]
+    ids, matrix = listed["vec_id"].to_numpy(), np.stack(listed["embedding"]).astype(float) if len(listed) else np.empty((0, 1))
+    norms = np.sqrt(np.einsum("ij,ij->i", matrix, matrix))
+    low, high = alike(listed["string"].to_numpy(), asked["string"].to_numpy(), asked["dropped"].to_numpy(np.int64))
+    found = []
+    for query, vector, a, b in zip(asked["vec_id"], asked["embedding"], low, high, strict=True):
+        if a == b:
+            continue
+        vector = vector.astype(float)
+        score = np.einsum("ij,j->i", matrix[a:b], vector) / (norms[a:b] * np.sqrt(np.einsum("i,i->", vector, vector)))
+        score[ids[a:b] == query] = -np.inf
+        near = np.flatnonzero(score >= np.partition(score, -min(k, b - a))[-min(k, b - a)])
+        near = near[np.lexsort((ids[a:b][near], -score[near]))][:k]
+        found += [(query, ids[a + i], score[i]) for i in near if score[i] > -np.inf]
+    return pd.DataFrame(found, columns=["query_id", "vec_id", "score"])
+
+
+def nearest(vectors: DataFrame, is_query: Column, k: int = 5, trees: int = 8, candidates: int = 65536,
             part_rows: int = 65536) -> DataFrame:
     """The ``k`` nearest other rows of every query row in ``vectors`` (vec_id, embedding), by cosine.
 
-    Each tree offers a query at least ``candidates`` rows, or all of its part.
-    Returns query_id, rank, vec_id and score, nearest first, ties to the smaller
-    vec_id. Rows without an id and vectors that are null, empty, zero, of another
-    length than most, or hold null or non-finite numbers take no part. Of
-    repeated rows with one id, the nearest counts. Queries without any other row
-    give no rows.
+    A query ascends in all trees at once, a bit at a time, until together they
+    offer at least ``candidates`` rows (one that several trees offer counts for
+    each), or all rows of its parts. Returns query_id, rank, vec_id and score,
+    nearest first, ties to the smaller vec_id. Rows without an id and vectors
+    that are null, empty, zero, of another length than most, or hold null or
+    non-finite numbers take no part. Of repeated rows with one id, the nearest
+    counts. Queries without any other row give no rows.
     """
-    value = F.col("embedding").cast("array<double>")
-    usable = vectors.select(F.col("vec_id").cast("long"), value.alias("embedding"), is_query.alias("is_query")).where(
+    usable = vectors.select(F.col("vec_id").cast("long"), "embedding", F.coalesce(is_query, F.lit(False)).alias("is_query")).where(
         F.col("vec_id").isNotNull() & F.exists("embedding", lambda x: x != 0)
         & F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))))
     sizes = usable.groupBy(F.size("embedding").alias("size")).count().orderBy(F.desc("count"), "size").first()
@@ -67,38 +90,30 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 5, trees: int = 8, ca
 
     def hashed(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            matrix = np.stack(frame["embedding"]) if len(frame) else np.empty((0, sizes["size"]))
-            for tree in range(trees):
-                yield frame.assign(tree=tree, string=hash_strings(matrix, tree))
+            if len(frame):
+                matrix = np.stack(frame["embedding"])
+                yield frame.assign(strings=list(np.stack([hash_strings(matrix, tree) for tree in range(trees)], axis=1)))
 
-    rows = usable.mapInPandas(hashed, "vec_id long, embedding array<double>, is_query boolean, tree int, string long")
-    rows = rows.withColumn("part", F.shiftright("string", BITS - cut))
+    forest = stage(usable.mapInPandas(hashed, StructType([*usable.schema, StructField("strings", ArrayType(LongType()))])), "neighbours")
+    part = F.shiftright("string", BITS - cut)
     # A part that many like vectors fill is dealt out further, and its queries visit every share.
-    shares = rows.groupBy("tree", "part").agg(F.ceil(F.count("*") / (2 * part_rows)).alias("shares"))
-    rows = rows.join(shares, ["tree", "part"])
-    own = F.pmod(F.xxhash64("vec_id"), "shares")
-    rows = rows.withColumn("share", F.explode(F.when(F.col("is_query"), F.sequence(F.lit(0).cast("long"), F.col("shares") - 1)).otherwise(F.array(own))))
-    rows = rows.withColumn("listed", F.col("share") == own)
-
-    def search(frame: pd.DataFrame) -> pd.DataFrame:
-        frame = frame.sort_values(["string", "vec_id"])
-        listed = frame[frame["listed"]]
-        ids, matrix = listed["vec_id"].to_numpy(), np.stack(listed["embedding"]) if len(listed) else np.empty((0, 1))
-        norms = np.sqrt(np.einsum("ij,ij->i", matrix, matrix))
-        asked = frame[frame["is_query"]]
-        low, high = ascend(listed["string"].to_numpy(), asked["string"].to_numpy(), candidates)
-        found = []
-        for query, vector, a, b in zip(asked["vec_id"], asked["embedding"], low, high, strict=True):
-            if a == b:
-                continue
-            score = np.einsum("ij,j->i", matrix[a:b], vector) / (norms[a:b] * np.sqrt(np.einsum("i,i->", vector, vector)))
-            score[ids[a:b] == query] = -np.inf
-            near = np.flatnonzero(score >= np.partition(score, -min(k, b - a))[-min(k, b - a)])
-            near = near[np.lexsort((ids[a:b][near], -score[near]))][:k]
-            found += [(query, ids[a + i], score[i]) for i in near if score[i] > -np.inf]
-        return pd.DataFrame(found, columns=["query_id", "vec_id", "score"])
-
-    found = rows.groupBy("tree", "part", "share").applyInPandas(search, NEIGHBOURS)
+    shares = forest.select(F.posexplode("strings").alias("tree", "string")).groupBy("tree", part.alias("part")).agg(
+        F.ceil(F.count("*") / (2 * part_rows)).alias("shares"))
+
+    def dealt(rows: DataFrame) -> DataFrame:
+        rows = rows.select("*", F.posexplode("strings").alias("tree", "string")).drop("strings").withColumn("part", part).join(shares, ["tree", "part"])
+        own = F.pmod(F.xxhash64("vec_id"), "shares")
+        every = F.sequence(F.lit(0).cast("long"), F.col("shares") - 1)
+        rows = rows.withColumn("share", F.explode(F.when(F.col("is_query"), every).otherwise(F.array(own))))
+        return rows.withColumn("listed", F.col("share") == own)
+
+    group = ["tree", "part", "share"]
+    steps = dealt(forest.drop("embedding")).groupBy(group).applyInPandas(offered, "vec_id long, dropped int, n long")
+    enough = F.min(F.when(F.col("n") >= candidates, F.col("dropped")))
+    ends = steps.groupBy("vec_id", "dropped").agg(F.sum("n").alias("n")).groupBy("vec_id").agg(F.coalesce(enough, F.lit(BITS)).alias("dropped"))
+    asked = forest.where("is_query").join(ends, "vec_id")
+    rows = dealt(asked.unionByName(forest.where("not is_query").withColumn("dropped", F.lit(0))))
+    found = rows.groupBy(group).applyInPandas(lambda frame: score_alike(frame, k), NEIGHBOURS)
     best = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return best.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

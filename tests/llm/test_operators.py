@@ -186,7 +186,7 @@ def test_nearest_neighbours(spark):
     vectors[7] = vectors[40]
     rows = [*enumerate(vectors), (400, None), (401, [0.0] * 8), (402, [math.nan] * 8), (403, [None] * 8), (404, [1.0]), (None, vectors[0])]
     frame = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
-    found = nearest(frame, F.col("vec_id") % 20 == 0, candidates=150, part_rows=200).collect()
+    found = nearest(frame, F.col("vec_id") % 20 == 0, candidates=1200, part_rows=200).collect()
     unit = np.array(vectors) / np.linalg.norm(vectors, axis=1)[:, None]
     hits = 0
     for query in range(0, 400, 20):
