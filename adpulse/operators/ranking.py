@@ -4,12 +4,10 @@
   plans it with a partial group limit before the shuffle, so every map task
   sends at most ``k`` rows per group: a group holding a third of all rows
   costs no more network than any other.
-* :func:`number_rows` gives a 1-based position inside each group. It first
-  measures the largest group. When that fits one task comfortably, a plain
-  window does the numbering. Otherwise the rows are range-partitioned on
-  (group, order), so a hot group spans many partitions; each partition
-  numbers its own chunk and adds the count of the group's rows in earlier
-  partitions. The range-sorted table is checkpointed to the shared
+* :func:`number_rows` gives a 1-based position inside each group. The rows are
+  range-partitioned on (group, order), so a hot group spans many partitions;
+  each partition numbers its own chunk and adds the count of the group's rows
+  in earlier partitions. The range-sorted table is checkpointed to the shared
   checkpoint folder so both passes see the same partitioning, and lineage is
   cut for recovery.
 """
@@ -36,23 +34,9 @@ def top_k_per_group(df: DataFrame, group_cols: list[str], order_cols: list, k: i
     return ranked.filter(F.col(rank_col) <= k)
 
 
-# Largest group numbered by a plain window; bigger groups take the chunked path.
-MAX_WINDOW_GROUP = 2_000_000
-
-
-def number_rows(df: DataFrame, group_cols: list[str], order_cols: list,
-                out: str = "row_number", max_window_group: int = MAX_WINDOW_GROUP) -> DataFrame:
+def number_rows(df: DataFrame, group_cols: list[str], order_cols: list, out: str = "row_number") -> DataFrame:
     """1-based row number within each group following ``order_cols``; exact for any group size."""
     order = [_sort_col(c) for c in order_cols]
-    largest = (df.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_n"))
-               .agg(F.max("_n")).collect()[0][0]) if group_cols else df.count()
-    if largest is None or largest <= max_window_group:
-        w = Window.partitionBy(*group_cols).orderBy(*order) if group_cols else Window.orderBy(*order)
-        return df.withColumn(out, F.row_number().over(w).cast("long"))
-    return _number_rows_chunked(df, group_cols, order, out)
-
-
-def _number_rows_chunked(df: DataFrame, group_cols: list[str], order: list, out: str) -> DataFrame:
     ensure_checkpoint_dir(df.sparkSession)
     group_sort = [F.col(c).asc_nulls_first() for c in group_cols]
     frozen = (df.orderBy(*group_sort, *order)

@@ -77,12 +77,10 @@ def test_number_rows_splits_a_hot_group(spark):
     # One group holds most rows; numbering must still be a gapless 1..n per group.
     rows = [("hot", i) for i in range(3000)] + [("cold", i) for i in range(7)] + [(None, 1), (None, 2)]
     df = spark.createDataFrame(rows, "g string, v long").repartition(8)
-    for limit in (100, 10_000):
-        out = number_rows(df, ["g"], [F.col("v").desc()], max_window_group=limit)
-        got = {(r.g, r.v): r.row_number for r in out.collect()}
-        assert got[("hot", 2999)] == 1 and got[("hot", 0)] == 3000
-        assert got[("cold", 6)] == 1 and got[(None, 2)] == 1 and got[(None, 1)] == 2
-        assert len(got) == len(rows)
+    out = number_rows(df, ["g"], [F.col("v").desc()])
+    got = {(r.g, r.v): r.row_number for r in out.collect()}
+    assert got == {(g, v): {"hot": 3000, "cold": 7, None: 3}[g] - v for g, v in rows}
+    assert number_rows(df.limit(0), ["g"], ["v"]).count() == 0
 
 
 def test_top_k_is_exact(spark):
