@@ -21,8 +21,12 @@ from adpulse.llm.staging import stage
 
 
 def in_a_known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents without any letter and name the language of those that lack one."""
-    found = identify(docs, profiles(docs)).where(F.col("lang_pred") != UNKNOWN)
+    """Drop documents without any letter and name the language of those that lack one.
+
+    Where no document names a language, there is none to learn and all become ``und``.
+    """
+    has_letter = (F.col("lang_pred") != UNKNOWN) | F.col("text").rlike(r"\p{L}")
+    found = identify(docs, profiles(docs)).where(has_letter)
     return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
 
 

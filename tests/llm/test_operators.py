@@ -29,6 +29,7 @@ from adpulse.llm.passages import remove_repeats
 from adpulse.llm.tool_chat import link_tool_calls
 from adpulse.llm.transducer import encode_and_decode, look_up, minimal_automaton
 from adpulse.llm.url_rules import judge_urls
+from corpus_pipeline import in_a_known_language
 
 TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 SCHEMA = "doc_id long, text string, lang string, kept string, digest string"  # two names that operators use themselves
@@ -160,6 +161,11 @@ def test_languages(spark, docs, none):
     assert {r.lang_pred for r in identify(docs, profiles(none)).collect()} == {"und"}
 
 
+def test_documents_stay_where_no_language_is_named(spark):
+    texts = spark.createDataFrame([(1, "the cat", None), (2, "12 !", None), (3, None, None), (4, "\u4e2d", None)], "doc_id long, text string, lang string")
+    assert {r.doc_id: r.lang for r in in_a_known_language(spark, texts, "").collect()} == {1: "und", 4: "und"}
+
+
 @pytest.mark.parametrize("weak", [False, True])
 def test_exact_copies(docs, none, weak):
     """Also with a digest that many different texts share, which full comparison has to tell apart."""
