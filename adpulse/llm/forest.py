@@ -6,6 +6,10 @@ a query descends to the longest prefix that it shares with others. From there it
 ascends to shorter ones, in all trees at once, until they offer enough candidates
 together. Those are scored exactly. Trees are cut by their first bits into parts of bounded size, so
 that each task sorts and searches one part.
+
+How likely two vectors share a prefix follows from their angle. So the score of
+the last neighbour found tells how likely a nearer one was missed. Queries for
+which that is too likely ascend to the root, where all rows are.
 """
 
 from __future__ import annotations
@@ -68,12 +72,14 @@ def score_alike(frame: pd.DataFrame, k: int) -> pd.DataFrame:
 
 
 def nearest(vectors: DataFrame, is_query: Column, k: int = 5, trees: int = 8, candidates: int = 65536,
-            part_rows: int = 65536) -> DataFrame:
+            part_rows: int = 65536, missed: float = 0.01) -> DataFrame:
     """The ``k`` nearest other rows of every query row in ``vectors`` (vec_id, embedding), by cosine.
 
     A query ascends in all trees at once, a bit at a time, until together they
     offer at least ``candidates`` rows (one that several trees offer counts for
-    each), or all rows of its parts. Returns query_id, rank, vec_id and score,
+    each), or all rows of its parts. It is compared with all rows if a vector as
+    near as the last of its ``k`` would still be missed with a probability above
+    ``missed``, so recall does not depend on the number of rows. Returns query_id, rank, vec_id and score,
     nearest first, ties to the smaller vec_id. Rows without an id and vectors
     that are null, empty, zero, of another length than most, or hold null or
     non-finite numbers take no part. Of repeated rows with one id, the nearest
@@ -82,7 +88,8 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 5, trees: int = 8, ca
     usable = vectors.select(F.col("vec_id").cast("long"), "embedding", F.coalesce(is_query, F.lit(False)).alias("is_query")).where(
         F.col("vec_id").isNotNull() & F.exists("embedding", lambda x: x != 0)
         & F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))))
-    sizes = usable.groupBy(F.size("embedding").alias("size")).count().orderBy(F.desc("count"), "size").first()
+    sizes = usable.groupBy(F.size("embedding").alias("size")).agg(
+        F.count("*").alias("count"), F.count_if("is_query").alias("asked")).orderBy(F.desc("count"), "size").first()
     if sizes is None:
         return vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
     usable = usable.where(F.size("embedding") == sizes["size"])
@@ -114,9 +121,31 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 5, trees: int = 8, ca
     asked = forest.where("is_query").join(ends, "vec_id")
     rows = dealt(asked.unionByName(forest.where("not is_query").withColumn("dropped", F.lit(0))))
     found = rows.groupBy(group).applyInPandas(lambda frame: score_alike(frame, k), NEIGHBOURS)
-    best = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return best.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+
+    def best(found: DataFrame) -> DataFrame:
+        rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+        found = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
+        return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+
+    near = stage(best(found), "neighbours")
+    last = near.where(F.col("rank") == k).select(F.col("query_id").alias("vec_id"), "score").join(ends, "vec_id")
+    same_bit = 1 - F.acos(F.greatest(F.least("score", F.lit(1.0)), F.lit(-1.0))) / np.pi
+    same_prefix = F.pow(same_bit, F.greatest(BITS - F.col("dropped"), F.lit(cut)))
+    sure = last.where(F.pow(1 - same_prefix, F.lit(trees)) <= missed).select("vec_id")
+
+    # Every slice of the rows meets every slice of the queries that are left.
+    row_slices, query_slices = max(trees, -(-sizes["count"] // part_rows)), max(1, -(-sizes["asked"] // part_rows))
+
+    def sliced(rows: DataFrame, listed: bool) -> DataFrame:
+        own = [F.array(F.pmod(F.xxhash64("vec_id"), F.lit(n))) for n in (row_slices, query_slices)]
+        every = [F.sequence(F.lit(0).cast("long"), F.lit(n - 1).cast("long")) for n in (row_slices, query_slices)]
+        rows = rows.select("vec_id", "embedding", F.lit(listed).alias("listed"), F.lit(not listed).alias("is_query"), F.lit(0).alias("string"),
+                           F.lit(BITS).alias("dropped"), F.explode(own[0] if listed else every[0]).alias("row_slice"))
+        return rows.withColumn("query_slice", F.explode(every[1] if listed else own[1]))
+
+    root = sliced(forest, True).union(sliced(forest.where("is_query").join(sure, "vec_id", "left_anti"), False))
+    rest = root.groupBy("row_slice", "query_slice").applyInPandas(lambda frame: score_alike(frame, k), NEIGHBOURS)
+    return best(near.drop("rank").union(rest))
 
 
 def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:

@@ -204,6 +204,16 @@ def test_nearest_neighbours(spark):
     assert nearest(frame.limit(0), F.lit(True)).count() == 0
 
 
+def test_neighbours_are_found_however_many_rows_there_are(spark):
+    """Few candidates and small parts, and vectors without near neighbours."""
+    vectors = np.random.default_rng(3).normal(size=(4000, 16))
+    frame = spark.createDataFrame(list(enumerate(vectors.tolist())), "vec_id long, embedding array<double>")
+    found = {(r.query_id, r.vec_id) for r in nearest(frame, F.col("vec_id") % 100 == 0, candidates=400, part_rows=500).collect()}
+    unit = vectors / np.linalg.norm(vectors, axis=1)[:, None]
+    want = {(q, int(i)) for q in range(0, 4000, 100) for i in np.argsort(-(unit @ unit[q]))[1:6]}
+    assert len(found) == 200 and len(found & want) >= 196
+
+
 def test_repeated_passages(docs, none):
     size = 60
     texts = [(t or "").encode() for _, t, *_ in odd_rows()]
