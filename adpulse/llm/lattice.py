@@ -16,6 +16,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,8 +25,10 @@ from adpulse.llm.language import held_out
 from adpulse.llm.staging import stage
 
 LONGEST = 16  # bytes of the longest piece in the lattice
-BLOCK_DOCS = 8192
+BLOCK_BYTES = 32 << 20  # text that is scored together, unless a single one is longer
 STEP = np.uint64(0x9E3779B97F4A7C15)
+BLOCKS = pa.schema([("block", pa.int64()), ("number", pa.int32()), ("word", pa.string()), ("n", pa.int64()),
+                    ("doc_id", pa.int64()), ("training", pa.bool_()), ("words", pa.list_(pa.int32()))])
 SCORES = "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
 
 
@@ -83,7 +86,17 @@ def _prefix_hashes(letters: np.ndarray) -> np.ndarray:
     return out
 
 
-def score_texts(docs: DataFrame, training: Column, tokenizer: str) -> DataFrame:
+def blocks_of(batch: pa.RecordBatch, size: int) -> Iterator[pa.RecordBatch]:
+    """Cut the batch so that the texts of a part have at most ``size`` bytes together, or are a single one."""
+    ends = np.cumsum(pc.fill_null(pc.binary_length(batch["text"]), 0).to_numpy(zero_copy_only=False).astype(np.int64))
+    start = 0
+    while start < batch.num_rows:
+        stop = max(start + 1, int(np.searchsorted(ends, size + (ends[start - 1] if start else 0), "right")))
+        yield batch.slice(start, stop - start)
+        start = stop
+
+
+def score_texts(docs: DataFrame, training: Column, tokenizer: str, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """Score every text of ``docs`` (doc_id, text) under the model of its ``training`` rows.
 
     Words are lower-cased and cut at ASCII white space; each text ends with one
@@ -96,25 +109,30 @@ def score_texts(docs: DataFrame, training: Column, tokenizer: str) -> DataFrame:
     with open(tokenizer, "rb") as file:
         config = spark.sparkContext.broadcast(file.read())
     docs = docs.select(F.col("doc_id").cast("long"), "text", F.coalesce(training, F.lit(False)).alias("training"))
-    totals = docs.agg(F.count("*").alias("docs"), F.sum(F.col("training").cast("long")).alias("training"),
-                      F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).first()
-    # Neighbouring ids share a block, so a task meets few blocks and counts each word once for each.
-    blocks = totals["docs"] // BLOCK_DOCS + 1
-    width = ((totals["high"] or 0) - (totals["low"] or 0)) // blocks + 1
-    docs = docs.withColumn("block", F.coalesce(F.floor((F.col("doc_id") - (totals["low"] or 0)) / width), F.lit(0)))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for block in pc.unique(batch["block"]):
-                for learn in (True, False):
-                    rows = batch.filter(pc.and_(pc.equal(batch["block"], block), pc.equal(batch["training"], learn)))
-                    found = pc.value_counts(words_of(rows["text"]).flatten())
-                    found = found.filter(pc.not_equal(found.field("values"), ""))
-                    yield pa.RecordBatch.from_arrays([pa.array([block.as_py()] * len(found), pa.int64()), found.field("values"),
-                                                      found.field("counts") if learn else pa.array(np.zeros(len(found), np.int64))],
-                                                     names=["block", "word", "n"])
-
-    seen = stage(docs.select("block", "text", "training").mapInArrow(count, "block long, word string, n long"), "lattice")
+        """Each block's distinct words, and its texts as numbers of these words."""
+        block = TaskContext.get().partitionId() << 32
+        for rows in (part for batch in batches for part in blocks_of(batch, block_bytes)):
+            split = words_of(rows["text"])
+            coded = split.flatten().dictionary_encode()
+            real = pc.not_equal(coded.dictionary, "").to_numpy(zero_copy_only=False)
+            number, sizes = coded.indices.to_numpy(), pc.list_value_length(split).to_numpy(zero_copy_only=False)
+            text = np.repeat(np.arange(len(split)), sizes)[real[number]]
+            number = number[real[number]]
+            learned = rows["training"].to_numpy(zero_copy_only=False)
+            n = np.bincount(number[learned[text]], minlength=len(real))[real]
+            ends = np.concatenate([[0], np.cumsum(np.bincount(text, minlength=len(split)))])
+            words = pa.table({"block": np.full(len(n), block), "number": np.flatnonzero(real).astype(np.int32), "word": coded.dictionary.filter(pa.array(real)), "n": n})
+            texts = pa.table({"block": np.full(len(split), block), "doc_id": rows["doc_id"], "training": rows["training"],
+                              "words": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(number, pa.int32()))})
+            for table in (words, texts):
+                yield from pa.concat_tables([BLOCKS.empty_table(), table], promote_options="default").cast(BLOCKS).to_batches()
+            block += 1
+
+    blocks = stage(docs.mapInArrow(count, "block long, number int, word string, n long, doc_id long, training boolean, words array<int>"), "lattice")
+    seen = blocks.where("word is not null").select(F.col("block").alias("in_block"), "number", "word", "n")
+    texts = blocks.where("words is not null").select("block", "doc_id", "training", "words")
     words = stage(seen.groupBy("word").agg(F.sum("n").alias("n")), "lattice")
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -135,7 +153,7 @@ def score_texts(docs: DataFrame, training: Column, tokenizer: str) -> DataFrame:
     bpe = shared_bpe(config.value)
     weights = np.ones(len(bpe.lengths))
     weights[[r.piece for r in counted]] += [r.n for r in counted]
-    end_count = totals["training"] or 0
+    end_count = texts.where("training").count()
     whole = weights.sum() + end_count + 1
     log_weight, log_end = np.log10(weights / whole), float(np.log10((end_count + 1) / whole))
     sent = spark.sparkContext.broadcast(log_weight)
@@ -159,15 +177,15 @@ def score_texts(docs: DataFrame, training: Column, tokenizer: str) -> DataFrame:
             log_p = mixed(batch["n"].to_numpy(), lattice.score(spaced))
             yield pa.RecordBatch.from_arrays([batch["word"], batch["n"], pa.array(log_p)], names=["word", "n", "log_p"])
 
-    weighed = seen.select("block", "word").distinct().join(words.mapInArrow(weigh, "word string, n long, log_p double"), "word")
+    weighed = seen.select("in_block", "number", "word").join(words.mapInArrow(weigh, "word string, n long, log_p double"), "word").drop("word")
 
     def add_up(texts: pa.Table, weighed: pa.Table) -> pa.Table:
-        split = words_of(texts["text"].combine_chunks())
-        flat = split.flatten()
+        split = texts["words"].combine_chunks()
         row = np.repeat(np.arange(len(split)), pc.list_value_length(split).to_numpy(zero_copy_only=False))
-        real = pc.not_equal(flat, "").to_numpy(zero_copy_only=False)
-        row, flat = row[real], flat.filter(pa.array(real))
-        at = pc.index_in(flat, weighed["word"].combine_chunks()).to_numpy(zero_copy_only=False).astype(np.int64)
+        number = weighed["number"].to_numpy()
+        place = np.zeros(number.max(initial=-1) + 1, np.int64)
+        place[number] = np.arange(len(number))
+        at = place[split.flatten().to_numpy()]
         n, log_p = weighed["n"].to_numpy(), weighed["log_p"].to_numpy()
         tokens = np.bincount(row, minlength=len(split)) + 1
 
@@ -179,7 +197,7 @@ def score_texts(docs: DataFrame, training: Column, tokenizer: str) -> DataFrame:
             "n_known": total(n > 0).astype(np.int64) + bool(end_count), "train_tokens": np.full(len(split), train_tokens),
             "base_score": total(np.log10(n + 1)) + np.log10(end_count + 1) - tokens * log_base, "score": total(log_p) + log_end})
 
-    return docs.groupBy("block").cogroup(weighed.groupBy("block")).applyInArrow(add_up, SCORES)
+    return texts.groupBy("block").cogroup(weighed.groupBy("in_block")).applyInArrow(add_up, SCORES)
 
 
 def scored_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -22,7 +22,7 @@ from adpulse.llm.encoder import encode_texts, shared_bpe
 from adpulse.llm.exact_dedup import exact_duplicates, update_groups
 from adpulse.llm.forest import nearest
 from adpulse.llm.language import identify, profiles
-from adpulse.llm.lattice import Lattice, score_texts
+from adpulse.llm.lattice import Lattice, blocks_of, score_texts
 from adpulse.llm.near_dedup import near_duplicates
 from adpulse.llm.packing import pack, plan_slots
 from adpulse.llm.passages import remove_repeats
@@ -152,6 +152,19 @@ def test_text_scores(docs, none):
     assert score_texts(none, F.lit(True), TOKENIZER).count() == 0
 
 
+def test_texts_are_scored_in_blocks_of_bounded_size(spark):
+    """Blocks follow the order of the rows, whatever their ids are."""
+    import pyarrow as pa
+
+    batch = pa.record_batch({"text": [None, "aaaa", "bbbbbb", "c", "d" * 30, "", "ee"]})
+    assert [b.num_rows for b in blocks_of(batch, 10)] == [3, 1, 1, 2]
+    rows = [(i, prose(i, 20)) for i in range(50)] + [(10**15, "far off"), (None, "no id")]
+    texts = spark.createDataFrame(rows, "doc_id long, text string").repartition(2)
+    few, many = ({r.doc_id: (r.n_tokens, round(r.base_score, 6), round(r.score, 6)) for r in score_texts(texts, F.lit(True), TOKENIZER, size).collect()}
+                 for size in (1 << 20, 300))
+    assert len(few) == 52 and few == many
+
+
 def test_languages(spark, docs, none):
     labelled = spark.createDataFrame([("the cat and the dog", "en"), ("der Hund und die Katze", "de"), (None, "de"), ("x", None)], "text string, lang string")
     known = profiles(labelled)
