@@ -24,7 +24,6 @@ from adpulse.llm.encoder import shared_bpe
 from adpulse.llm.language import held_out
 from adpulse.llm.staging import stage
 
-LONGEST = 16  # bytes of the longest piece in the lattice
 BLOCK_BYTES = 32 << 20  # text that is scored together, unless a single one is longer
 STEP = np.uint64(0x9E3779B97F4A7C15)
 BLOCKS = pa.schema([("block", pa.int64()), ("number", pa.int32()), ("word", pa.string()), ("n", pa.int64()),
@@ -41,14 +40,16 @@ class Lattice:
     """Pieces by length, each with its log10 probability."""
 
     def __init__(self, tokens: dict[int, bytes], log_weight: np.ndarray):
-        self.keys, self.values = [np.empty(0, np.uint64)] * (LONGEST + 1), [np.empty(0)] * (LONGEST + 1)
-        for size in range(1, LONGEST + 1):
-            ids = np.array([i for i, token in tokens.items() if len(token) == size], np.int64)
-            if len(ids):
-                letters = np.frombuffer(b"".join(tokens[i] for i in ids.tolist()), np.uint8).reshape(-1, size)
-                keys = _prefix_hashes(letters)[:, -1]
-                order = np.argsort(keys)
-                self.keys[size], self.values[size] = keys[order], log_weight[ids[order]]
+        by_size: dict[int, list[int]] = {}
+        for i, token in tokens.items():
+            by_size.setdefault(len(token), []).append(i)
+        self.pieces: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+        for size in sorted(by_size.keys() - {0}):
+            ids = np.array(by_size[size], np.int64)
+            letters = np.frombuffer(b"".join(tokens[i] for i in ids.tolist()), np.uint8).reshape(-1, size)
+            keys = _prefix_hashes(letters)[:, -1]
+            order = np.argsort(keys)
+            self.pieces[size] = keys[order], log_weight[ids[order]]
 
     def score(self, words: list[bytes]) -> np.ndarray:
         """log10 probability of each word over all its segmentations."""
@@ -62,17 +63,16 @@ class Lattice:
 
     def _forward(self, letters: np.ndarray) -> np.ndarray:
         hashes = _prefix_hashes(letters)
-        powers = np.multiply.accumulate(np.full(LONGEST, STEP))
+        powers = np.multiply.accumulate(np.full(max(self.pieces), STEP))
         reached = np.full((letters.shape[1] + 1, len(letters)), -np.inf)
         reached[0] = 0
         for end in range(1, letters.shape[1] + 1):
             ways = []
-            for size in range(1, min(end, LONGEST) + 1):
-                keys = self.keys[size]
-                if len(keys):
+            for size, (keys, values) in self.pieces.items():
+                if size <= end:
                     key = hashes[:, end] - hashes[:, end - size] * powers[size - 1]
                     at = np.minimum(np.searchsorted(keys, key), len(keys) - 1)
-                    ways.append(np.where(keys[at] == key, self.values[size][at] + reached[end - size], -np.inf))
+                    ways.append(np.where(keys[at] == key, values[at] + reached[end - size], -np.inf))
             best = np.maximum(np.max(ways, axis=0), -1e300)  # finite where no way leads
             reached[end] = best + np.log10(np.sum(np.power(10.0, np.array(ways) - best), axis=0))
         return reached[-1]

@@ -139,6 +139,8 @@ def test_lattice_adds_up_all_segmentations():
     weight = np.log10([0.4, 0.3, 0.2, 0.1])
     found = Lattice(tokens, weight).score([b"aba", b"b", b"abc"])
     assert np.allclose(10 ** found, [0.4 * 0.3 * 0.4 + 0.2 * 0.4 + 0.4 * 0.1, 0.3, 0])
+    long = Lattice({0: b"-", 1: b"-" * 40}, np.log10([0.1, 0.5])).score([b"-" * 40])
+    assert np.allclose(10 ** long, 0.5)
 
 
 def test_text_scores(docs, none):
