@@ -7,6 +7,9 @@ order of the suffixes that start one byte earlier is then induced by a bucket
 pass over that byte, and so on through the surroundings. In every order equal
 strings are neighbours, and the common prefix of neighbours shows which strings
 of the wanted length repeat.
+
+Where very many different surroundings have one anchor, they are not sorted
+together. Each string around the anchor is counted by its hash instead.
 """
 
 from __future__ import annotations
@@ -15,7 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 
@@ -24,6 +27,7 @@ from adpulse.llm.staging import stage, text_bytes, whole_groups
 BASE = 0x9E3779B97F4A7C15
 PLACES = "row_key long, place int, anchor long, around long"
 AROUND = "anchor long, around long, before binary, after binary"
+WINDOWS = "anchor long, around long, step int, string long"
 COVERS = "anchor long, around long, start int, stop int"
 
 
@@ -109,7 +113,29 @@ def repeated_windows(table: pa.Table, size: int, anchor: int) -> pa.Table:
                      "start": pa.array(-most[found], pa.int32()), "stop": pa.array(size - least[found], pa.int32())})
 
 
-def _matrix(column: pa.ChunkedArray, width: int, from_end: bool) -> tuple[np.ndarray, np.ndarray]:
+def hashed_windows(table: pa.RecordBatch, size: int, anchor: int) -> Iterator[pa.RecordBatch]:
+    """Every string of ``size`` bytes that holds the anchor: how many bytes before it belong to the string, and a hash."""
+    reach = size - anchor
+    (after, after_size), (before, before_size) = (_matrix(table[c], reach, c == "before") for c in ("after", "before"))
+    ahead, back = _prefix_hashes(after), _prefix_hashes(before)
+    for step in range(reach + 1):
+        rows = np.flatnonzero((before_size >= step) & (after_size >= reach - step))
+        string = (back[rows, step] * np.uint64(0xBF58476D1CE4E5B9)) ^ (ahead[rows, reach - step] + np.uint64(step))
+        yield pa.RecordBatch.from_arrays([table["anchor"].take(pa.array(rows)), table["around"].take(pa.array(rows)),
+                                          pa.array(np.full(len(rows), step, np.int32)), pa.array(string.view(np.int64))],
+                                         names=["anchor", "around", "step", "string"])
+
+
+def _prefix_hashes(letters: np.ndarray) -> np.ndarray:
+    """Hashes of every prefix of each row, the empty one first."""
+    out = np.zeros((len(letters), letters.shape[1] + 1), np.uint64)
+    for i in range(letters.shape[1]):
+        mixed = (out[:, i] ^ (letters[:, i].astype(np.uint64) + np.uint64(1))) * np.uint64(BASE)
+        out[:, i + 1] = mixed ^ (mixed >> np.uint64(32))
+    return out
+
+
+def _matrix(column: pa.Array | pa.ChunkedArray, width: int, from_end: bool) -> tuple[np.ndarray, np.ndarray]:
     """The first ``width`` bytes of each value, or the last ones backwards, and how many there are."""
     values = column.to_pylist()
     sizes = np.array([len(v) for v in values])
@@ -128,14 +154,15 @@ def cut_spans(text: bytes, spans: list[tuple[int, int]]) -> tuple[bytes, int]:
     return b"".join([*kept, text[end:]]), gaps
 
 
-def remove_repeats(docs: DataFrame, size: int = 200, anchor: int = 100, replace: bool = False) -> DataFrame:
+def remove_repeats(docs: DataFrame, size: int = 200, anchor: int = 100, replace: bool = False, together: int = 50_000) -> DataFrame:
     """Cut every byte of ``docs`` (doc_id, text) that a repeated string of ``size`` bytes covers.
 
     A string repeats if it also starts anywhere else, in the same text or
     another; all copies are cut. Adds kept (the remaining bytes), n_bytes,
     n_removed and n_spans to the columns of ``docs``. Null counts as empty, and
     repeated rows are copies of each other. With ``replace``, the remaining bytes
-    also become the text, less characters of which only a part remains.
+    also become the text, less characters of which only a part remains. At most
+    ``together`` different surroundings of one anchor are sorted in one task.
     """
     docs = docs.drop("kept", "n_bytes", "n_removed", "n_spans", "row_key", "spans")
     keyed = docs.withColumn("row_key", F.xxhash64("doc_id", "text"))
@@ -164,6 +191,10 @@ def remove_repeats(docs: DataFrame, size: int = 200, anchor: int = 100, replace:
         for table in whole_groups(batches, "anchor", 50_000):
             yield from repeated_windows(table, size, anchor).to_batches()
 
+    def windowed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from hashed_windows(batch, size, anchor)
+
     places = stage(keyed.select("row_key", "text").mapInArrow(scan, PLACES), "passages")
     shared = places.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
     places = stage(places.join(shared, "anchor"), "passages")
@@ -172,10 +203,21 @@ def remove_repeats(docs: DataFrame, size: int = 200, anchor: int = 100, replace:
     surroundings = stage(surroundings.join(kinds, "anchor"), "passages")
     # Surroundings that occur twice repeat as a whole; the others are compared with those of the same anchor.
     whole = surroundings.where("n > 1").select("anchor", "around", F.lit(-reach).alias("start"), F.lit(size).alias("stop"))
-    wanted = surroundings.where("kinds > 1").groupBy("at.row_key").agg(F.collect_list(F.struct("anchor", "around", "at.place")).alias("places"))
-    # With all columns kept, this join and the last one read the same shuffled texts.
-    texts = keyed.join(wanted, "row_key").mapInArrow(fetch, AROUND)
-    compared = texts.repartition("anchor").sortWithinPartitions("anchor", "after").mapInArrow(compare, COVERS)
+
+    def fetched(chosen: Column) -> DataFrame:
+        wanted = surroundings.where(chosen).groupBy("at.row_key").agg(F.collect_list(F.struct("anchor", "around", "at.place")).alias("places"))
+        # With all columns kept, this join and the last one read the same shuffled texts.
+        return keyed.join(wanted, "row_key").mapInArrow(fetch, AROUND)
+
+    few = fetched((F.col("kinds") > 1) & (F.col("kinds") <= together))
+    compared = few.repartition("anchor").sortWithinPartitions("anchor", "after").mapInArrow(compare, COVERS)
+    crowded = F.col("kinds") > max(together, 1)
+    if not surroundings.where(crowded).isEmpty():
+        windows = stage(fetched(crowded), "passages").mapInArrow(windowed, WINDOWS)
+        key = ["anchor", "step", "string"]
+        repeated = windows.groupBy(key).agg(F.count("*").alias("n")).where("n > 1").select(key)
+        compared = compared.union(windows.join(repeated, key).select(
+            "anchor", "around", (-F.col("step")).alias("start"), (size - F.col("step")).alias("stop")))
     covers = whole.union(compared).groupBy("anchor", "around").agg(F.min("start").alias("start"), F.max("stop").alias("stop"))
     spans = places.join(covers, ["anchor", "around"]).groupBy("row_key").agg(
         F.collect_set(F.struct((F.col("place") + F.col("start")).alias("start"), (F.col("place") + F.col("stop")).alias("stop"))).alias("spans"))

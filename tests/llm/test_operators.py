@@ -229,7 +229,9 @@ def test_neighbours_are_found_however_many_rows_there_are(spark):
     assert len(found) == 200 and len(found & want) >= 196
 
 
-def test_repeated_passages(docs, none):
+@pytest.mark.parametrize("together", [50_000, 1])
+def test_repeated_passages(docs, none, together):
+    """Also where no two surroundings of an anchor may be sorted together."""
     size = 60
     texts = [(t or "").encode() for _, t, *_ in odd_rows()]
     starts = Counter(t[i:i + size] for t in texts for i in range(len(t) - size + 1))
@@ -240,7 +242,7 @@ def test_repeated_passages(docs, none):
             if starts[t[i:i + size]] > 1:
                 covered[i:i + size] = True
         want[bytes(np.frombuffer(t, np.uint8)[~covered[:len(t)]])] += 1
-    found = remove_repeats(docs, size=size, anchor=30)
+    found = remove_repeats(docs, size=size, anchor=30, together=together)
     assert Counter(bytes(r.kept) for r in found.collect()) == want
     assert remove_repeats(none).count() == 0
 
