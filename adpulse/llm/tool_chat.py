@@ -72,8 +72,9 @@ def link_tool_calls(messages: DataFrame, tools: DataFrame) -> DataFrame:
     a call and per other message: conv_id, turn, place (in the turn), level,
     call_id, tool, status, problems and message. By (level, turn, place) every call
     of a conversation follows those it uses. Status is plain for other messages
-    (level null), and otherwise the first that holds of orphan_result, cyclic,
-    invalid, no_result and ok. Of several results for one id the earliest
+    (level null), and otherwise the first that holds of orphan_result, unlinkable,
+    cyclic, invalid, no_result and ok. Calls without an id or a conversation are
+    unlinkable; such results are orphans that keep their text as it is. Of several results for one id the earliest
     counts; calls that repeat an id share its level and result. Null texts are
     plain messages with null content.
     """
@@ -83,7 +84,7 @@ def link_tool_calls(messages: DataFrame, tools: DataFrame) -> DataFrame:
     calls = calls.select("conv_id", "turn", "place", F.col("call.id").alias("call_id"), F.col("call.name").alias("tool"),
                          F.to_json("call.arguments").alias("arguments"))
     results = messages.where("role = 'tool'").withColumn("result", F.from_json("text", RESULT))
-    results = results.groupBy("conv_id", F.col("result.tool_call_id").alias("call_id")).agg(
+    results = results.where("conv_id is not null and result.tool_call_id is not null").groupBy("conv_id", F.col("result.tool_call_id").alias("call_id")).agg(
         F.min(F.struct("turn", F.to_json("result.content").alias("content"))).alias("result"))
     used = F.array_distinct(F.regexp_extract_all("arguments", F.lit(r'\{"\$result":"([^"]+)"\}'), 1))
     uses = calls.where("call_id is not null").select(*key, F.explode_outer(used).alias("used_id")).distinct()
@@ -95,7 +96,7 @@ def link_tool_calls(messages: DataFrame, tools: DataFrame) -> DataFrame:
               .join(call_levels(uses), key, "left").join(parameters, "tool", "left"))
     is_call = F.col("is_call").isNotNull()
     problems = F.when(is_call, _problems(F.col("arguments"), F.col("parameters"))).otherwise(F.array().cast("array<string>"))
-    status = (F.when(~is_call, "orphan_result").when(F.col("level").isNull(), "cyclic").when(F.size(problems) > 0, "invalid")
+    status = (F.when(~is_call, "orphan_result").when(F.col("conv_id").isNull() | F.col("call_id").isNull(), "unlinkable").when(F.col("level").isNull(), "cyclic").when(F.size(problems) > 0, "invalid")
               .when(F.col("result").isNull(), "no_result").otherwise("ok"))
     call = F.struct(F.try_parse_json("arguments").alias("arguments"), F.col("call_id").alias("id"), F.col("tool").alias("name"),
                     F.try_parse_json("result.content").alias("result"))
@@ -104,8 +105,9 @@ def link_tool_calls(messages: DataFrame, tools: DataFrame) -> DataFrame:
                            F.to_json(F.struct(F.lit("tool").alias("role"), call.alias("tool_call"))).alias("message"))
     is_plain = F.coalesce(F.col("role"), F.lit("")) != "tool"
     has_calls = (F.col("role") == "assistant") & (F.size(F.from_json("text", CALLS)["tool_calls"]) > 0)
-    plain = messages.where(is_plain & ~F.coalesce(has_calls, F.lit(False))).select(
+    no_key = F.col("conv_id").isNull() | F.from_json("text", RESULT)["tool_call_id"].isNull()
+    plain = messages.where(F.when(is_plain, ~F.coalesce(has_calls, F.lit(False))).otherwise(no_key)).select(
         "conv_id", "turn", F.lit(0).alias("place"), F.lit(None).cast("int").alias("level"), F.lit(None).cast("string").alias("call_id"),
-        F.lit(None).cast("string").alias("tool"), F.lit("plain").alias("status"), F.array().cast("array<string>").alias("problems"),
+        F.lit(None).cast("string").alias("tool"), F.when(is_plain, "plain").otherwise("orphan_result").alias("status"), F.array().cast("array<string>").alias("problems"),
         F.to_json(F.struct(F.col("text").alias("content"), "role"), {"ignoreNullFields": "false"}).alias("message"))
     return linked.union(plain)

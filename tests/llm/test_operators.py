@@ -134,6 +134,17 @@ def test_tool_calls_are_ordered_checked_and_linked(spark):
     assert sum(r.status == "plain" for r in linked) == 3
 
 
+def test_tool_messages_without_an_id_are_kept(spark):
+    """The chat is made up, with broken and plain tool messages."""
+    call = json.dumps({"tool_calls": [{"name": "sum", "arguments": {}}]})
+    told = ["done", "{broken", json.dumps({"content": 1}), None]
+    rows = [(1, 0, "assistant", call), *((1, i + 1, "tool", t) for i, t in enumerate(told)), (None, 9, "tool", json.dumps({"tool_call_id": "1", "content": 2}))]
+    tools = spark.createDataFrame([("sum", "a", "number", False)], "tool string, name string, type string, required boolean")
+    linked = link_tool_calls(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string"), tools).collect()
+    assert {r.turn: r.status for r in linked} == {0: "unlinkable", **dict.fromkeys([1, 2, 3, 4, 9], "orphan_result")}
+    assert sorted(json.loads(r.message)["content"] or "" for r in linked if r.turn in (1, 2, 3, 4)) == sorted(t or "" for t in told)
+
+
 def test_lattice_adds_up_all_segmentations():
     tokens = {0: b"a", 1: b"b", 2: b"ab", 3: b"ba"}
     weight = np.log10([0.4, 0.3, 0.2, 0.1])
