@@ -23,11 +23,13 @@ from adpulse.llm.staging import stage
 def in_a_known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents without any letter and name the language of those that lack one.
 
-    Where no document names a language, there is none to learn and all become ``und``.
+    Texts that have nothing in common with any learned language become ``und``, and
+    so do all where no document names one.
     """
     has_letter = (F.col("lang_pred") != UNKNOWN) | F.col("text").rlike(r"\p{L}")
     found = identify(docs, profiles(docs)).where(has_letter)
-    return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
+    named = F.when(F.col("score") > 0, F.col("lang_pred")).otherwise(UNKNOWN)
+    return found.withColumn("lang", F.coalesce("lang", named)).select(docs.columns)
 
 
 def without_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

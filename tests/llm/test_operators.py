@@ -190,6 +190,8 @@ def test_languages(spark, docs, none):
 def test_documents_stay_where_no_language_is_named(spark):
     texts = spark.createDataFrame([(1, "the cat", None), (2, "12 !", None), (3, None, None), (4, "\u4e2d", None)], "doc_id long, text string, lang string")
     assert {r.doc_id: r.lang for r in in_a_known_language(spark, texts, "").collect()} == {1: "und", 4: "und"}
+    named = texts.union(spark.createDataFrame([(5, "the dog", "en")], texts.schema))
+    assert {r.doc_id: r.lang for r in in_a_known_language(spark, named, "").collect()} == {1: "en", 4: "und", 5: "en"}
 
 
 @pytest.mark.parametrize("weak", [False, True])
