@@ -33,9 +33,9 @@ def clean_missing(df: DataFrame, cols: list[str] | None = None, fill=None) -> Da
     return out
 
 
-def preview(df: DataFrame, order: list, n: int = 5) -> DataFrame:
-    """The first ``n`` rows in ``order`` (a distributed top-n)."""
-    return df.orderBy(*order).limit(n)
+def preview(df: DataFrame, order: list | None = None, n: int = 5) -> DataFrame:
+    """The first ``n`` rows in ``order`` (a distributed top-n), or any ``n`` without one."""
+    return (df.orderBy(*order) if order else df).limit(n)
 
 
 def expand_weeks(df: DataFrame, start: dt.date, weeks: int, week: str = "week",

@@ -15,9 +15,11 @@ from pyspark.sql import functions as F
 
 from adpulse.functions.metrics import ctr_percent
 from adpulse.functions.numeric import ratio
+from adpulse.operators.reshape import preview
 from adpulse.operators.timeseries import week_start
 from adpulse.session import new_run_dir
-from adpulse.sources.tables import SCHEMAS, read_table, register_view, scan
+from adpulse.sources.tables import SCHEMAS, read_table, register_view, scan, table_path
+from adpulse.streaming.tables import list_names
 
 GRAIN = ["report_date", "country", "campaign_name", "campaign_id", "placement_name", "placement_id",
          "ad_id", "ad_name", "currency", "channel", "platform", "line_of_business"]
@@ -178,12 +180,20 @@ def cross_channel_weekly(spark: SparkSession, root: str) -> DataFrame:
                              "cpm": ratio("net_spend", "impressions", 1000.0)})
 
 
-def selected_rows(spark: SparkSession, root: str, name_or_sql: str = CORE_OUTSIDE_US) -> DataFrame:
-    """A raw table by name, or the result of one SELECT over the raw tables, published as views of their names."""
-    for name in SCHEMAS:
-        if re.search(rf"\b{name}\b", name_or_sql):
-            register_view(read_table(spark, root, name), name)
-    return scan(spark, name_or_sql)
+def selected_rows(spark: SparkSession, root: str, name_or_sql: str = CORE_OUTSIDE_US, first: int | None = None) -> DataFrame:
+    """A table of the folder by name, or the result of one SELECT over its tables.
+
+    Every table that the text names is published as a view of its name. ``first``
+    limits the result to a preview of so many rows.
+    """
+    words = {word.lower() for word in re.findall(r"\w+", name_or_sql)}
+    for file in list_names(spark, root):
+        name = file.removesuffix(".parquet")
+        if name != file and name.lower() in words:
+            known = name in SCHEMAS
+            register_view(read_table(spark, root, name) if known else spark.read.parquet(table_path(root, name)), name)
+    rows = scan(spark, name_or_sql)
+    return rows if first is None else preview(rows, n=first)
 
 
 def delivery_feeds_appended(spark: SparkSession, root: str) -> DataFrame:

@@ -22,6 +22,7 @@ from adpulse.functions.numeric import finite
 from adpulse.functions.text import (after_first, before_first, first_contained, lookup_exact,
                                     recode, strip_trailing, title_case)
 from adpulse.operators.aggregate import drop_incomplete
+from adpulse.operators.keywords import tag_by_rules
 from adpulse.operators.lookup import (RuleBook, load_rule_book, lookup_codes, rules_table)
 from adpulse.operators.timeseries import week_start
 from adpulse.session import new_run_dir, source_dir
@@ -104,17 +105,13 @@ def prepare_ad(ad: DataFrame, book: RuleBook) -> DataFrame:
     rows = drop_incomplete(rows, AD_KEYS).distinct()
     summed = rows.groupBy(*AD_KEYS).agg(
         *[F.coalesce(F.sum(m), F.lit(0).cast(dict(ad.dtypes)[m])).alias(m) for m in AD_MEASURES])
-    name_lower = F.lower("ad_name")
-    group_lower = F.lower("target_group")
-    return (summed.withColumn("final_week", week_label("report_date"))
-            .withColumns(creative_columns(F.col("ad_name")))
-            .withColumns({
-                "model": first_contained(name_lower, book.ordered("model"), ""),
-                "type": first_contained(name_lower, book.ordered("type"), ""),
-                "target_group_new": first_contained(group_lower, book.ordered("audience"), ""),
-            })
-            .withColumn("ad_name", name_lower)
-            .withColumn("target_group", group_lower))
+    decoded = (summed.withColumn("final_week", week_label("report_date"))
+               .withColumns(creative_columns(F.col("ad_name")))
+               .withColumns({"ad_name": F.lower("ad_name"), "target_group": F.lower("target_group")}))
+    for column, rule_set, label in (("ad_name", "model", "model"), ("ad_name", "type", "type"),
+                                    ("target_group", "audience", "target_group_new")):
+        decoded = tag_by_rules(decoded, column, book.ordered(rule_set), label)
+    return decoded
 
 
 def finish_ad(prepared: DataFrame, book: RuleBook) -> DataFrame:
@@ -158,30 +155,30 @@ def stitch(ad_prepared: DataFrame, web_prepared: DataFrame, book: RuleBook) -> D
 
     Matched rows are ``Combined``, ad rows without a web match ``Performance
     Only`` and web rows without an ad match ``GA Only``. The outer join is
-    written as a left outer join plus the web rows of an anti join: adaptive
-    execution can split a hot key on the ad side of the first and on the web
-    side of the second (it splits neither side of a full outer join), and the
-    union is exactly the outer join's rows.
+    written as an inner join and one anti join per feed: adaptive execution can
+    split a hot key on both sides of an inner join, but on neither side of a full
+    outer one. The anti joins look up distinct keys only.
     """
-    right = web_prepared.select(*[F.col(c).alias(f"_w_{c}") for c in web_prepared.columns],
-                                F.lit(True).alias("_in_web"))
-    cond = reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(f"_w_{k}")) for k in STITCH_KEYS])
+    web = web_prepared.select(*[F.col(c).alias(f"_w_{c}") for c in web_prepared.columns])
     web_cols = ["keyword", "ad_content", *WEB_MEASURES]
-    ad_side = (ad_prepared.join(right, cond, "left")
-               .withColumns({c: F.col(f"_w_{c}") for c in web_cols})
-               .withColumn("source", F.when(F.col("_in_web"), F.lit("Combined"))
-                           .otherwise(F.lit("Performance Only"))))
-    ad_types = dict(ad_prepared.dtypes)
-    ad_keys = ad_prepared.select(*[F.col(k).alias(f"_a_{k}") for k in STITCH_KEYS])
-    back = reduce(lambda a, b: a & b, [F.col(f"_w_{k}").eqNullSafe(F.col(f"_a_{k}")) for k in STITCH_KEYS])
-    web_only = right.join(ad_keys, back, "left_anti").select(
-        *[F.col(f"_w_{k}").alias(k) for k in STITCH_KEYS],
-        *[F.col(f"_w_{c}").alias(c) for c in web_cols],
-        *[F.lit(None).cast(ad_types[c]).alias(c) for c in ad_prepared.columns if c not in STITCH_KEYS],
-        F.lit("GA Only").alias("source"))
+    types = dict(ad_prepared.dtypes) | dict(web_prepared.dtypes)
+
+    def equal(other: str) -> Column:
+        return reduce(lambda a, b: a & b, [F.equal_null(k, f"{other}{k}") for k in STITCH_KEYS])
+
+    def without(rows: DataFrame, others: DataFrame) -> DataFrame:
+        keys = others.select(*[F.col(k).alias(f"_k_{k}") for k in STITCH_KEYS]).distinct()
+        return rows.join(keys, equal("_k_"), "left_anti")
+
+    def filled(rows: DataFrame, columns: list[str], source: str) -> DataFrame:
+        return rows.withColumns({c: F.lit(None).cast(types[c]) for c in columns} | {"source": F.lit(source)})
+
+    both = ad_prepared.join(web, equal("_w_")).withColumns({c: F.col(f"_w_{c}") for c in web_cols} | {"source": F.lit("Combined")})
+    ad_only = filled(without(ad_prepared, web_prepared), web_cols, "Performance Only")
+    web_only = filled(without(web_prepared, ad_prepared), [c for c in ad_prepared.columns if c not in STITCH_KEYS], "GA Only")
     parts = [d.withColumn("final_country", region_of(F.col("market"), book)).select(*STITCH_COLUMNS)
-             for d in (ad_side, web_only)]
-    return parts[0].unionByName(parts[1]).distinct()
+             for d in (both, ad_only, web_only)]
+    return reduce(DataFrame.unionByName, parts).distinct()
 
 
 # --------------------------------------------------------------------------
@@ -280,11 +277,9 @@ def creative_attributes(spark: SparkSession, root: str) -> DataFrame:
 def ad_name_tags(spark: SparkSession, root: str) -> DataFrame:
     """Model and product type of every distinct ad name."""
     _, book = _inputs(spark, root)
-    low = F.lower("ad_name")
-    return _ad_names(spark, root).select(
-        "ad_name", low.alias("name_lower"),
-        first_contained(low, book.ordered("model"), "").alias("model"),
-        first_contained(low, book.ordered("type"), "").alias("product_type"))
+    names = _ad_names(spark, root).withColumn("name_lower", F.lower("ad_name"))
+    names = tag_by_rules(names, "name_lower", book.ordered("model"), "model")
+    return tag_by_rules(names, "name_lower", book.ordered("type"), "product_type")
 
 
 def audience_tags(spark: SparkSession, root: str) -> DataFrame:
@@ -292,9 +287,8 @@ def audience_tags(spark: SparkSession, root: str) -> DataFrame:
     _, book = _inputs(spark, root)
     groups = (read_table(spark, root, "ad_performance").select("target_group")
               .filter(F.col("target_group").isNotNull()).distinct())
-    low = F.lower("target_group")
-    return groups.select("target_group", low.alias("target_group_lower"),
-                         first_contained(low, book.ordered("audience"), "").alias("audience"))
+    groups = groups.withColumn("target_group_lower", F.lower("target_group"))
+    return tag_by_rules(groups, "target_group_lower", book.ordered("audience"), "audience")
 
 
 def week_labels(spark: SparkSession, root: str) -> DataFrame:
@@ -320,11 +314,6 @@ def region_groups(spark: SparkSession, root: str) -> DataFrame:
     return markets.select("market", region_of(F.col("market"), book).alias("final_country"))
 
 
-SNAPSHOT_COLUMNS = ["report_date", "market", "platform", "theme", "phase", "campaign_name", "gender",
-                    "target_group", "ad_name", "ad_format", "static_video", "impressions", "clicks",
-                    "budget"]
-
-
 def snapshot_feed(spark: SparkSession, root: str, store: str, refresh: bool = False) -> DataFrame:
     """The raw ad feed from a stored copy at ``store``, built on first use or on refresh."""
     return materialize(spark, lambda: read_table(spark, root, "ad_performance"), store, refresh)
@@ -333,7 +322,7 @@ def snapshot_feed(spark: SparkSession, root: str, store: str, refresh: bool = Fa
 def feed_snapshot(spark: SparkSession, root: str, refresh: bool = False) -> DataFrame:
     """The raw ad feed from a stored copy, built on first use or on refresh and reused by later runs."""
     store = f"{source_dir(spark, 'feed_snapshot', root)}/ad_performance"
-    return snapshot_feed(spark, root, store, refresh).select(*SNAPSHOT_COLUMNS)
+    return snapshot_feed(spark, root, store, refresh)
 
 
 # --------------------------------------------------------------------------
@@ -509,7 +498,7 @@ FROM (SELECT DISTINCT coalesce({_rule('market_recode', 'm.match_text = a.market'
       FROM ad_performance a) r
 """
 
-FEED_SNAPSHOT_SQL = f"SELECT {', '.join(SNAPSHOT_COLUMNS)} FROM ad_performance"
+FEED_SNAPSHOT_SQL = "SELECT * FROM ad_performance"
 
 
 # Jobs of this module that take (spark, folder), for the command line.

@@ -9,7 +9,7 @@ DAY_FIRST = "d/M/yyyy"
 MICROS = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 # Unquoted empty fields come back from the tokenizer as this marker and read as
 # null; a quoted empty field stays an empty string.
-_NULL_MARK = "\u0000"
+NULL_MARK = "\u0000"
 
 
 def read_csv_typed(spark: SparkSession, path: str, schema: T.StructType, date_format: str = DAY_FIRST,
@@ -27,7 +27,7 @@ def read_csv_typed(spark: SparkSession, path: str, schema: T.StructType, date_fo
             .option("mode", "FAILFAST")
             .option("multiLine", multiline)
             .option("escape", '"')
-            .option("nullValue", _NULL_MARK)
+            .option("nullValue", NULL_MARK)
             .option("emptyValue", "")
             .option("ignoreLeadingWhiteSpace", False)
             .option("ignoreTrailingWhiteSpace", False)

@@ -74,6 +74,11 @@ PLATFORM_B_STATS = _fields(
     ("channel", _S), ("channel_name", _S), ("line_of_business", _S),
 )
 
+CAMPAIGN_PLAN = _fields(
+    ("plan_line_id", _L), ("campaign_name", _S), ("flight_start", _DATE), ("flight_end", _DATE),
+    ("planned_budget", _D),
+)
+
 MAIL_FOLDERS = _fields(
     ("folder_id", _L), ("parent_id", _L), ("display_name", _S), ("total_item_count", _L),
     ("child_folder_count", _L),
@@ -117,6 +122,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "platform_a_stats": PLATFORM_A_STATS,
     "platform_b_stats": PLATFORM_B_STATS,
     "mail_folders": MAIL_FOLDERS,
+    "campaign_plan": CAMPAIGN_PLAN,
     "mail_messages": MAIL_MESSAGES,
     "mail_attachments": MAIL_ATTACHMENTS,
     "drive_items": DRIVE_ITEMS,

@@ -25,7 +25,7 @@ from pyspark.sql import types as T
 from adpulse.functions.numeric import finite
 from adpulse.session import source_dir
 from adpulse.sources.tables import CAMPAIGN_DAILY, check_schema, table_path
-from adpulse.streaming.tables import is_directory, read_latest, version_path, finished_versions
+from adpulse.streaming.tables import finished_versions, is_directory, read_latest, state_dir, version_path
 
 
 def fact_stream(spark: SparkSession, path: str, schema: T.StructType = CAMPAIGN_DAILY,
@@ -131,14 +131,16 @@ def _source_path(spark: SparkSession, root: str) -> str:
 
 def streaming_daily_totals(spark: SparkSession, root: str) -> DataFrame:
     """Rows, spend, impressions and clicks per day and feed, kept current by a stream."""
-    run = source_dir(spark, "streaming_daily_totals", root)
-    return run_daily_totals(spark, _source_path(spark, root), f"{run}/table", f"{run}/checkpoint")
+    source = _source_path(spark, root)
+    run = state_dir(spark, source_dir(spark, "streaming_daily_totals", root), source)
+    return run_daily_totals(spark, source, f"{run}/table", f"{run}/checkpoint")
 
 
 def streaming_feed_freshness(spark: SparkSession, root: str) -> DataFrame:
     """Per feed: delivered days, latest load, rows and largest lag, kept current by a stream."""
-    run = source_dir(spark, "streaming_feed_freshness", root)
-    return run_feed_freshness(spark, _source_path(spark, root), f"{run}/table", f"{run}/checkpoint")
+    source = _source_path(spark, root)
+    run = state_dir(spark, source_dir(spark, "streaming_feed_freshness", root), source)
+    return run_feed_freshness(spark, source, f"{run}/table", f"{run}/checkpoint")
 
 
 

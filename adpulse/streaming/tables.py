@@ -9,6 +9,8 @@ the next attempt of the same number overwrites.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -84,6 +86,34 @@ def read_text(spark: SparkSession, path: str) -> str | None:
         stream.close()
 
 
+def file_stamps(spark: SparkSession, files: list[str]) -> dict[str, str]:
+    """Size and modification time of each of the ``files``, given as :meth:`DataFrame.inputFiles` names them."""
+    stamps = {}
+    for folder in {f.rsplit("/", 1)[0] for f in files}:
+        jvm, _, fs = _fs(spark, folder)
+        for status in fs.listStatus(jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(folder))):
+            name = status.getPath().toUri().toString().rsplit("/", 1)[1]
+            stamps[f"{folder}/{name}"] = f"{status.getLen()}@{status.getModificationTime()}"
+    return {f: stamps[f] for f in files if f in stamps}
+
+
+def state_dir(spark: SparkSession, base: str, source: str) -> str:
+    """The folder below ``base`` for what a job keeps of the Parquet files at ``source`` between runs.
+
+    New files continue in the same folder. Once a file that an earlier run has seen
+    is changed or gone, the kept results no longer describe the source, so the job
+    gets a new, empty folder and reads everything again.
+    """
+    record = f"{base}/source.json"
+    known = json.loads(read_text(spark, record) or '{"number": 0, "files": {}}')
+    files = file_stamps(spark, spark.read.parquet(source).inputFiles())
+    if any(files.get(f) != stamp for f, stamp in known["files"].items()):
+        known["number"] += 1
+    if files != known["files"]:
+        write_text(spark, record, json.dumps({"number": known["number"], "files": files}))
+    return f"{base}/state={known['number']}"
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """Names in a folder, sorted; empty when it does not exist."""
     _, p, fs = _fs(spark, folder)

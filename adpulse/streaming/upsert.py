@@ -15,14 +15,15 @@ also when rows arrive late or out of order.
 from __future__ import annotations
 
 import json
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adpulse.session import source_dir
-from adpulse.sources.tables import CAMPAIGN_DAILY, read_table
+from adpulse.sources.tables import CAMPAIGN_DAILY, read_table, table_path
 from adpulse.spec import CAMPAIGN_FACTS
-from adpulse.streaming.tables import list_names, read_text, write_text
+from adpulse.streaming.tables import list_names, read_text, state_dir, write_text
 
 NATURAL_KEY = [CAMPAIGN_FACTS.date_col, *CAMPAIGN_FACTS.dimensions]
 COLUMNS = [*NATURAL_KEY, "net_spend", "impressions", "clicks", "conversions", "revenue", "video_views", "video_starts",
@@ -83,11 +84,13 @@ def read_target(spark: SparkSession, target: str, date_col: str = CAMPAIGN_FACTS
 
 
 def upsert_latest(spark: SparkSession, updates: DataFrame, target: str, incremental: bool = True,
-                  date_col: str = CAMPAIGN_FACTS.date_col, rows_per_file: int = 1_000_000) -> dict:
+                  date_col: str = CAMPAIGN_FACTS.date_col, rows_per_file: int = 1_000_000,
+                  read: Callable[[list[str]], DataFrame] | None = None) -> dict:
     """Merge ``updates`` into the target, keeping the latest version per natural key.
 
     With ``incremental`` only rows of files that no earlier run committed are
-    read, whenever they were loaded; files are taken never to change. Otherwise,
+    read, whenever they were loaded; files are taken never to change. ``read`` gives
+    the updates of certain files without scanning the others. Otherwise,
     and for rows that come from no file, every given row is merged. Any order and
     any batching gives the same table. Returns the commit record. Each date is
     written by as many tasks as its share of the new rows needs at about
@@ -102,7 +105,7 @@ def upsert_latest(spark: SparkSession, updates: DataFrame, target: str, incremen
         if not unread:
             return commit
         if len(unread) < len(files):
-            new = updates.filter(F.input_file_name().isin(unread))
+            new = read(unread) if read else updates.filter(F.input_file_name().isin(unread))
     dates = {str(r[0]) if r[0] is not None else NULL_DATE: r["n"]
              for r in new.groupBy(date_col).agg(F.count(F.lit(1)).alias("n")).collect()}
     seq = commit["seq"] + 1
@@ -122,10 +125,13 @@ def upsert_latest(spark: SparkSession, updates: DataFrame, target: str, incremen
 
 
 def daily_facts_latest(spark: SparkSession, root: str) -> DataFrame:
-    """Merge what is new in the fact table into its target, which later runs find again, and return the kept rows."""
+    """Merge what is new in the fact table into its target, which later runs find again, and return the kept rows.
+
+    If a file that is already merged has changed, a new target is built from all files.
+    """
     facts = read_table(spark, root, "campaign_daily")
-    target = f"{source_dir(spark, 'daily_facts_latest', root)}/target"
-    upsert_latest(spark, facts, target)
+    target = f"{state_dir(spark, source_dir(spark, 'daily_facts_latest', root), table_path(root, 'campaign_daily'))}/target"
+    upsert_latest(spark, facts, target, read=lambda files: spark.read.schema(CAMPAIGN_DAILY).parquet(*files))
     out = read_target(spark, target)
     return (spark.createDataFrame([], CAMPAIGN_DAILY) if out is None else out).select(*COLUMNS)
 

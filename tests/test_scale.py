@@ -29,8 +29,14 @@ def test_jobs_match_sql(spark, request, job, sql, tables):
     assert_same_rows(job(spark, folder), sql, folder)
 
 
-def test_only_queries_are_accepted(spark, sf0001):
+def test_a_select_can_name_any_table_and_be_previewed(spark, sf0001):
     assert cross_channel.selected_rows(spark, sf0001, "plan_inputs").count() > 0
+    join = "SELECT n_name, r_name FROM Nation JOIN region ON n_regionkey = r_regionkey"
+    assert cross_channel.selected_rows(spark, sf0001, join).count() == 25
+    assert cross_channel.selected_rows(spark, sf0001, join, first=3).count() == 3
+
+
+def test_only_queries_are_accepted(spark, sf0001):
     for text in ("DROP TABLE plan_inputs", "WITH a AS (SELECT 1) INSERT INTO b SELECT * FROM a"):
         with pytest.raises(Exception):
             cross_channel.selected_rows(spark, sf0001, text)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from adpulse.sources.tables import read_table
 from adpulse.streaming import facts as sf
 from adpulse.streaming import upsert as up
+from adpulse.streaming.tables import state_dir
 from tests.oracle import assert_same_rows
 
 
@@ -104,6 +105,25 @@ def test_jobs_with_stored_state_run_twice(spark, sf0001):
         assert first.count() > 0 and first.exceptAll(second).count() == 0 and second.exceptAll(first).count() == 0
 
 
+def test_changed_files_are_read_again(spark, sf0001, scratch):
+    """After the table is rewritten, also with fewer rows, the kept results describe the new one; new files are added to them."""
+    facts = read_table(spark, sf0001, "campaign_daily")
+    path = f"{scratch}/campaign_daily.parquet"
+    few = facts.orderBy("loaded_at", *facts.columns).limit(300)
+    jobs = ((up.daily_facts_latest, up.latest_versions, up.COLUMNS), (sf.streaming_daily_totals, sf.daily_totals, ["report_date", "source", "rows"]))
+    for rows in (facts, few, facts):
+        rows.coalesce(2).write.mode("overwrite").parquet(path)
+        for job, batch, columns in jobs:
+            got, want = job(spark, scratch).select(columns), batch(rows).select(columns)
+            assert got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty()
+    folders = [state_dir(spark, f"{scratch}/kept", path)]
+    few.write.mode("append").parquet(path)
+    folders.append(state_dir(spark, f"{scratch}/kept", path))
+    few.write.mode("overwrite").parquet(path)
+    folders.append(state_dir(spark, f"{scratch}/kept", path))
+    assert folders[0] == folders[1] != folders[2]
+
+
 def test_older_row_changes_nothing(spark, scratch):
     schema = "report_date date, source string, country string, channel string, platform string, " \
              "campaign_name string, placement_name string, audience string, objective string, " \
