@@ -17,7 +17,11 @@ the bounds ever miss a rank, every distinct value is counted instead.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from adpulse.functions.numeric import finite
@@ -25,6 +29,7 @@ from adpulse.operators.lookup import sized_broadcast
 from adpulse.session import ensure_checkpoint_dir
 
 QUARTILES = (0.25, 0.5, 0.75)
+SUMS = ["n", "x", "y", "xx", "yy", "xy"]  # of a pair of columns, over rows with both values
 
 
 def _long_values(df: DataFrame, cols: list[str]) -> DataFrame:
@@ -119,26 +124,35 @@ def describe_numeric(df: DataFrame, cols: list[str], exact: bool = True) -> Data
 def correlation_matrix(df: DataFrame, cols: list[str], decimals: int = 2) -> DataFrame:
     """Pearson correlation of every ordered pair over pairwise-complete rows, long form.
 
-    Each row is expanded into its column pairs (upper triangle with the
-    diagonal, keyed by a small integer) inside the task and aggregated per
-    pair there, so only one partial row per pair and task is shuffled. Null
-    when fewer than two rows have both values or either column is constant on
-    them; rounded half to even.
+    Each task adds its rows up in matrices of sums, one cell per pair of columns,
+    and hands on these alone; the sums of all tasks are added. Null when fewer than
+    two rows have both values or either column is constant on them; rounded half to
+    even.
     """
-    clean = df.select(*[finite(F.col(c).cast("double")).alias(c) for c in cols])
-    pairs = [(a, b) for i, a in enumerate(cols) for b in cols[i:]]
-    long = (clean.select(F.inline(F.array(*[
-        F.struct(F.lit(i).alias("k"), F.col(a).alias("x"), F.col(b).alias("y"))
-        for i, (a, b) in enumerate(pairs)])))
-        .filter(F.col("x").isNotNull() & F.col("y").isNotNull()))
-    stats = long.groupBy("k").agg(
-        F.try_divide(F.covar_samp("x", "y"), F.stddev_samp("x") * F.stddev_samp("y")).alias("_r"))
-    # The pair names: one row per pair, so the table's size is fixed by the column list.
-    names = df.sparkSession.createDataFrame(
-        [(i, a, b) for i, (a, b) in enumerate(pairs)], "k int, a string, b string")
-    full = F.broadcast(names).join(stats, on="k", how="left")
-    val = F.bround(F.col("_r"), decimals)
-    one = F.struct(F.col("a").alias("column_a"), F.col("b").alias("column_b"), val.alias("correlation"))
-    other = F.struct(F.col("b").alias("column_a"), F.col("a").alias("column_b"), val.alias("correlation"))
-    both = F.when(F.col("a") == F.col("b"), F.array(one)).otherwise(F.array(one, other))
-    return full.select(F.inline(both))
+    clean = df.select(*[finite(F.col(c).cast("double")).alias(f"c{i}") for i, c in enumerate(cols)])
+    # Sums around the mean keep their precision where values are large and close together.
+    means = np.array([m or 0.0 for m in clean.agg(*[F.avg(c) for c in clean.columns]).first()])
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros((4, len(means), len(means)))
+        for batch in batches:
+            values = np.column_stack([c.to_numpy(zero_copy_only=False).astype(float) for c in batch.columns]) - means
+            known = (~np.isnan(values)).astype(float)
+            values = np.nan_to_num(values)
+            sums += [known.T @ known, values.T @ known, (values * values).T @ known, values.T @ values]
+        a, b = np.indices(sums[0].shape, dtype=np.int32)
+        columns = [a, b, sums[0], sums[1], sums[1].T, sums[2], sums[2].T, sums[3]]
+        yield pa.RecordBatch.from_arrays([pa.array(c.ravel()) for c in columns], names=["a", "b", *SUMS])
+
+    total = clean.mapInArrow(add_up, ", ".join(["a int", "b int", *(f"{c} double" for c in SUMS)])).groupBy("a", "b").agg(
+        *[F.sum(c).alias(c) for c in SUMS])
+
+    def spread(of: str) -> Column:
+        """Sum of squares around the mean of the pair's rows; 0 where nothing but rounding is left."""
+        rest = F.col(of * 2) - F.col(of) * F.col(of) / F.col("n")
+        return F.when(rest > 1e-12 * F.col(of * 2), rest).otherwise(0.0)
+
+    both = F.col("xy") - F.col("x") * F.col("y") / F.col("n")
+    r = F.when(F.col("n") > 1, F.try_divide(both, F.sqrt(spread("x")) * F.sqrt(spread("y"))))
+    names = F.array(*[F.lit(c) for c in cols])
+    return total.select(F.get(names, "a").alias("column_a"), F.get(names, "b").alias("column_b"), F.bround(r, decimals).alias("correlation"))

@@ -11,6 +11,7 @@ are hash-partitioned so the wider expansions run in parallel.
 from __future__ import annotations
 
 import datetime as dt
+import math
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -40,18 +41,29 @@ def normalize_weights(inputs: DataFrame, keys=("dimension",), weight: str = "wei
     return inputs.withColumn(out, F.try_divide(F.col(weight), total))
 
 
-def _member_arrays(inputs: DataFrame, dims=GRID_DIMENSIONS) -> DataFrame:
-    """One row holding, per dimension, the array of (member, weight, share, rates)."""
-    shares = normalize_weights(inputs.filter(F.col("dimension").isin(list(dims))))
-    entry = F.struct(F.col("member").alias("member"), F.col("weight").alias("weight"),
-                     F.col("share").alias("share"), *[F.col(r).alias(r) for r in RATE_COLUMNS],
-                     F.col("mix").alias("mix"))
-    return shares.agg(*[F.sort_array(F.collect_list(F.when(F.col("dimension") == d, entry))).alias(d)
-                        for d in dims])
-
+def combinations(members: DataFrame, dims, repeats: int = 1, parallelism: int | None = None) -> DataFrame:
+    """Every combination of one row per dimension of ``members`` (dimension, entry), ``repeats`` times.
 
-def _explode_dim(df: DataFrame, d: str) -> DataFrame:
-    return df.withColumn(f"_{d}", F.explode(d)).drop(d)
+    The combinations are counted out: a row's number tells which member of each
+    dimension it takes, so they are spread over all tasks from the start and members
+    are looked up by an ordinary join. Column ``_<dim>`` holds the entry, ``repeat``
+    counts from 0.
+    """
+    spark = members.sparkSession
+    place = F.row_number().over(Window.partitionBy("dimension").orderBy("entry")) - 1
+    members = members.filter(F.col("dimension").isin(list(dims))).withColumn("_at", place)
+    sizes = {r.dimension: r["n"] for r in members.groupBy("dimension").agg(F.count(F.lit(1)).alias("n")).collect()}
+    rows = spark.range(0, math.prod(sizes.get(d, 0) for d in dims) * repeats, 1, parallelism)
+    number = F.col("id")
+    places = {}
+    for d in dims:
+        places[f"_at_{d}"] = (number % F.lit(sizes.get(d, 1))).cast("int")
+        number = F.floor(number / F.lit(sizes.get(d, 1)))
+    rows = rows.select(number.cast("int").alias("repeat"), *[c.alias(name) for name, c in places.items()])
+    for d in dims:
+        one = members.filter(F.col("dimension") == d).select(F.col("_at").alias(f"_at_{d}"), F.col("entry").alias(f"_{d}"))
+        rows = rows.join(one, f"_at_{d}").drop(f"_at_{d}")
+    return rows
 
 
 def dimension_grid(inputs: DataFrame, dims=GRID_DIMENSIONS, weeks: int | None = None,
@@ -60,17 +72,13 @@ def dimension_grid(inputs: DataFrame, dims=GRID_DIMENSIONS, weeks: int | None =
 
     Columns ``_<dim>`` hold each member's struct (member, weight, share, rates).
     """
-    arrays = _member_arrays(inputs, dims)
-    grid = _explode_dim(arrays, dims[0])
+    shares = normalize_weights(inputs.filter(F.col("dimension").isin(list(dims))))
+    entry = F.struct("member", "weight", "share", *RATE_COLUMNS, "mix")
+    grid = combinations(shares.select("dimension", entry.alias("entry")), dims, weeks or 1, parallelism)
     if weeks is not None:
-        grid = grid.withColumn("week", F.explode(F.sequence(F.lit(1), F.lit(weeks))))
+        grid = grid.withColumn("week", F.col("repeat") + 1)
         grid = grid.withColumn("week_start", F.date_add(F.lit(start), (F.col("week") - 1) * 7))
-    key = [F.col(f"_{dims[0]}.member")] + ([F.col("week")] if weeks is not None else [])
-    # Without a fixed count, adaptive execution sizes this shuffle to the grid.
-    grid = grid.repartition(parallelism, *key) if parallelism else grid.repartition(*key)
-    for d in dims[1:]:
-        grid = _explode_dim(grid, d)
-    return grid
+    return grid.drop("repeat")
 
 
 def _names(dims=GRID_DIMENSIONS) -> list:
@@ -129,15 +137,10 @@ def media_plan_table(inputs: DataFrame, budget: float, start: dt.date, weeks: in
 def score_panel_table(inputs: DataFrame, start: dt.date, weeks: int, seed: int,
                       cap_at: float = 1.0, capped_value: float = 0.99) -> DataFrame:
     """Per metric, country and week: base score times a factor in [0.5, 1.5); scores of 1 or more become 0.99."""
-    is_metric, is_country = F.col("dimension") == "score_metric", F.col("dimension") == "country"
-    # One row holding the sorted metric and country lists.
-    both = inputs.agg(
-        F.sort_array(F.collect_list(F.when(is_metric, F.struct(F.col("member").alias("metric"),
-                                                                "base_score")))).alias("metrics"),
-        F.sort_array(F.collect_list(F.when(is_country, F.col("member")))).alias("countries"))
-    rows = (both.select(F.explode("metrics").alias("m"), "countries")
-            .select("m.*", F.explode("countries").alias("country"))
-            .withColumn("week", F.explode(F.sequence(F.lit(1), F.lit(weeks)))))
+    entries = inputs.select("dimension", F.struct("member", "base_score").alias("entry"))
+    rows = combinations(entries, ("score_metric", "country"), weeks).select(
+        F.col("_score_metric.member").alias("metric"), "_score_metric.base_score", F.col("_country.member").alias("country"),
+        (F.col("repeat") + 1).alias("week"))
     raw = F.col("base_score") * factor(seed, "score", 0.5, 1.5, F.col("metric"), F.col("country"), F.col("week"))
     score = F.when(raw >= cap_at, F.lit(capped_value)).otherwise(raw)
     return rows.select("metric", "country", F.col("week").cast("int").alias("week"),

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from adpulse.functions.codec import decode_base64, numbered_name, share_key, versioned_name
-from adpulse.operators.records import flatten_records
+from adpulse.operators.records import flatten_records, record_fields
 from adpulse.operators.tree import resolve_ancestry
 from adpulse.plans import drive, mail
 from tests.oracle import assert_same_rows
@@ -95,3 +95,18 @@ def test_timestamps_ignore_session_zone(spark):
         assert got == [dt.datetime(2024, 3, 10, 2, 30), None, None]
     finally:
         spark.conf.set("spark.sql.session.timeZone", previous)
+
+
+def test_fields_of_records_with_unknown_structure(spark):
+    """The records are made up for the test."""
+    texts = ['{"a":{"b":{"c":"x\\n\\"y\\""}},"n":12345678901234567890123,"e":"","f":{},"g":null,"h":[1,{"k":2}],"t":true}',
+             "no json", None, "{}", '{"a":{"b":7}}']
+    rows = record_fields(spark.createDataFrame(list(enumerate(texts)), "id int, record string"), "id", "record").collect()
+    assert {(r.id, r.path, r.value) for r in rows} == {
+        (0, "a_b_c", 'x\n"y"'), (0, "n", "12345678901234567890123"), (0, "e", ""), (0, "h", '[1,{"k":2}]'), (0, "t", "true"),
+        (1, None, "no json"), (4, "a_b", "7")}
+
+
+def test_flattened_records_as_text(spark):
+    df = spark.sql("SELECT named_struct('a', 1.50D, 'b', array(1, 2)) AS s, CAST(NULL AS INT) AS n")
+    assert flatten_records(df, as_strings=True).first().asDict() == {"s_a": "1.5", "s_b": "[1,2]", "n": None}
