@@ -14,6 +14,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from adpulse.llm.near_dedup import possible
 from adpulse.llm.staging import stage
 from adpulse.session import new_run_dir
 
@@ -77,14 +78,15 @@ def exact_duplicates(docs: DataFrame, digest: Callable[[Column], Column] = sha25
     folder = new_run_dir(spark, "exact-dedup")
     rows.select("doc_id", "stored_in", "digest").write.parquet(f"{folder}/digests")
     groups = stage(update_groups(spark, f"{folder}/digests", f"{folder}/state"), "exact-dedup")
-    # Hits only: the text that the state points at, then every text of its group against it.
+    members = spark.read.schema("doc_id long, stored_in string, digest string").parquet(f"{folder}/digests")
+    # Hits only: the text that the state points at, then every text of its group against it. Other texts are not shuffled.
     shared = groups.where("group_size > 1")
-    first = (rows.join(shared, "digest").where("doc_id <=> first.doc_id and stored_in <=> first.stored_in")
+    hits = possible(rows, members.join(shared, "digest"))
+    first = (hits.join(shared, "digest").where("doc_id <=> first.doc_id and stored_in <=> first.stored_in")
              .groupBy("digest").agg(F.min("text").alias("first_text")))
     # With the same columns as above, this join reads the texts that are already shuffled.
-    compared = rows.join(first, "digest").where("text != first_text")
+    compared = hits.join(first, "digest").where("text != first_text")
     other = stage(compared.select("doc_id", "stored_in", "digest", "text"), "exact-dedup")
-    members = spark.read.schema("doc_id long, stored_in string, digest string").parquet(f"{folder}/digests")
     result = members.join(groups, "digest").select(
         "doc_id", F.col("first.doc_id").alias("keep_id"), "group_size", F.col("digest").alias("text_sha256"))
     if digest is sha256 and other.isEmpty():

@@ -24,6 +24,7 @@ from adpulse.llm.encoder import shared_bpe
 from adpulse.llm.language import held_out
 from adpulse.llm.staging import stage
 
+LONGEST = 1024  # bytes of a word that are scored as one lattice; longer ones, as in texts without spaces, are cut
 BLOCK_BYTES = 32 << 20  # text that is scored together, unless a single one is longer
 STEP = np.uint64(0x9E3779B97F4A7C15)
 BLOCKS = pa.schema([("block", pa.int64()), ("number", pa.int32()), ("word", pa.string()), ("n", pa.int64()),
@@ -52,16 +53,22 @@ class Lattice:
             self.pieces[size] = keys[order], log_weight[ids[order]]
 
     def score(self, words: list[bytes]) -> np.ndarray:
-        """log10 probability of each word over all its segmentations."""
-        sizes = np.array([len(w) for w in words], np.int64)
-        out = np.zeros(len(words))
-        for size in np.unique(sizes):
-            rows = np.flatnonzero(sizes == size)
-            for part in np.array_split(rows, 1 + len(rows) * size // 1_000_000) if size else []:
-                out[part] = self._forward(np.frombuffer(b"".join(words[i] for i in part), np.uint8).reshape(-1, size))
+        """log10 probability of each word over all its segmentations, none of which crosses a multiple of ``LONGEST``."""
+        parts = sorted((len(w[at:at + LONGEST]), i, w[at:at + LONGEST]) for i, w in enumerate(words) for at in range(0, len(w), LONGEST))
+        sizes = np.array([size for size, _, _ in parts], np.int64)
+        out, start = np.zeros(len(words)), 0
+        while start < len(parts):
+            # Words of about the same length step through the lattice together, the shorter ones padded.
+            stop = int(np.searchsorted(sizes, sizes[start] * 5 // 4, "right"))
+            stop = min(stop, start + 1_000_000 // int(sizes[stop - 1]))
+            longest = int(sizes[stop - 1])
+            letters = np.frombuffer(b"".join(w.ljust(longest, b"\0") for _, _, w in parts[start:stop]), np.uint8).reshape(-1, longest)
+            np.add.at(out, [i for _, i, _ in parts[start:stop]], self._forward(letters)[sizes[start:stop], np.arange(stop - start)])
+            start = stop
         return out
 
     def _forward(self, letters: np.ndarray) -> np.ndarray:
+        """log10 probability of every prefix (first axis) of each row of letters."""
         hashes = _prefix_hashes(letters)
         powers = np.multiply.accumulate(np.full(max(self.pieces), STEP))
         reached = np.full((letters.shape[1] + 1, len(letters)), -np.inf)
@@ -75,7 +82,7 @@ class Lattice:
                     ways.append(np.where(keys[at] == key, values[at] + reached[end - size], -np.inf))
             best = np.maximum(np.max(ways, axis=0), -1e300)  # finite where no way leads
             reached[end] = best + np.log10(np.sum(np.power(10.0, np.array(ways) - best), axis=0))
-        return reached[-1]
+        return reached
 
 
 def _prefix_hashes(letters: np.ndarray) -> np.ndarray:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from adpulse.llm.staging import stage
 
-CALLS = "tool_calls array<struct<id: string, name: string, arguments: variant>>"
+CALLS = "content variant, tool_calls array<struct<id: string, name: string, arguments: variant>>"
 RESULT = "tool_call_id string, content variant"
 # How the type names of tool parameters appear in a variant's schema.
 KINDS = {"string": "STRING", "integer": "BIGINT", "number": "BIGINT|DOUBLE|DECIMAL.*", "boolean": "BOOLEAN",
@@ -69,14 +69,16 @@ def link_tool_calls(messages: DataFrame, tools: DataFrame) -> DataFrame:
     a tool's is ``{"tool_call_id", "content"}``; an argument ``{"$result": id}``
     uses another call's result. ``tools`` has the parameters: tool, name, type
     (a JSON type name) and required. Returns a row per call, per result without
-    a call and per other message: conv_id, turn, place (in the turn), level,
+    a call, per further result of a call and per other message: conv_id, turn, place (in the turn), level,
     call_id, tool, status, problems and message. By (level, turn, place) every call
     of a conversation follows those it uses. Status is plain for other messages
-    (level null), and otherwise the first that holds of orphan_result, unlinkable,
-    cyclic, invalid, no_result and ok. Calls without an id or a conversation are
-    unlinkable; such results are orphans that keep their text as it is. Of several results for one id the earliest
-    counts; calls that repeat an id share its level and result. Null texts are
-    plain messages with null content.
+    (level null), and otherwise the first that holds of orphan_result, further_result,
+    unlinkable, cyclic, invalid, no_result and ok. Calls without an id or a
+    conversation are unlinkable; such results are orphans that keep their text as it
+    is. Of several results for one id the earliest is the call's, and each other one
+    a further result of its own; calls that repeat an id share its level and result.
+    ``content`` beside tool calls is a plain message. Null texts are plain messages
+    with null content.
     """
     key = ["conv_id", "call_id"]
     messages = messages.select("conv_id", "turn", "role", "text")
@@ -84,15 +86,18 @@ def link_tool_calls(messages: DataFrame, tools: DataFrame) -> DataFrame:
     calls = calls.select("conv_id", "turn", "place", F.col("call.id").alias("call_id"), F.col("call.name").alias("tool"),
                          F.to_json("call.arguments").alias("arguments"))
     results = messages.where("role = 'tool'").withColumn("result", F.from_json("text", RESULT))
-    results = results.where("conv_id is not null and result.tool_call_id is not null").groupBy("conv_id", F.col("result.tool_call_id").alias("call_id")).agg(
-        F.min(F.struct("turn", F.to_json("result.content").alias("content"))).alias("result"))
+    results = stage(results.where("conv_id is not null and result.tool_call_id is not null").select(
+        "conv_id", "turn", F.col("result.tool_call_id").alias("call_id"), F.to_json("result.content").alias("content"),
+        F.monotonically_increasing_id().alias("number")), "tool-chat")
+    first = stage(results.groupBy(key).agg(F.min(F.struct("turn", "content", "number")).alias("result")), "tool-chat")
+    further = results.join(first.select("result.number"), "number", "left_anti")
     used = F.array_distinct(F.regexp_extract_all("arguments", F.lit(r'\{"\$result":"([^"]+)"\}'), 1))
     uses = calls.where("call_id is not null").select(*key, F.explode_outer(used).alias("used_id")).distinct()
     known = uses.select("conv_id", F.col("call_id").alias("used_id"), F.lit(True).alias("known")).distinct()
     # What refers to no call of the conversation puts nothing in order.
     uses = uses.join(known, ["conv_id", "used_id"], "left").select(*key, F.when(F.col("known"), F.col("used_id")).alias("used_id"))
     parameters = tools.groupBy("tool").agg(F.sort_array(F.collect_set(F.struct("name", "type", F.coalesce("required", F.lit(False)).alias("required")))).alias("parameters"))
-    linked = (calls.withColumn("is_call", F.lit(True)).join(results.hint("shuffle_hash"), key, "full")
+    linked = (calls.withColumn("is_call", F.lit(True)).join(first.hint("shuffle_hash"), key, "full")
               .join(call_levels(uses), key, "left").join(parameters, "tool", "left"))
     is_call = F.col("is_call").isNotNull()
     problems = F.when(is_call, _problems(F.col("arguments"), F.col("parameters"))).otherwise(F.array().cast("array<string>"))
@@ -110,4 +115,15 @@ def link_tool_calls(messages: DataFrame, tools: DataFrame) -> DataFrame:
         "conv_id", "turn", F.lit(0).alias("place"), F.lit(None).cast("int").alias("level"), F.lit(None).cast("string").alias("call_id"),
         F.lit(None).cast("string").alias("tool"), F.when(is_plain, "plain").otherwise("orphan_result").alias("status"), F.array().cast("array<string>").alias("problems"),
         F.to_json(F.struct(F.col("text").alias("content"), "role"), {"ignoreNullFields": "false"}).alias("message"))
-    return linked.union(plain)
+    beside = messages.where(has_calls).select("conv_id", "turn", F.from_json("text", CALLS)["content"].alias("content"), "role").where(
+        "content is not null and not is_variant_null(content)")
+
+    def unlinked(rows: DataFrame, status: str, call_id: Column, message: Column) -> DataFrame:
+        return rows.select("conv_id", "turn", F.lit(0).alias("place"), F.lit(None).cast("int").alias("level"), call_id.alias("call_id"),
+                           F.lit(None).cast("string").alias("tool"), F.lit(status).alias("status"),
+                           F.array().cast("array<string>").alias("problems"), F.to_json(message).alias("message"))
+
+    no_id = F.lit(None).cast("string")
+    result = F.struct(F.col("call_id").alias("id"), F.try_parse_json("content").alias("result"))
+    return (linked.union(plain).union(unlinked(beside, "plain", no_id, F.struct("content", "role")))
+            .union(unlinked(further, "further_result", F.col("call_id"), F.struct(F.lit("tool").alias("role"), result.alias("tool_call")))))

@@ -26,6 +26,7 @@ from adpulse.llm.encoder import ByteBpe, encode_texts, shared_bpe
 from adpulse.llm.staging import stage
 from adpulse.session import new_run_dir
 
+LONGEST = 64  # bytes of a word in the lexicon; in texts without spaces, whole sentences would be words
 ENCODED = "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string"
 
 
@@ -95,11 +96,12 @@ def look_up(arcs: np.ndarray, words: pa.Array) -> np.ndarray:
 
 
 def frequent_words(docs: DataFrame, limit: int) -> list[str]:
-    """The most frequent space-separated words of all texts: ``limit`` or, as ties stay together, fewer."""
+    """The most frequent space-separated words of all texts up to ``LONGEST`` bytes: ``limit`` or, as ties stay together, fewer."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = pc.value_counts(pc.split_pattern(pc.drop_null(batch["text"]), " ").flatten())
+            parts = pc.split_pattern(pc.drop_null(batch["text"]), " ").flatten()
+            found = pc.value_counts(parts.filter(pc.less_equal(pc.binary_length(parts), LONGEST)))
             yield pa.RecordBatch.from_arrays([found.field("values"), found.field("counts")], names=["word", "n"])
 
     words = docs.select("text").mapInArrow(count, "word string, n long").where("word != ''").groupBy("word").agg(F.sum("n").alias("n"))
