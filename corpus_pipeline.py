@@ -9,7 +9,7 @@ from __future__ import annotations
 import os
 import sys
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adpulse.llm.exact_dedup import exact_duplicates, normalized, sha256
@@ -20,6 +20,19 @@ from adpulse.llm.passages import remove_repeats
 from adpulse.llm.staging import stage
 
 
+def bare(docs: DataFrame, *columns: str) -> DataFrame:
+    """``doc_id``, ``text`` and ``columns`` alone, with everything but the text kept in ``document``.
+
+    So the operators' own columns never meet any of the corpus that have the same name.
+    """
+    return docs.select("doc_id", "text", *columns, F.struct(*(F.col(f"`{c}`") for c in docs.columns if c != "text")).alias("document"))
+
+
+def restored(rows: DataFrame, columns: list[str], **changed: Column) -> DataFrame:
+    """The ``columns`` of the documents again, with those that a stage has ``changed``."""
+    return rows.select(*(changed.get(c, F.col("text") if c == "text" else F.col(f"document.`{c}`")).alias(c) for c in columns))
+
+
 def in_a_known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents without any letter and name the language of those that lack one.
 
@@ -27,17 +40,17 @@ def in_a_known_language(spark: SparkSession, docs: DataFrame, folder: str) -> Da
     so do all where no document names one.
     """
     has_letter = (F.col("lang_pred") != UNKNOWN) | F.col("text").rlike(r"\p{L}")
-    found = identify(docs, profiles(docs)).where(has_letter)
+    found = identify(bare(docs, "lang"), profiles(docs)).where(has_letter)
     named = F.when(F.col("score") > 0, F.col("lang_pred")).otherwise(UNKNOWN)
-    return found.withColumn("lang", F.coalesce("lang", named)).select(docs.columns)
+    return restored(found, docs.columns, lang=F.coalesce("lang", named))
 
 
 def without_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the document with the smallest id of those with equal texts, and one of repeated rows."""
     kept = exact_duplicates(docs).where("kept").select("doc_id", "text_sha256").distinct()
-    keyed = docs.withColumn("text_sha256", sha256(normalized("text")))
+    keyed = bare(docs).withColumn("text_sha256", sha256(normalized("text")))
     same = F.equal_null(keyed["doc_id"], kept["doc_id"]) & (keyed["text_sha256"] == kept["text_sha256"])
-    return keyed.join(kept, same, "left_semi").dropDuplicates(["doc_id", "text_sha256"]).select(docs.columns)
+    return restored(keyed.join(kept, same, "left_semi").dropDuplicates(["doc_id", "text_sha256"]), docs.columns)
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -49,7 +62,7 @@ def without_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Cut passages of 200 bytes and more that occur more than once; documents stay, if need be empty."""
-    return remove_repeats(docs, replace=True).withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    return restored(remove_repeats(bare(docs), replace=True), docs.columns, n_chars=F.length("text").cast("long"))
 
 
 def in_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
