@@ -82,9 +82,10 @@ def exact_duplicates(docs: DataFrame, digest: Callable[[Column], Column] = sha25
     # Hits only: the text that the state points at, then every text of its group against it. Other texts are not shuffled.
     shared = groups.where("group_size > 1")
     hits = possible(rows, members.join(shared, "digest"))
-    first = (hits.join(shared, "digest").where("doc_id <=> first.doc_id and stored_in <=> first.stored_in")
-             .groupBy("digest").agg(F.min("text").alias("first_text")))
-    # With the same columns as above, this join reads the texts that are already shuffled.
+    # Each of these texts is looked up by its own place, so a digest that very many share is no hot key here.
+    pointed = shared.select("digest", F.col("first.doc_id").alias("at_id"), F.col("first.stored_in").alias("at_place"))
+    place = (hits["digest"] == pointed["digest"]) & F.equal_null("doc_id", "at_id") & (F.col("stored_in") == F.col("at_place"))
+    first = stage(hits.join(pointed, place).groupBy(hits["digest"]).agg(F.min("text").alias("first_text")), "exact-dedup")
     compared = hits.join(first, "digest").where("text != first_text")
     other = stage(compared.select("doc_id", "stored_in", "digest", "text"), "exact-dedup")
     result = members.join(groups, "digest").select(
