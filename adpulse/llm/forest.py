@@ -1,151 +1,158 @@
-"""Approximate nearest neighbours in a forest of sorted hash strings.
-
-Every tree turns a vector into a string of bits, one per random hyperplane. Near
-vectors tend to share long prefixes. A tree is the sorted array of its strings;
-a query descends to the longest prefix that it shares with others. From there it
-ascends to shorter ones, in all trees at once, until they offer enough candidates
-together. Those are scored exactly. Trees are cut by their first bits into parts of bounded size, so
-that each task sorts and searches one part.
-
-How likely two vectors share a prefix follows from their angle. So the score of
-the last neighbour found tells how likely a nearer one was missed. Queries for
-which that is too likely ascend to the root, where all rows are.
+"""Approximate nearest neighbours in forests of sorted hash strings.
+
+A tree turns a vector into a long string of bits, one per random hyperplane, and
+is the sorted array of its rows' strings. Near vectors tend to share long
+prefixes. A query descends to the longest prefix it shares with any row, then
+ascends bit by bit, in all trees at once, while they offer too few candidates.
+Candidates are scored exactly.
+
+Rows are dealt into slices of bounded size, each with a forest of its own that
+every query visits. So a neighbour is found with the same probability however
+many rows there are, and no group of like vectors can fill one task. There are
+two visits. The first looks at few candidates a slice. How likely two vectors
+share a prefix follows from their angle, so the last neighbour found then tells
+how far the second visit has to ascend to miss few nearer ones: hardly at all
+where near neighbours exist, far where all vectors are about equally distant.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
 from adpulse.llm.staging import stage
 
 BITS = 32
 NEIGHBOURS = "query_id long, vec_id long, score double"
-
-
-def hash_strings(vectors: np.ndarray, tree: int) -> np.ndarray:
-    """The tree's ``BITS``-bit string of each vector, as an integer."""
-    planes = np.random.default_rng(tree).normal(size=(BITS, vectors.shape[1]))
-    return (vectors @ planes.T > 0) @ (np.int64(1) << np.arange(BITS - 1, -1, -1))
-
-
-def alike(strings: np.ndarray, query: np.ndarray, dropped: np.ndarray | int) -> tuple[np.ndarray, np.ndarray]:
-    """For each query the range of sorted ``strings`` that equal it but for the last ``dropped`` bits."""
-    prefix = query >> dropped
-    return np.searchsorted(strings, prefix << dropped), np.searchsorted(strings, (prefix + 1) << dropped)
-
-
-def offered(frame: pd.DataFrame) -> pd.DataFrame:
-    """How many rows one share of a tree offers each query after every step of the ascent."""
-    strings = np.sort(frame.loc[frame["listed"], "string"].to_numpy())
-    asked = frame[frame["is_query"]].drop_duplicates(["vec_id", "string"])
-    steps = []
-    for dropped in range(BITS + 1):
-        low, high = alike(strings, asked["string"].to_numpy(), dropped)
-        steps.append(pd.DataFrame({"vec_id": asked["vec_id"], "dropped": dropped, "n": high - low}))
-    return pd.concat(steps)
-
-
-def score_alike(frame: pd.DataFrame, k: int) -> pd.DataFrame:
-    """The ``k`` nearest of the rows that one share of a tree offers each query at the end of its ascent."""
-    frame = frame.sort_values(["string", "vec_id"])
-    listed, asked = frame[frame["listed"]], frame[frame["is_query"]]
-    ids, matrix = listed["vec_id"].to_numpy(), np.stack(listed["embedding"]).astype(float) if len(listed) else np.empty((0, 1))
-    norms = np.sqrt(np.einsum("ij,ij->i", matrix, matrix))
-    low, high = alike(listed["string"].to_numpy(), asked["string"].to_numpy(), asked["dropped"].to_numpy(np.int64))
-    found = []
-    for query, vector, a, b in zip(asked["vec_id"], asked["embedding"], low, high, strict=True):
-        if a == b:
-            continue
-        vector = vector.astype(float)
-        score = np.einsum("ij,j->i", matrix[a:b], vector) / (norms[a:b] * np.sqrt(np.einsum("i,i->", vector, vector)))
-        score[ids[a:b] == query] = -np.inf
-        near = np.flatnonzero(score >= np.partition(score, -min(k, b - a))[-min(k, b - a)])
-        near = near[np.lexsort((ids[a:b][near], -score[near]))][:k]
-        found += [(query, ids[a + i], score[i]) for i in near if score[i] > -np.inf]
-    return pd.DataFrame(found, columns=["query_id", "vec_id", "score"])
-
-
-def nearest(vectors: DataFrame, is_query: Column, k: int = 5, trees: int = 8, candidates: int = 65536,
-            part_rows: int = 65536, missed: float = 0.01) -> DataFrame:
+FOUND = "query_id long, rank int, vec_id long, score double"
+
+
+class Forest:
+    """Sorted hash strings of some rows, one array per tree."""
+
+    def __init__(self, ids: np.ndarray, vectors: np.ndarray, trees: int):
+        self.ids, self.vectors = ids, vectors
+        self.norms = np.sqrt(np.einsum("ij,ij->i", vectors, vectors))
+        self.units = (vectors / self.norms[:, None]).astype(np.float32)
+        self.copies = int(np.unique(ids, return_counts=True)[1].max())  # rows that share one id
+        self.planes = [np.random.default_rng(tree).normal(size=(vectors.shape[1], BITS)) for tree in range(trees)]
+        strings = self.hash(vectors)
+        self.order = np.argsort(strings, axis=1, kind="stable").astype(np.int32)
+        self.strings = np.take_along_axis(strings, self.order, axis=1)
+
+    def hash(self, vectors: np.ndarray) -> np.ndarray:
+        """Each tree's string of each vector, as an integer."""
+        return np.stack([(vectors @ planes > 0) @ (np.int64(1) << np.arange(BITS - 1, -1, -1)) for planes in self.planes])
+
+    def alike(self, strings: np.ndarray, dropped: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Per tree and query the range of rows whose strings equal the query's but for the last ``dropped`` bits."""
+        first = strings >> dropped
+        return tuple(np.stack([np.searchsorted(*pair) for pair in zip(self.strings, bound << dropped, strict=True)])
+                     for bound in (first, first + 1))
+
+    def ascend(self, strings: np.ndarray, candidates: int) -> np.ndarray:
+        """How many bits each query drops until all trees together offer ``candidates`` rows."""
+        low, high = np.zeros(strings.shape[1], np.int64), np.full(strings.shape[1], BITS)
+        while (searching := low < high).any():
+            middle = (low + high) // 2
+            start, stop = self.alike(strings, middle)
+            enough = (stop - start).sum(axis=0) >= candidates
+            high = np.where(searching & enough, middle, high)
+            low = np.where(searching & ~enough, middle + 1, low)
+        return high
+
+    def nearest(self, query: int, vector: np.ndarray, start: np.ndarray, stop: np.ndarray, k: int) -> list[tuple[int, int, float]]:
+        """The ``k`` best scored of the rows in the trees' ranges, without the query itself."""
+        offered = np.zeros(len(self.ids), bool)
+        for order, a, b in zip(self.order, start, stop, strict=True):
+            offered[order[a:b]] = True
+        offered[self.ids == query] = False
+        rows = np.flatnonzero(offered)
+        if not len(rows):
+            return []
+        norm = np.sqrt(np.einsum("i,i->", vector, vector))
+        # Single precision leaves a few rows, more than its error could hide; they are scored again in double precision.
+        rough = self.units[rows] @ (vector / norm).astype(np.float32)
+        last = min(k * self.copies, len(rows))
+        rows = rows[rough >= np.partition(rough, -last)[-last] - 1e-6 * len(vector)]
+        score = np.einsum("ij,j->i", self.vectors[rows], vector) / (self.norms[rows] * norm)
+        best: dict[int, float] = {}
+        for i in np.lexsort((self.ids[rows], -score)):
+            best.setdefault(int(self.ids[rows[i]]), float(score[i]))
+            if len(best) == k:
+                break
+        return [(query, row, value) for row, value in best.items()]
+
+
+def bits_needed(score: np.ndarray, trees: int, missed: float) -> np.ndarray:
+    """The longest prefix that a vector of this cosine shares with the query in some tree, but for a chance of ``missed``."""
+    same_bit = 1 - np.arccos(np.clip(score, -1, 1)) / np.pi
+    with np.errstate(divide="ignore"):
+        return np.clip(np.log(1 - missed ** (1 / trees)) / np.minimum(np.log(same_bit), -1e-9), 0, BITS).astype(np.int64)
+
+
+def nearest(vectors: DataFrame, is_query: Column, k: int = 5, trees: int = 64, candidates: int = 1024,
+            part_rows: int = 32768, missed: float = 0.05) -> DataFrame:
     """The ``k`` nearest other rows of every query row in ``vectors`` (vec_id, embedding), by cosine.
 
-    A query ascends in all trees at once, a bit at a time, until together they
-    offer at least ``candidates`` rows (one that several trees offer counts for
-    each), or all rows of its parts. It is compared with all rows if a vector as
-    near as the last of its ``k`` would still be missed with a probability above
-    ``missed``, so recall does not depend on the number of rows. Returns query_id, rank, vec_id and score,
-    nearest first, ties to the smaller vec_id. Rows without an id and vectors
-    that are null, empty, zero, of another length than most, or hold null or
-    non-finite numbers take no part. Of repeated rows with one id, the nearest
-    counts. Queries without any other row give no rows.
+    A forest of ``trees`` trees covers ``part_rows`` rows. On its first visit a
+    query ascends until the trees offer ``candidates`` rows together (one that
+    several trees offer counts for each). On the second it ascends until a vector
+    as near as the last of the ``k`` found so far would be missed with a
+    probability of at most ``missed``; nearer ones are missed less often. Returns
+    query_id, rank, vec_id and score, nearest first, ties to the smaller vec_id.
+    Rows without an id and vectors that are null, empty, zero, of another length
+    than most, or hold null or non-finite numbers take no part. Of repeated rows
+    with one id, the nearest counts. Queries without any other row give no rows.
     """
     usable = vectors.select(F.col("vec_id").cast("long"), "embedding", F.coalesce(is_query, F.lit(False)).alias("is_query")).where(
         F.col("vec_id").isNotNull() & F.exists("embedding", lambda x: x != 0)
         & F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))))
+    usable = stage(usable.groupBy("vec_id", "embedding").agg(F.max("is_query").alias("is_query")), "neighbours")
     sizes = usable.groupBy(F.size("embedding").alias("size")).agg(
         F.count("*").alias("count"), F.count_if("is_query").alias("asked")).orderBy(F.desc("count"), "size").first()
     if sizes is None:
-        return vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
+        return vectors.sparkSession.createDataFrame([], FOUND)
     usable = usable.where(F.size("embedding") == sizes["size"])
-    cut = max(0, int(np.ceil(np.log2(sizes["count"] / part_rows))))  # bits that name a part
-
-    def hashed(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            if len(frame):
-                matrix = np.stack(frame["embedding"])
-                yield frame.assign(strings=list(np.stack([hash_strings(matrix, tree) for tree in range(trees)], axis=1)))
-
-    forest = stage(usable.mapInPandas(hashed, StructType([*usable.schema, StructField("strings", ArrayType(LongType()))])), "neighbours")
-    part = F.shiftright("string", BITS - cut)
-    # A part that many like vectors fill is dealt out further, and its queries visit every share.
-    shares = forest.select(F.posexplode("strings").alias("tree", "string")).groupBy("tree", part.alias("part")).agg(
-        F.ceil(F.count("*") / (2 * part_rows)).alias("shares"))
-
-    def dealt(rows: DataFrame) -> DataFrame:
-        rows = rows.select("*", F.posexplode("strings").alias("tree", "string")).drop("strings").withColumn("part", part).join(shares, ["tree", "part"])
-        own = F.pmod(F.xxhash64("vec_id"), "shares")
-        every = F.sequence(F.lit(0).cast("long"), F.col("shares") - 1)
-        rows = rows.withColumn("share", F.explode(F.when(F.col("is_query"), every).otherwise(F.array(own))))
-        return rows.withColumn("listed", F.col("share") == own)
-
-    group = ["tree", "part", "share"]
-    steps = dealt(forest.drop("embedding")).groupBy(group).applyInPandas(offered, "vec_id long, dropped int, n long")
-    enough = F.min(F.when(F.col("n") >= candidates, F.col("dropped")))
-    ends = steps.groupBy("vec_id", "dropped").agg(F.sum("n").alias("n")).groupBy("vec_id").agg(F.coalesce(enough, F.lit(BITS)).alias("dropped"))
-    asked = forest.where("is_query").join(ends, "vec_id")
-    rows = dealt(asked.unionByName(forest.where("not is_query").withColumn("dropped", F.lit(0))))
-    found = rows.groupBy(group).applyInPandas(lambda frame: score_alike(frame, k), NEIGHBOURS)
-
-    def best(found: DataFrame) -> DataFrame:
+
+    # Every slice of the rows meets every slice of the queries.
+    row_slices, query_slices = (max(1, -(-sizes[n] // part_rows)) for n in ("count", "asked"))
+    group = ["row_slice", "query_slice"]
+
+    def own(slices: int) -> Column:
+        return F.pmod(F.xxhash64("vec_id", "embedding"), F.lit(slices))
+
+    def every(slices: int) -> Column:
+        return F.explode(F.sequence(F.lit(0).cast("long"), F.lit(slices - 1).cast("long")))
+
+    rows = usable.select(F.col("vec_id").alias("listed_id"), F.col("embedding").alias("listed"), own(row_slices).alias("row_slice"), every(query_slices).alias("query_slice"))
+
+    def visit(queries: DataFrame) -> DataFrame:
+        def search(asked: pd.DataFrame, listed: pd.DataFrame) -> pd.DataFrame:
+            found: list[tuple[int, int, float]] = []
+            if len(asked) and len(listed):
+                forest = Forest(listed["listed_id"].to_numpy(), np.stack(listed["listed"]).astype(float), trees)
+                matrix = np.stack(asked["embedding"]).astype(float)
+                strings = forest.hash(matrix)
+                reach = asked["score"].to_numpy(float)
+                dropped = forest.ascend(strings, candidates) if np.isnan(reach).all() else BITS - bits_needed(reach, trees, missed)
+                start, stop = forest.alike(strings, dropped)
+                for i, query in enumerate(asked["vec_id"].tolist()):
+                    found += forest.nearest(query, matrix[i], start[:, i], stop[:, i], k)
+            return pd.DataFrame(found, columns=["query_id", "vec_id", "score"])
+
+        asked = queries.select("vec_id", "embedding", "score", own(query_slices).alias("query_slice"), every(row_slices).alias("row_slice"))
+        found = asked.groupBy(group).cogroup(rows.groupBy(group)).applyInPandas(search, NEIGHBOURS)
         rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-        found = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
-        return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
-
-    near = stage(best(found), "neighbours")
-    last = near.where(F.col("rank") == k).select(F.col("query_id").alias("vec_id"), "score").join(ends, "vec_id")
-    same_bit = 1 - F.acos(F.greatest(F.least("score", F.lit(1.0)), F.lit(-1.0))) / np.pi
-    same_prefix = F.pow(same_bit, F.greatest(BITS - F.col("dropped"), F.lit(cut)))
-    sure = last.where(F.pow(1 - same_prefix, F.lit(trees)) <= missed).select("vec_id")
-
-    # Every slice of the rows meets every slice of the queries that are left.
-    row_slices, query_slices = max(trees, -(-sizes["count"] // part_rows)), max(1, -(-sizes["asked"] // part_rows))
-
-    def sliced(rows: DataFrame, listed: bool) -> DataFrame:
-        own = [F.array(F.pmod(F.xxhash64("vec_id"), F.lit(n))) for n in (row_slices, query_slices)]
-        every = [F.sequence(F.lit(0).cast("long"), F.lit(n - 1).cast("long")) for n in (row_slices, query_slices)]
-        rows = rows.select("vec_id", "embedding", F.lit(listed).alias("listed"), F.lit(not listed).alias("is_query"), F.lit(0).alias("string"),
-                           F.lit(BITS).alias("dropped"), F.explode(own[0] if listed else every[0]).alias("row_slice"))
-        return rows.withColumn("query_slice", F.explode(every[1] if listed else own[1]))
-
-    root = sliced(forest, True).union(sliced(forest.where("is_query").join(sure, "vec_id", "left_anti"), False))
-    rest = root.groupBy("row_slice", "query_slice").applyInPandas(lambda frame: score_alike(frame, k), NEIGHBOURS)
-    return best(near.drop("rank").union(rest))
+        return found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score")).withColumn("rank", rank).where(F.col("rank") <= k)
+
+    queries = usable.where("is_query")
+    first = visit(queries.withColumn("score", F.lit(None).cast("double")))
+    # Where fewer than k rows were found, everything is looked at.
+    reach = first.where(F.col("rank") == k).select(F.col("query_id").alias("vec_id"), "score")
+    return visit(queries.join(reach, "vec_id", "left").fillna(-1.0, ["score"])).select("query_id", "rank", "vec_id", "score")
 
 
 def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:

@@ -242,6 +242,18 @@ def test_neighbours_are_found_however_many_rows_there_are(spark):
     assert len(found) == 200 and len(found & want) >= 196
 
 
+def test_neighbours_among_repeated_rows_and_near_copies(spark):
+    """Repeated rows and ids take no neighbour's place, and a near copy is found in whichever slice it lies."""
+    vectors = np.random.default_rng(4).normal(size=(600, 12))
+    vectors[300:] = vectors[:300] + 0.01
+    rows = [*enumerate(vectors.tolist())]
+    frame = spark.createDataFrame([*rows, *rows[:50], *rows[:50], *[(301, (-vectors[1]).tolist())] * 40], "vec_id long, embedding array<double>")
+    found = nearest(frame, F.col("vec_id") < 30, candidates=50, part_rows=100).collect()
+    assert {(r.query_id, r.vec_id) for r in found if r["rank"] == 1} == {(i, i + 300) for i in range(30)}
+    assert Counter(r.query_id for r in found) == {i: 5 for i in range(30)}
+    assert len({(r.query_id, r.vec_id) for r in found}) == 150
+
+
 @pytest.mark.parametrize("together", [50_000, 1])
 def test_repeated_passages(docs, none, together):
     """Also where no two surroundings of an anchor may be sorted together."""
