@@ -14,7 +14,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from adpulse.plans import creatives, cross_channel, drive, facts, feeds, mail, pacing, pages, planning, qa, spend_reports, stitching
+from adpulse.plans import creatives, cross_channel, delivery, drive, facts, feeds, mail, pacing, pages, planning, qa, spend_reports, stitching
 from adpulse.session import build_session
 from adpulse.streaming import facts as stream_facts
 from adpulse.streaming import upsert
@@ -25,7 +25,7 @@ Job = Callable[[SparkSession, str], DataFrame]
 def jobs() -> dict[str, Job]:
     """Every job of the library by name."""
     table: dict[str, Job] = {}
-    for module in (qa, facts, feeds, stitching, creatives, pacing, cross_channel, planning, mail, spend_reports, drive, pages):
+    for module in (qa, facts, feeds, stitching, creatives, pacing, cross_channel, delivery, planning, mail, spend_reports, drive, pages):
         for name in getattr(module, "JOBS", ()):
             table[name] = getattr(module, name)
     table.update({
