@@ -13,6 +13,7 @@ import json
 import re
 from collections.abc import Callable
 from functools import cached_property, lru_cache
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -34,12 +35,30 @@ def byte_alphabet() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(rest)}
 
 
+def check_supported(spec: dict) -> None:
+    """Refuse tokenizer files whose ids this module would not reproduce.
+
+    Only byte-level BPE with its standard split pattern is supported, without
+    normalisation, and with token ids in the order of the merges.
+    """
+    model, split = spec["model"], spec.get("pre_tokenizer") or {}
+    plain = not any(model.get(x) for x in ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "byte_fallback", "ignore_merges"))
+    if (model.get("type"), split.get("type")) != ("BPE", "ByteLevel") or split.get("add_prefix_space") or not split.get("use_regex", True):
+        raise ValueError("only byte-level BPE tokenizers with the standard split pattern are supported")
+    if spec.get("normalizer") or not plain:
+        raise ValueError("tokenizers that normalise text or alter the merges are not supported")
+    merged = [model["vocab"]["".join(m) if isinstance(m, list) else m.replace(" ", "")] for m in model["merges"]]
+    if any(a >= b for a, b in pairwise(merged)):
+        raise ValueError("the tokenizer's ids are not in the order of its merges")
+
+
 class ByteBpe:
     """The vocabulary of one tokenizer file with its exact merges."""
 
     def __init__(self, config: bytes):
         self.config = config
         spec = json.loads(config)
+        check_supported(spec)
         of = byte_alphabet()
         self.special = {x["content"]: x["id"] for x in spec["added_tokens"]}
         self.ids = {bytes(of[c] for c in token): i for token, i in spec["model"]["vocab"].items() if token not in self.special}

@@ -8,6 +8,7 @@ names the language.
 
 from __future__ import annotations
 
+import unicodedata
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -24,14 +25,17 @@ SHIFT = np.uint64(21)  # a code point has at most 21 bits, so three fit in a 64-
 
 @lru_cache(maxsize=1)
 def _letters() -> np.ndarray:
-    """For every code point, whether it is a letter."""
-    return np.fromiter((chr(i).isalpha() for i in range(0x110000)), bool, 0x110000)
+    """For every code point, 2 for a letter and 1 for a mark, such as a vowel sign, which belongs to the word around it."""
+    return np.fromiter((2 if chr(i).isalpha() else unicodedata.category(chr(i))[0] == "M" for i in range(0x110000)), np.uint8, 0x110000)
 
 
 def grams(text: str) -> np.ndarray:
-    """All 1- to 3-grams of the text's lower-case words, edges included, as integers."""
+    """All 1- to 3-grams of the text's lower-case words, edges included, as integers; none without any letter."""
     points = np.frombuffer(f" {text.lower()} ".encode("utf-32-le", "replace"), np.uint32)
-    points = np.where(_letters()[points], points, 0).astype(np.uint64)
+    kinds = _letters()[points]
+    if kinds.max() < 2:
+        return np.empty(0, np.uint64)
+    points = np.where(kinds > 0, points, 0).astype(np.uint64)
     pairs = (points[:-1] << SHIFT) | points[1:]
     triples = (pairs[:-1] << SHIFT) | points[2:]
     # Zeros stand for everything between words: at an edge they count, inside an n-gram they split words.

@@ -18,10 +18,10 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from adpulse.llm.encoder import encode_texts, shared_bpe
+from adpulse.llm.encoder import check_supported, encode_texts, shared_bpe
 from adpulse.llm.exact_dedup import exact_duplicates, update_groups
 from adpulse.llm.forest import nearest
-from adpulse.llm.language import identify, profiles
+from adpulse.llm.language import grams, identify, profiles
 from adpulse.llm.lattice import Lattice, blocks_of, score_texts
 from adpulse.llm.near_dedup import near_duplicates
 from adpulse.llm.packing import pack, plan_slots
@@ -254,6 +254,23 @@ def test_neighbours_among_repeated_rows_and_near_copies(spark):
     assert len({(r.query_id, r.vec_id) for r in found}) == 150
 
 
+def test_only_known_kinds_of_tokenizers_are_accepted():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), "rb") as file:
+        spec = json.load(file)
+    check_supported(spec)
+    for change in ({"normalizer": {"type": "Lowercase"}}, {"pre_tokenizer": {"type": "Whitespace"}}, {"pre_tokenizer": None},
+                   {"model": spec["model"] | {"type": "Unigram"}}, {"model": spec["model"] | {"ignore_merges": True}},
+                   {"model": spec["model"] | {"merges": spec["model"]["merges"][::-1]}}):
+        with pytest.raises(ValueError):
+            check_supported(spec | change)
+
+
+def test_vowel_signs_stay_within_their_words():
+    word = "हिन्दी"  # six code points, three of them marks
+    assert len(grams(word)) == 6 + 7 + 6
+    assert not len(grams("\u0301 12"))
+
+
 @pytest.mark.parametrize("together", [50_000, 1])
 def test_repeated_passages(docs, none, together):
     """Also where no two surroundings of an anchor may be sorted together."""
