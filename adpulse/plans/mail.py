@@ -127,19 +127,6 @@ def move_to_folder(messages: DataFrame, predicate: Column, target_folder: DataFr
     return out.withColumn("folder_id", moved).drop("_target").select(*messages.columns)
 
 
-def reassign_matching(messages: DataFrame, matches: DataFrame, folder_id: int) -> DataFrame:
-    """The message table with rows whose id is in ``matches`` moved to ``folder_id``."""
-    flagged = messages.join(matches.select("message_id").distinct().withColumn("_hit", F.lit(True)),
-                            on="message_id", how="left")
-    return flagged.withColumn("folder_id", F.when(F.col("_hit"), F.lit(folder_id)).otherwise(
-        F.col("folder_id"))).select(*messages.columns)
-
-
-def purge_matching(messages: DataFrame, matches: DataFrame) -> DataFrame:
-    """The message table without the rows whose id is in ``matches``."""
-    return messages.join(matches.select("message_id"), on="message_id", how="left_anti")
-
-
 # --------------------------------------------------------------------------
 # Jobs over a folder of raw tables
 # --------------------------------------------------------------------------

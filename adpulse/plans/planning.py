@@ -13,7 +13,7 @@ from __future__ import annotations
 import datetime as dt
 import math
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from adpulse.functions.numeric import finite
@@ -85,7 +85,7 @@ def _names(dims=GRID_DIMENSIONS) -> list:
     return [F.col(f"_{d}.member").alias(d) for d in dims]
 
 
-def perturb(df: DataFrame, cols: list[str], keys: list[str], low: float, high: float, seed: int,
+def perturb(df: DataFrame, cols: list[str], keys: list[Column], low: float, high: float, seed: int,
             suffix: str = "") -> DataFrame:
     """Multiply each value by its own factor in ``[low, high)`` from the seed, keys and column name."""
     return df.withColumns({f"{c}{suffix}": F.col(c) * factor(seed, c, low, high, *keys) for c in cols})
@@ -121,15 +121,10 @@ def media_plan_table(inputs: DataFrame, budget: float, start: dt.date, weeks: in
     spend = (F.lit(budget) * F.col("_country.share") * F.col("_ws") * chs * F.col("_category.share")
              * F.col("_market.share") * F.col("_product.share"))
     plan = plan.withColumn("spend", spend)
-    rates = {
-        "cpc": F.col("_channel.cpc") * factor(seed, "cpc", 0.5, 1.5, *keys),
-        "ctr_pct": F.col("_channel.ctr_pct") * factor(seed, "ctr_pct", 0.5, 1.5, *keys),
-        "engagement_pct": F.col("_channel.engagement_pct") * factor(seed, "engagement_pct", 0.5, 1.5, *keys),
-        "vcr": F.col("_channel.vcr") * factor(seed, "vcr", 0.5, 1.5, *keys),
-        "roas": F.lit(roas) * factor(seed, "roas", 0.5, 1.5, *keys),
-    }
+    plan = plan.withColumns({rate: F.col(f"_channel.{rate}") for rate in RATE_COLUMNS} | {"roas": F.lit(roas)})
+    plan = perturb(plan, [*RATE_COLUMNS, "roas"], keys, 0.5, 1.5, seed)
     conv_rate = factor(seed, "conversion_rate", 0.01, 0.05)
-    plan = derive_funnel(plan.withColumns(rates), conversion_rate=conv_rate)
+    plan = derive_funnel(plan, conversion_rate=conv_rate)
     return plan.select(*_names(dims), "week", "week_start", "spend", "clicks", "impressions",
                        "engagements", "conversions", "completed_views", "revenue")
 
