@@ -20,20 +20,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adpulse.llm.components import connected_components
-from adpulse.llm.staging import stage, text_bytes
+from adpulse.llm.staging import stage
 
 COORDINATES = 64
 MATCHES = 36  # of documents with a similarity of 0.8, one pair in about 300,000 agrees in fewer
 BLOCK = 512
 MARKS = 2**25
+WORDS = 100_000
 SETS = "doc_id long, text_key long, n_shingles long, set_key binary, signature array<int>"
 
 
 class WordHashes(dict):
-    """Hashes of words, kept while there are few enough."""
+    """Hashes of the latest words; at most ``WORDS`` are kept, which takes about 15 MB of a Python worker."""
 
     def __missing__(self, word: bytes) -> int:
-        if len(self) > 1_000_000:
+        if len(self) >= WORDS:
             self.clear()
         value = self[word] = xxhash.xxh3_64_intdigest(word)
         return value
@@ -73,8 +74,8 @@ def shingle_sets(docs: DataFrame, words: int) -> DataFrame:
         hashes = WordHashes()
         for batch in batches:
             sizes, keys, signatures = [], [], []
-            for text in text_bytes(batch["text"]):
-                found = shingles(text, words, hashes)
+            for text in batch["text"].cast(pa.binary()):  # one at a time: a batch can hold many megabytes
+                found = shingles(text.as_py() or b"", words, hashes)
                 sizes.append(len(found))
                 keys.append(xxhash.xxh3_128_digest(found.tobytes()))
                 signatures.append(signature(found))
