@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import json
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from functools import cached_property, lru_cache
 from itertools import pairwise
 
@@ -21,11 +21,12 @@ import pyarrow.compute as pc
 import tiktoken
 from tokenizers import Tokenizer
 
+from adpulse.llm.staging import slices
+
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Unicode's White_Space characters, which \s stands for in the pattern.
 SPACES = "".join(map(chr, [*range(9, 14), 32, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]))
 PART = re.compile(f"[{SPACES}]*[^{SPACES}]+|[{SPACES}]+")
-SLICE_BYTES = 16 << 20
 
 
 def byte_alphabet() -> dict[str, int]:
@@ -113,17 +114,14 @@ def shared_bpe(config: bytes) -> ByteBpe:
 Learn = Callable[[list[str]], tuple[np.ndarray, np.ndarray]]
 
 
-def encode_texts(bpe: ByteBpe, texts: pa.Array, spaced: Learn | None = None) -> list[np.ndarray]:
-    """Ids of each text; null counts as empty. ``spaced`` may replace ``bpe.encode_spaced``."""
+def encode_texts(bpe: ByteBpe, texts: pa.Array, spaced: Learn | None = None) -> Iterator[np.ndarray]:
+    """Ids of each text; null counts as empty. ``spaced`` may replace ``bpe.encode_spaced``.
+
+    A few megabytes of text are encoded at a time, and only their ids are held.
+    """
     texts = pc.fill_null(texts, "")
-    ends = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False).astype(np.int64))
-    out: list[np.ndarray] = []
-    while len(out) < len(texts):
-        start = len(out)
-        limit = SLICE_BYTES + (ends[start - 1] if start else 0)
-        stop = max(start + 1, int(np.searchsorted(ends, limit, "right")))
-        out += _encode_slice(bpe, texts.slice(start, stop - start), spaced or bpe.encode_spaced)
-    return out
+    for start, length in slices(texts):
+        yield from _encode_slice(bpe, texts.slice(start, length), spaced or bpe.encode_spaced)
 
 
 def _encode_slice(bpe: ByteBpe, texts: pa.Array, spaced: Learn) -> list[np.ndarray]:

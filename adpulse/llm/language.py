@@ -9,7 +9,7 @@ names the language.
 from __future__ import annotations
 
 import unicodedata
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -18,6 +18,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
+from adpulse.llm.staging import small_batches
+
 UNKNOWN = "und"
 PROFILE = 400
 SHIFT = np.uint64(21)  # a code point has at most 21 bits, so three fit in a 64-bit integer
@@ -42,15 +44,16 @@ def grams(text: str) -> np.ndarray:
     return np.concatenate([points[points > 0], pairs[pairs > 0] | np.uint64(1 << 63), triples[points[1:-1] > 0]])
 
 
-def count_grams(texts: list[str], letters: int = 1_000_000) -> tuple[np.ndarray, np.ndarray]:
+def count_grams(texts: Iterable[str], letters: int = 1_000_000) -> tuple[np.ndarray, np.ndarray]:
     """Distinct n-grams of all texts and their counts, taking about ``letters`` characters at a time."""
     parts, waiting, size = [], [], 0
-    for i, text in enumerate(texts):
+    for text in texts:
         waiting.append(text)
         size += len(text)
-        if size >= letters or i == len(texts) - 1:
+        if size >= letters:
             parts.append(np.unique(grams(" ".join(waiting)), return_counts=True))
             waiting, size = [], 0
+    parts.append(np.unique(grams(" ".join(waiting)), return_counts=True))
     found, where = np.unique(np.concatenate([p[0] for p in parts]), return_inverse=True)
     return found, np.bincount(where, np.concatenate([p[1] for p in parts])).astype(np.int64)
 
@@ -60,11 +63,11 @@ def profiles(labelled: DataFrame, size: int = PROFILE) -> dict[str, np.ndarray]:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            by_lang: dict[str, list[str]] = {}
-            for text, lang in zip(batch["text"].to_pylist(), batch["lang"].to_pylist(), strict=True):
+            by_lang: dict[str, list[pa.Scalar]] = {}
+            for text, lang in zip(batch["text"], batch["lang"].to_pylist(), strict=True):
                 by_lang.setdefault(lang, []).append(text)
             for lang, texts in by_lang.items():
-                found, n = count_grams(texts)
+                found, n = count_grams(text.as_py() for text in texts)
                 yield pa.RecordBatch.from_arrays([pa.array([lang] * len(found), pa.string()), pa.array(found.view(np.int64)), pa.array(n)],
                                                  names=["lang", "gram", "n"])
 
@@ -111,8 +114,8 @@ def identify(docs: DataFrame, known: dict[str, np.ndarray]) -> DataFrame:
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         identifier = Identifier(sent.value)
-        for batch in batches:
-            found = [identifier.identify(text) for text in batch["text"].to_pylist()]
+        for batch in small_batches(batches):
+            found = [identifier.identify(text.as_py()) for text in batch["text"]]
             yield pa.RecordBatch.from_arrays([*batch.select(keep).columns, pa.array([f[0] for f in found], pa.string()),
                                               pa.array([f[1] for f in found], pa.float64())], names=[*keep, "lang_pred", "score"])
 

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 
-from adpulse.llm.staging import stage, text_bytes, whole_groups
+from adpulse.llm.staging import small_batches, stage, text_bytes, whole_groups
 
 BASE = 0x9E3779B97F4A7C15
 PLACES = "row_key long, place int, anchor long, around long"
@@ -223,16 +223,15 @@ def remove_repeats(docs: DataFrame, size: int = 200, anchor: int = 100, replace:
         F.collect_set(F.struct((F.col("place") + F.col("start")).alias("start"), (F.col("place") + F.col("stop")).alias("stop"))).alias("spans"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts = text_bytes(batch["text"])
-            found = [cut_spans(text, [(s["start"], s["stop"]) for s in spans or ()])
-                     for text, spans in zip(texts, batch["spans"].to_pylist(), strict=True)]
-            counts = [[len(t) for t in texts], [len(t) - len(f[0]) for t, f in zip(texts, found, strict=True)], [f[1] for f in found]]
+        for batch in small_batches(batches):
+            found = [(len(text), *cut_spans(text, [(s["start"], s["stop"]) for s in spans or ()]))
+                     for text, spans in zip(text_bytes(batch["text"]), batch["spans"].to_pylist(), strict=True)]
+            counts = [[size for size, _, _ in found], [size - len(left) for size, left, _ in found], [gaps for _, _, gaps in found]]
             rest = batch.select(columns)
             if replace:
-                left = pa.array([f[0].decode("utf-8", "ignore") for f in found], pa.string())
+                left = pa.array([left.decode("utf-8", "ignore") for _, left, _ in found], pa.string())
                 rest = rest.set_column(columns.index("text"), "text", left)
-            yield pa.RecordBatch.from_arrays([*rest.columns, pa.array([f[0] for f in found], pa.binary()),
+            yield pa.RecordBatch.from_arrays([*rest.columns, pa.array([left for _, left, _ in found], pa.binary()),
                                               *(pa.array(c, pa.int64()) for c in counts)], names=[*columns, *added])
 
     out = StructType([*docs.schema, *(StructField(c, LongType() if c != "kept" else BinaryType()) for c in added)])

@@ -184,7 +184,7 @@ def encode_and_decode(docs: DataFrame, tokenizer: str, lexicon_words: int = 50_0
         bpe = shared_bpe(config.value)
         lexicon = Lexicon(bpe, names)
         for batch in batches:
-            found = encode_texts(bpe, batch["text"], lexicon.spaced)
+            found = list(encode_texts(bpe, batch["text"], lexicon.spaced))
             decoded = [bpe.decode(ids).decode("utf-8", "replace") for ids in found]
             yield pa.RecordBatch.from_arrays([
                 batch["doc_id"], pa.array([len(ids) for ids in found], pa.int64()),
