@@ -7,6 +7,7 @@ import math
 import os
 
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from adpulse.operators.records import records_to_table
@@ -45,6 +46,29 @@ def test_csv_bad_date_fails(spark, scratch):
         read_csv_typed(spark, folder, SCHEMA, multiline=True).collect()
 
 
+@pytest.mark.parametrize("end", ["\n", "\r\n"])
+def test_large_csv_with_line_breaks_is_read_by_many_tasks(spark, scratch, end):
+    # Texts made up for the test: quotes, separators and line breaks in and around quoted fields, one longer than a split.
+    texts = ['"a ""b"",\n\n""c"","', 'plain', '"x\r\n,"', '5" tv', '""', '', '"' + "long\n" * 100 + '"']
+    for part in "ab":
+        lines = [f"{1 + i % 28}/2/2024,{texts[i * 5 % len(texts)]},{i}.5," for i in range(200)]
+        os.makedirs(f"{scratch}/large", exist_ok=True)
+        with open(f"{scratch}/large/{part}.csv", "w", encoding="utf-8", newline="") as fh:
+            fh.write(end.join(["d,name,x,ts", *lines]))
+    whole = read_csv_typed(spark, f"{scratch}/large", SCHEMA, multiline=True)
+    split = read_csv_typed(spark, f"{scratch}/large", SCHEMA, multiline=True, split_bytes=4000)
+    assert split.schema == whole.schema and split.count() == 400
+    assert sorted(map(str, split.collect())) == sorted(map(str, whole.collect()))
+    rows = split.groupBy(F.spark_partition_id()).count().agg(F.max("count"), F.count("*")).first()
+    assert rows[0] < 100 and rows[1] > 5
+
+
+def test_large_csv_with_other_columns_fails(spark, scratch):
+    folder = _write(f"{scratch}/other", "d,title,x,ts\n1/2/2024,a,1.0,\n")
+    with pytest.raises(ValueError, match="title"):
+        read_csv_typed(spark, folder, SCHEMA, multiline=True, split_bytes=10)
+
+
 def test_typed_scan_rejects_missing_columns(spark, scratch):
     spark.createDataFrame([(1,)], "a long").write.parquet(f"{scratch}/t")
     with pytest.raises(SchemaMismatch):
